@@ -241,13 +241,19 @@ class _ArrowRows:
 def _advance_key(rows, out: _ArrowRows, null_days: list | None):
     """Runs one id's lines (sorted by day) through hold-and-release.
 
-    ``rows`` are tuples (the seven landing columns, Batch_Date). Emits valid
-    pairs as they happen and every held row once, when it leaves the hold
-    or at the end.
+    ``rows`` are tuples (the seven landing columns, Batch_Date, Hold_Reason,
+    Held_Date); rows of a starting hold have no Batch_Date and sort first.
+    Emits valid pairs as they happen and every held row once, when it
+    leaves the hold or at the end.
     """
     hold = []  # (line tuple with backfilled qty/vendor, reason, held day)
     prev_day = None
     i, n = 0, len(rows)
+    # Rows of the starting hold sort first (no batch day) and seed the hold.
+    while i < n and rows[i][7] is None:
+        hold.append((rows[i][:7], rows[i][8], rows[i][9]))
+        prev_day = dt.date.min
+        i += 1
     while i < n:
         day = rows[i][7]
         j = i
@@ -328,8 +334,8 @@ def _arrow_record_schema() -> pa.Schema:
     ])
 
 
-def _replay_hot(spark: SparkSession, hot_lines: DataFrame, days: list[dt.date],
-                null_aware: bool, null_days: set) -> DataFrame:
+def _replay_hot(spark: SparkSession, hot_lines: DataFrame, start_hold: DataFrame,
+                days: list[dt.date], null_aware: bool, null_days: set) -> DataFrame:
     """Replays the lines of hot ids day by day with Spark joins.
 
     Each day's outputs are appended to a staged Parquet table in the shared
@@ -339,7 +345,7 @@ def _replay_hot(spark: SparkSession, hot_lines: DataFrame, days: list[dt.date],
     stage = shared_work_dir(spark)
     records_path = f"{stage}/records"
     hot_lines = hot_lines.select(*SALE_COLUMNS, "Batch_Date").checkpoint()
-    hold = spark.createDataFrame([], HOLD_DDL)
+    hold = start_hold.select(*SALE_COLUMNS, "Hold_Reason", "Held_Date").checkpoint()
     for day in days:
         today = hot_lines.filter(F.col("Batch_Date") == F.lit(day)).drop("Batch_Date")
         # Whether the day's whole file has a NULL id decides the NOT IN rule.
@@ -357,23 +363,32 @@ def _replay_hot(spark: SparkSession, hot_lines: DataFrame, days: list[dt.date],
 
 
 def replay_holds(lines: DataFrame, null_aware: bool = False,
-                 hot_key_lines: int = HOT_KEY_LINES) -> DataFrame:
-    """Replays every batch day of ``lines`` in date order from an empty hold.
+                 hot_key_lines: int = HOT_KEY_LINES,
+                 initial_hold: DataFrame | None = None) -> DataFrame:
+    """Replays every batch day of ``lines`` in date order.
 
-    ``lines`` holds the landing columns and ``Batch_Date``. Returns
-    RECORD_SCHEMA rows: one 'valid' row per valid pair per day, and one
-    'held' row per held row, written on ``Batch_Date`` and leaving the hold
-    on ``Left_On``.
+    ``lines`` holds the landing columns and ``Batch_Date``; the replay
+    starts from ``initial_hold`` (HOLD_DDL columns), or from an empty hold.
+    Returns RECORD_SCHEMA rows: one 'valid' row per valid pair per day, and
+    one 'held' row per held row, written on ``Batch_Date`` and leaving the
+    hold on ``Left_On``.
 
     With ``null_aware`` the carry-forward follows the ``NOT IN`` rule: a
     held row is dropped on any later day whose file has a NULL id, and
     held rows without an id never carry over.
     """
     spark = lines.sparkSession
-    lines = lines.select(*SALE_COLUMNS, "Batch_Date")
+    none_str, none_date = F.lit(None).cast(StringType()), F.lit(None).cast(DateType())
+    lines = lines.select(*SALE_COLUMNS, "Batch_Date", none_str.alias("Hold_Reason"),
+                         none_date.alias("Held_Date"))
+    if initial_hold is None:
+        initial_hold = spark.createDataFrame([], HOLD_DDL)
+    start_rows = _ensure_hold_columns(initial_hold).select(
+        *SALE_COLUMNS, none_date.alias("Batch_Date"), "Hold_Reason", "Held_Date")
     incomplete = F.col(QTY).isNull() | F.col(VENDOR).isNull()
 
     null_days = None
+    first_day = none_date
     day_next = None
     if null_aware:
         # One entry per batch file, so both lists are bounded by the calendar.
@@ -382,44 +397,56 @@ def replay_holds(lines: DataFrame, null_aware: bool = False,
                            .select("Batch_Date").distinct().collect())
         day_next = spark.createDataFrame(
             list(zip(all_days, all_days[1:] + [None])), "Batch_Date DATE, _next_day DATE")
+        first_day = F.lit(all_days[0] if all_days else None).cast(DateType())
 
     # Lines without an id never pair: complete ones are valid on their day,
     # incomplete ones are held (for good, or until the next day under NOT IN).
-    unkeyed = lines.filter(F.col(KEY).isNull())
+    unkeyed = lines.filter(F.col(KEY).isNull()).drop("Hold_Reason", "Held_Date")
     unkeyed_valid = _records(valid_rows(unkeyed), "valid", Released=F.lit(False))
     unkeyed_held = invalid_rows(unkeyed)
     if null_aware:
         unkeyed_held = unkeyed_held.join(F.broadcast(day_next), "Batch_Date", "left")
         left_on = F.col("_next_day")
     else:
-        left_on = F.lit(None).cast(DateType())
+        left_on = none_date
     unkeyed_held = _records(unkeyed_held, "held", Hold_Reason=F.col("Hold_Reason"), Left_On=left_on)
-
-    # Per id: the first day with an incomplete line, and its line count.
-    keyed = lines.filter(F.col(KEY).isNotNull())
+    unkeyed_start = _records(start_rows.filter(F.col(KEY).isNull()).drop("Batch_Date")
+                             .withColumnRenamed("Held_Date", "Batch_Date"), "held",
+                             Hold_Reason=F.col("Hold_Reason"),
+                             Left_On=first_day if null_aware else none_date)
+
+    # Per id: the first day with an incomplete line (the start of time when
+    # the starting hold has rows of the id), and its row count.
+    keyed = lines.filter(F.col(KEY).isNotNull()).unionByName(start_rows.filter(F.col(KEY).isNotNull()))
+    start_of_time = F.make_date(F.lit(1), F.lit(1), F.lit(1))
+    gap_day = (F.when(F.col("Hold_Reason").isNotNull(), start_of_time)
+               .when(incomplete, F.col("Batch_Date")))
     stats = (keyed.groupBy(KEY)
-             .agg(F.min(F.when(incomplete, F.col("Batch_Date"))).alias("_first_gap"),
-                  F.count(F.lit(1)).alias("_lines"))
+             .agg(F.min(gap_day).alias("_first_gap"), F.count(F.lit(1)).alias("_lines"))
              .filter(F.col("_first_gap").isNotNull()))
     classified = keyed.join(stats, KEY, "left")
     stateless = F.col("_first_gap").isNull() | (F.col("Batch_Date") < F.col("_first_gap"))
     # Before an id's first incomplete line its hold is empty: lines stand alone.
     direct_valid = _records(classified.filter(stateless), "valid", Released=F.lit(False))
 
-    stateful = classified.filter(~stateless)
-    normal = stateful.filter(F.col("_lines") <= hot_key_lines).select(*SALE_COLUMNS, "Batch_Date")
-    replayed = (normal.repartition(KEY).sortWithinPartitions(KEY, "Batch_Date")
+    stateful = classified.filter(~stateless | F.col("Batch_Date").isNull())
+    columns = [*SALE_COLUMNS, "Batch_Date", "Hold_Reason", "Held_Date"]
+    normal = stateful.filter(F.col("_lines") <= hot_key_lines).select(*columns)
+    replayed = (normal.repartition(KEY).sortWithinPartitions(KEY, F.asc_nulls_first("Batch_Date"))
                 .mapInArrow(_replay_partition_fn(null_days, _arrow_record_schema()),
                             RECORD_SCHEMA))
 
-    result = unkeyed_valid.unionByName(unkeyed_held).unionByName(direct_valid).unionByName(replayed)
+    result = (unkeyed_valid.unionByName(unkeyed_held).unionByName(unkeyed_start)
+              .unionByName(direct_valid).unionByName(replayed))
 
     hot_probe = stats.filter(F.col("_lines") > hot_key_lines).limit(1)
     if not hot_probe.isEmpty():
-        hot = stateful.filter(F.col("_lines") > hot_key_lines).select(*SALE_COLUMNS, "Batch_Date")
-        hot_days = {r[0] for r in hot.select("Batch_Date").distinct().collect()}
+        hot = stateful.filter(F.col("_lines") > hot_key_lines).select(*columns)
+        hot_lines = hot.filter(F.col("Batch_Date").isNotNull()).select(*SALE_COLUMNS, "Batch_Date")
+        hot_start = hot.filter(F.col("Batch_Date").isNull()).select(*SALE_COLUMNS, "Hold_Reason", "Held_Date")
+        hot_days = {r[0] for r in hot_lines.select("Batch_Date").distinct().collect()}
         loop_days = sorted(hot_days | set(null_days or []))
-        result = result.unionByName(_replay_hot(spark, hot, loop_days, null_aware,
+        result = result.unionByName(_replay_hot(spark, hot_lines, hot_start, loop_days, null_aware,
                                                 set(null_days or [])))
     return result
 
