@@ -381,10 +381,10 @@ def replay_holds(lines: DataFrame, null_aware: bool = False,
     none_str, none_date = F.lit(None).cast(StringType()), F.lit(None).cast(DateType())
     lines = lines.select(*SALE_COLUMNS, "Batch_Date", none_str.alias("Hold_Reason"),
                          none_date.alias("Held_Date"))
-    if initial_hold is None:
-        initial_hold = spark.createDataFrame([], HOLD_DDL)
-    start_rows = _ensure_hold_columns(initial_hold).select(
-        *SALE_COLUMNS, none_date.alias("Batch_Date"), "Hold_Reason", "Held_Date")
+    start_rows = None
+    if initial_hold is not None:
+        start_rows = _ensure_hold_columns(initial_hold).select(
+            *SALE_COLUMNS, none_date.alias("Batch_Date"), "Hold_Reason", "Held_Date")
     incomplete = F.col(QTY).isNull() | F.col(VENDOR).isNull()
 
     null_days = None
@@ -410,14 +410,18 @@ def replay_holds(lines: DataFrame, null_aware: bool = False,
     else:
         left_on = none_date
     unkeyed_held = _records(unkeyed_held, "held", Hold_Reason=F.col("Hold_Reason"), Left_On=left_on)
-    unkeyed_start = _records(start_rows.filter(F.col(KEY).isNull()).drop("Batch_Date")
-                             .withColumnRenamed("Held_Date", "Batch_Date"), "held",
-                             Hold_Reason=F.col("Hold_Reason"),
-                             Left_On=first_day if null_aware else none_date)
+    unkeyed_start = None
+    if start_rows is not None:
+        unkeyed_start = _records(start_rows.filter(F.col(KEY).isNull()).drop("Batch_Date")
+                                 .withColumnRenamed("Held_Date", "Batch_Date"), "held",
+                                 Hold_Reason=F.col("Hold_Reason"),
+                                 Left_On=first_day if null_aware else none_date)
 
     # Per id: the first day with an incomplete line (the start of time when
     # the starting hold has rows of the id), and its row count.
-    keyed = lines.filter(F.col(KEY).isNotNull()).unionByName(start_rows.filter(F.col(KEY).isNotNull()))
+    keyed = lines.filter(F.col(KEY).isNotNull())
+    if start_rows is not None:
+        keyed = keyed.unionByName(start_rows.filter(F.col(KEY).isNotNull()))
     start_of_time = F.make_date(F.lit(1), F.lit(1), F.lit(1))
     gap_day = (F.when(F.col("Hold_Reason").isNotNull(), start_of_time)
                .when(incomplete, F.col("Batch_Date")))
@@ -436,8 +440,9 @@ def replay_holds(lines: DataFrame, null_aware: bool = False,
                 .mapInArrow(_replay_partition_fn(null_days, _arrow_record_schema()),
                             RECORD_SCHEMA))
 
-    result = (unkeyed_valid.unionByName(unkeyed_held).unionByName(unkeyed_start)
-              .unionByName(direct_valid).unionByName(replayed))
+    result = unkeyed_valid.unionByName(unkeyed_held).unionByName(direct_valid).unionByName(replayed)
+    if unkeyed_start is not None:
+        result = result.unionByName(unkeyed_start)
 
     hot_probe = stats.filter(F.col("_lines") > hot_key_lines).limit(1)
     if not hot_probe.isEmpty():

@@ -283,3 +283,68 @@ def dump_text_roundtrip(spark: SparkSession, tables_dir: str, out_root: str | No
     lines = read_table(spark, tables_dir, "sales_landing")
     delimited.write_dumps_by_day(lines, root, "Source_File")
     return delimited.read_dumps(spark, root, H.DUMP_PREFIX, H.LANDING_DDL, "Source_File")
+
+
+# ---------------------------------------------------------------------------
+# The daily file job
+# ---------------------------------------------------------------------------
+
+VALID_PREFIX = "ValidData"
+HOLD_PREFIX = "HoldData"
+REPORT_PREFIX = "Report"
+
+
+def retail_daily(spark: SparkSession, in_root: str, out_root: str, run_date,
+                 products: DataFrame, rates: DataFrame, vendors: DataFrame,
+                 amount_mode: str = "recompute", null_aware: bool = False) -> dict:
+    """Runs one day, from dump files to output files.
+
+    Reads ``<in_root>/SalesDump_ddMMyyyy`` with the declared schema and the
+    latest hold written before ``run_date`` (an empty hold when there is
+    none, so the first run and a run after a gap both work). Writes the
+    day's valid rows, hold and enriched report, each as pipe-delimited text
+    with a header in its own ``..._ddMMyyyy`` folder, so rerunning a day
+    replaces only that day's outputs. The report is written last: its
+    presence marks the day as finished.
+    """
+    landing = delimited.read_daily(spark, in_root, H.DUMP_PREFIX, run_date, H.LANDING_DDL,
+                                   header=False, missing_ok=True)
+    earlier = [d for d in delimited.list_daily(spark, out_root, HOLD_PREFIX) if d < run_date]
+    if earlier:
+        hold = delimited.read_daily(spark, out_root, HOLD_PREFIX, earlier[-1], H.HOLD_DDL, header=True)
+    else:
+        hold = spark.createDataFrame([], H.HOLD_DDL)
+    step = H.refine_landing(landing, hold, run_date, null_aware=null_aware)
+    # The hold read is an earlier day's folder, never the one written here.
+    delimited.write_daily(step.valid.select(*H.SALE_COLUMNS), out_root, VALID_PREFIX, run_date)
+    delimited.write_daily(step.hold, out_root, HOLD_PREFIX, run_date)
+    valid = delimited.read_daily(spark, out_root, VALID_PREFIX, run_date, H.LANDING_DDL, header=True)
+    report = R.enrich_sales(valid, products, rates, vendors, amount_mode)
+    delimited.write_daily(report, out_root, REPORT_PREFIX, run_date)
+    return {"day": run_date, "valid": valid.count()}
+
+
+def run_retail_days(spark: SparkSession, in_root: str, out_root: str, products: DataFrame,
+                    rates: DataFrame, vendors: DataFrame, amount_mode: str = "recompute",
+                    null_aware: bool = False) -> list:
+    """Runs every landed day in date order, resuming at the first day
+    without a finished report (a restart after a stop)."""
+    finished = {d for d in delimited.list_daily(spark, out_root, REPORT_PREFIX)
+                if delimited.has_success_marker(spark, delimited.daily_path(out_root, REPORT_PREFIX, d))}
+    done = []
+    for day in delimited.list_daily(spark, in_root, H.DUMP_PREFIX):
+        if day in finished:
+            continue
+        done.append(retail_daily(spark, in_root, out_root, day, products, rates, vendors,
+                                 amount_mode, null_aware))
+    return done
+
+
+def read_daily_outputs(spark: SparkSession, out_root: str, prefix: str, schema: str) -> DataFrame:
+    """Every day's output of one kind, with its ``Batch_Date``."""
+    days = delimited.list_daily(spark, out_root, prefix)
+    if not days:
+        return spark.createDataFrame([], f"Batch_Date DATE, {schema}")
+    paths = [delimited.daily_path(out_root, prefix, d) for d in days]
+    df = delimited.read_delimited(spark, paths, schema, header=True)
+    return df.withColumn("Batch_Date", delimited.label_to_date(F.col("_metadata.file_path"), prefix))
