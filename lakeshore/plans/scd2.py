@@ -227,3 +227,152 @@ def jdbc_publish(spark: SparkSession, tables_dir: str) -> DataFrame:
     history, _ = run_jdbc_snapshot_job(spark, url, "OPPTY_SNAPSHOT", "OPPTY_HISTORY",
                                        work + "/oppty_history_staged", SNAPSHOT_RUN_TS)
     return history.select(*S.OPPTY_SPEC.columns)
+
+
+# ---------------------------------------------------------------------------
+# Reference SQL (DuckDB, over the tables registered as views by name)
+# ---------------------------------------------------------------------------
+
+_KEYS = ", ".join(S.OPPTY_KEYS)
+_NOT_NULL_KEYS = " AND ".join(f"{k} IS NOT NULL" for k in S.OPPTY_KEYS)
+_ANY_NULL_KEY = " OR ".join(f"{k} IS NULL" for k in S.OPPTY_KEYS)
+_HASH = "sha1(concat_ws('||', " + ", ".join(f"CAST({c} AS VARCHAR)" for c in S.OPPTY_TRACKED) + "))"
+_ON_KEYS = " AND ".join(f"h.{k} = u.{k}" for k in S.OPPTY_KEYS)
+_DATA = ", ".join(S.OPPTY_KEYS + S.OPPTY_TRACKED)
+_U_DATA = ", ".join(f"u.{c}" for c in S.OPPTY_KEYS + S.OPPTY_TRACKED)
+_RUN_TS = "TIMESTAMPTZ '2026-04-01 00:00:00+00'"
+_SAME_HASH = "h.HASH_VALUE IS NOT NULL AND h.HASH_VALUE = u.src_hash"
+_SAME_VALUES = " AND ".join(f"h.{c} IS NOT DISTINCT FROM u.{c}" for c in S.OPPTY_TRACKED)
+
+
+def _oppty_run_sql(same: str) -> str:
+    return f"""
+WITH clean AS (SELECT DISTINCT * FROM oppty_snapshot WHERE {_NOT_NULL_KEYS}),
+single AS (SELECT {_KEYS} FROM clean GROUP BY {_KEYS} HAVING count(*) = 1),
+usable AS (SELECT c.*, {_HASH} AS src_hash FROM clean c JOIN single USING ({_KEYS})),
+classified AS (
+  SELECT h.*, u.src_hash,
+         CASE WHEN h.FLAG IS DISTINCT FROM 'N' THEN 'history'
+              WHEN u.src_hash IS NULL THEN 'absent'
+              WHEN {same} THEN 'unchanged'
+              ELSE 'closed' END AS action
+  FROM oppty_history h LEFT JOIN usable u ON {_ON_KEYS}),
+per_key AS (
+  SELECT {_KEYS}, max(VERSION) AS max_v, bool_or(action = 'unchanged') AS kept,
+         bool_or(action = 'closed') AS closed
+  FROM classified GROUP BY {_KEYS}),
+inserted AS (
+  SELECT u.*, p.max_v,
+         CASE WHEN p.max_v IS NULL THEN 'inserted_new' WHEN p.closed THEN 'inserted_changed'
+              ELSE 'reinserted' END AS action
+  FROM usable u LEFT JOIN per_key p USING ({_KEYS})
+  WHERE NOT coalesce(p.kept, false))
+"""
+
+
+def _oppty_history_sql(same: str) -> str:
+    return _oppty_run_sql(same) + f"""
+SELECT {_DATA}, INSERTED_TIMESTAMP, HASH_VALUE, VERSION,
+       CASE WHEN action = 'closed' THEN 'Y' ELSE FLAG END AS FLAG,
+       CASE WHEN action = 'closed' THEN {_RUN_TS} ELSE UPDATED_TIMESTAMP END AS UPDATED_TIMESTAMP
+FROM classified
+UNION ALL
+SELECT {_U_DATA}, {_RUN_TS}, u.src_hash, CAST(coalesce(u.max_v, 0) + 1 AS INTEGER), 'N',
+       CAST(NULL AS TIMESTAMPTZ)
+FROM inserted u
+"""
+
+
+OPPTY_HISTORY_BY_HASH_SQL = _oppty_history_sql(_SAME_HASH)
+OPPTY_HISTORY_BY_VALUES_SQL = _oppty_history_sql(_SAME_VALUES)
+
+OPPTY_EXTRACT_REJECTS_SQL = f"""
+WITH clean AS (SELECT DISTINCT * FROM oppty_snapshot WHERE {_NOT_NULL_KEYS}),
+conflicting AS (SELECT {_KEYS} FROM clean GROUP BY {_KEYS} HAVING count(*) > 1)
+SELECT {_KEYS}, 'null key' AS reason FROM oppty_snapshot WHERE {_ANY_NULL_KEY}
+UNION ALL
+SELECT {", ".join(f"s.{k}" for k in S.OPPTY_KEYS)}, 'repeated key'
+FROM oppty_snapshot s JOIN conflicting c USING ({_KEYS})
+"""
+
+OPPTY_RUN_ACTION_COUNTS_SQL = _oppty_run_sql(_SAME_HASH) + f""",
+counted AS (
+  SELECT action, count(*) AS n FROM classified GROUP BY action
+  UNION ALL SELECT action, count(*) FROM inserted GROUP BY action
+  UNION ALL SELECT 'ignored', count(*) FROM ({OPPTY_EXTRACT_REJECTS_SQL}) r),
+actions(action) AS (VALUES ('history'), ('unchanged'), ('absent'), ('closed'), ('inserted_new'),
+                           ('inserted_changed'), ('reinserted'), ('ignored'))
+SELECT a.action, CAST(coalesce(sum(c.n), 0) AS BIGINT) AS rows
+FROM actions a LEFT JOIN counted c USING (action) GROUP BY a.action
+"""
+
+MEMBER_FIRST_EXTRACT_MERGE_SQL = """
+WITH first_extract AS (
+  SELECT * FROM member_feed WHERE extract_date = (SELECT min(extract_date) FROM member_feed)),
+clean AS (SELECT DISTINCT id, job, address, start_date FROM first_extract WHERE id IS NOT NULL),
+single AS (SELECT id FROM clean GROUP BY id HAVING count(*) = 1),
+usable AS (SELECT c.*, sha1(concat_ws('||', job, address)) AS src_hash FROM clean c JOIN single USING (id)),
+classified AS (
+  SELECT h.*, u.src_hash, u.start_date AS src_start,
+         CASE WHEN h.flag IS DISTINCT FROM 'N' THEN 'history'
+              WHEN u.id IS NULL THEN 'absent'
+              WHEN h.hash_value IS NOT NULL AND h.hash_value = u.src_hash THEN 'unchanged'
+              ELSE 'closed' END AS action
+  FROM member_history h LEFT JOIN usable u ON h.id = u.id),
+per_key AS (SELECT id, max(version) AS max_v, bool_or(action = 'unchanged') AS kept
+            FROM classified GROUP BY id)
+SELECT id, job, address, CASE WHEN action = 'closed' THEN 'Y' ELSE flag END AS flag, version,
+       hash_value, start_date, CASE WHEN action = 'closed' THEN src_start ELSE end_date END AS end_date
+FROM classified
+UNION ALL
+SELECT u.id, u.job, u.address, 'N', CAST(coalesce(p.max_v, 0) + 1 AS INTEGER), u.src_hash,
+       u.start_date, DATE '9999-12-31'
+FROM usable u LEFT JOIN per_key p USING (id)
+WHERE NOT coalesce(p.kept, false)
+"""
+
+MEMBER_STALE_HASHES_SQL = """
+SELECT id, version, hash_value, sha1(concat_ws('||', job, address)) AS computed_hash
+FROM member_history
+WHERE hash_value IS NULL OR hash_value <> sha1(concat_ws('||', job, address))
+"""
+
+OPPTY_STALE_HASHES_SQL = f"""
+SELECT {_KEYS}, VERSION, HASH_VALUE, {_HASH} AS computed_hash
+FROM oppty_history
+WHERE HASH_VALUE IS NULL OR HASH_VALUE <> {_HASH}
+"""
+
+MEMBER_HISTORY_PROBLEMS_SQL = """
+WITH h AS (
+  SELECT *, lead(start_date) OVER (PARTITION BY id ORDER BY version) AS next_start
+  FROM member_history WHERE id IS NOT NULL),
+per AS (
+  SELECT id, count(*) FILTER (WHERE flag = 'N') AS cur, count(*) AS n,
+         count(DISTINCT version) AS nv, min(version) AS minv, max(version) AS maxv,
+         bool_or(next_start IS NOT NULL AND end_date <> next_start) AS broken,
+         bool_or(end_date < start_date) AS backwards,
+         bool_or(flag = 'N' AND end_date <> DATE '9999-12-31') AS not_open
+  FROM h GROUP BY id)
+SELECT id, 'several current' AS problem FROM per WHERE cur >= 2
+UNION ALL SELECT id, 'no current' FROM per WHERE cur = 0
+UNION ALL SELECT id, 'version gap' FROM per WHERE minv <> 1 OR maxv <> n OR nv <> n
+UNION ALL SELECT id, 'end not next start' FROM per WHERE broken
+UNION ALL SELECT id, 'end before start' FROM per WHERE backwards
+UNION ALL SELECT id, 'current not open' FROM per WHERE not_open
+"""
+
+OPEN_VALUE_BY_QUARTER_SQL = """
+SELECT GEO_NM, OPPTY_CLOSE_FISC_YR_QTR_DSPLY_CD, SLS_OPPTY_FCST_CATG_NM, count(*) AS opportunities,
+       CAST(sum(TOV_USD_AM) AS DECIMAL(28,2)) AS tov_usd
+FROM oppty_history
+WHERE FLAG = 'N' AND SLS_OPPTY_PIPELN_XCLSN_IND IS DISTINCT FROM 'Y'
+GROUP BY GEO_NM, OPPTY_CLOSE_FISC_YR_QTR_DSPLY_CD, SLS_OPPTY_FCST_CATG_NM
+"""
+
+STATUS_TRANSITION_COUNTS_SQL = f"""
+SELECT a.SLS_OPPTY_STAT_NM AS from_status, b.SLS_OPPTY_STAT_NM AS to_status, count(*) AS transitions
+FROM oppty_history a JOIN oppty_history b
+  ON {" AND ".join(f"a.{k} = b.{k}" for k in S.OPPTY_KEYS)} AND b.VERSION = a.VERSION + 1
+GROUP BY a.SLS_OPPTY_STAT_NM, b.SLS_OPPTY_STAT_NM
+"""
