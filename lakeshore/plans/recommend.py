@@ -163,3 +163,101 @@ def learned_similarity(spark: SparkSession, tables_dir: str) -> DataFrame:
     rank_w = Window.partitionBy("title").orderBy(F.desc("score"), F.asc("similar_title"))
     return (combined.withColumn("score", score)
             .withColumn("rank", F.row_number().over(rank_w).cast("int")))
+
+
+# ---------------------------------------------------------------------------
+# Reference SQL (DuckDB, over the tables registered as views by name)
+# ---------------------------------------------------------------------------
+
+CURRENT_RESPONSES_CTE = """
+usable AS (
+  SELECT * FROM api_responses
+  WHERE http_status = 200
+    AND CASE WHEN json_valid(body) AND json_type(body) = 'OBJECT'
+             THEN coalesce(list_contains(json_keys(body),
+                  CASE api WHEN 'similar' THEN 'Similar' WHEN 'movie' THEN 'Response'
+                           WHEN 'states' THEN 'states' WHEN 'districts' THEN 'districts'
+                           WHEN 'sessions' THEN 'sessions' END), false)
+             ELSE false END),
+current_responses AS (
+  SELECT * FROM (
+    SELECT *, row_number() OVER (PARTITION BY api, request_key
+                                 ORDER BY fetched_at DESC, response_id DESC) AS rn
+    FROM usable) WHERE rn = 1),
+edges AS (
+  SELECT seed, CAST(pos AS INTEGER) AS pos, e.Name AS title FROM (
+    SELECT request_key AS seed, unnest(r) AS e, generate_subscripts(r, 1) - 1 AS pos FROM (
+      SELECT request_key,
+             from_json(body -> 'Similar' -> 'Results', '[{"Name":"VARCHAR","Type":"VARCHAR"}]') AS r
+      FROM current_responses WHERE api = 'similar'))
+  WHERE pos < 5),
+movies AS (
+  SELECT request_key AS title,
+         from_json(body, '{"Response":"VARCHAR","Ratings":[{"Source":"VARCHAR","Value":"VARCHAR"}]}') AS m
+  FROM current_responses WHERE api = 'movie'),
+ratings AS (
+  SELECT title,
+         CASE WHEN coalesce(m.Response, '') = 'False' THEN 0
+              ELSE coalesce(TRY_CAST(left(v, length(v) - 1) AS INTEGER), 0) END AS rating
+  FROM (SELECT title, m,
+               list_filter(m.Ratings, lambda x: x.Source = 'Rotten Tomatoes')[-1].Value AS v
+        FROM movies))"""
+
+SIMILAR_EDGES_SQL = "WITH " + CURRENT_RESPONSES_CTE + """
+SELECT seed, pos, title FROM edges
+"""
+
+TITLE_RATINGS_SQL = "WITH " + CURRENT_RESPONSES_CTE + """
+SELECT title, CAST(rating AS INTEGER) AS rating FROM ratings
+"""
+
+RANKED_RECOMMENDATIONS_CTE = CURRENT_RESPONSES_CTE + """,
+seeds AS (SELECT request_id, seed, min(seed_pos) AS seed_pos FROM rec_requests GROUP BY request_id, seed),
+candidates AS (
+  SELECT s.request_id, s.seed_pos, e.pos, e.title FROM seeds s JOIN edges e ON e.seed = s.seed),
+firsts AS (
+  SELECT request_id, title, arg_min(seed_pos, (seed_pos, pos)) AS first_seed_pos,
+         arg_min(pos, (seed_pos, pos)) AS first_pos
+  FROM candidates GROUP BY request_id, title),
+ranked AS (
+  SELECT f.request_id, f.title, CAST(coalesce(r.rating, 0) AS INTEGER) AS rating,
+         f.first_seed_pos, f.first_pos,
+         CAST(row_number() OVER (PARTITION BY f.request_id
+                                 ORDER BY coalesce(r.rating, 0) DESC, f.title DESC) AS INTEGER) AS rank
+  FROM firsts f LEFT JOIN ratings r ON r.title = f.title)"""
+
+RECOMMENDATIONS_SQL = "WITH " + RANKED_RECOMMENDATIONS_CTE + """
+SELECT request_id, rank, title, rating, first_seed_pos, first_pos FROM ranked
+"""
+
+TOP10_RECOMMENDATIONS_SQL = "WITH " + RANKED_RECOMMENDATIONS_CTE + """
+SELECT request_id, rank, title, rating FROM ranked WHERE rank <= 10
+"""
+
+MISSING_LOOKUPS_SQL = "WITH " + CURRENT_RESPONSES_CTE + """,
+needed AS (
+  SELECT DISTINCT 'similar' AS api, seed AS request_key FROM rec_requests
+  UNION
+  SELECT DISTINCT 'movie', e.title FROM edges e WHERE e.seed IN (SELECT seed FROM rec_requests)),
+landed AS (
+  SELECT api, request_key, count(*) AS responses FROM api_responses GROUP BY api, request_key),
+ok AS (SELECT DISTINCT api, request_key FROM usable)
+SELECT n.api, n.request_key, coalesce(l.responses, 0) AS responses
+FROM needed n LEFT JOIN landed l USING (api, request_key)
+WHERE NOT EXISTS (SELECT 1 FROM ok WHERE ok.api = n.api AND ok.request_key = n.request_key)
+"""
+
+TITLE_POPULARITY_SQL = "WITH " + RANKED_RECOMMENDATIONS_CTE + """
+SELECT CAST(popularity_rank AS INTEGER) AS popularity_rank, title, requests, mean_rank FROM (
+  SELECT title, count(DISTINCT request_id) AS requests, avg(rank) AS mean_rank,
+         row_number() OVER (ORDER BY count(DISTINCT request_id) DESC, title ASC) AS popularity_rank
+  FROM ranked GROUP BY title)
+WHERE popularity_rank <= 100
+"""
+
+RATINGS_BY_SOURCE_SQL = "WITH " + CURRENT_RESPONSES_CTE + """
+SELECT title, e.Source AS source, arg_max(e.Value, pos) AS value, count(*) AS entries FROM (
+  SELECT title, unnest(m.Ratings) AS e, generate_subscripts(m.Ratings, 1) AS pos
+  FROM movies WHERE m.Ratings IS NOT NULL)
+GROUP BY title, e.Source
+"""
