@@ -348,3 +348,56 @@ def read_daily_outputs(spark: SparkSession, out_root: str, prefix: str, schema:
     paths = [delimited.daily_path(out_root, prefix, d) for d in days]
     df = delimited.read_delimited(spark, paths, schema, header=True)
     return df.withColumn("Batch_Date", delimited.label_to_date(F.col("_metadata.file_path"), prefix))
+
+
+# ---------------------------------------------------------------------------
+# Reference SQL (DuckDB, over the tables registered as views by name)
+# ---------------------------------------------------------------------------
+
+DUPLICATE_DUMP_LINES_SQL = """
+SELECT Source_File, Sale_ID, Product_ID, Quantity_Sold, Vendor_ID, Sale_Date, Sale_Amount,
+       Sale_Currency, count(*) AS copies
+FROM sales_landing
+GROUP BY Source_File, Sale_ID, Product_ID, Quantity_Sold, Vendor_ID, Sale_Date, Sale_Amount, Sale_Currency
+HAVING count(*) >= 2
+"""
+
+RATE_CONFLICTS_SQL = """
+SELECT r.Currency_Symbol, r.rate_rows, r.unusable_rows, coalesce(l.n, 0) AS landing_lines
+FROM (SELECT Currency_Symbol, count(*) AS rate_rows,
+             count(*) FILTER (WHERE Exchange_Value IS NULL OR Exchange_Value = 0) AS unusable_rows
+      FROM usd_rates GROUP BY Currency_Symbol) r
+LEFT JOIN (SELECT Sale_Currency, count(*) AS n FROM sales_landing GROUP BY Sale_Currency) l
+  ON l.Sale_Currency = r.Currency_Symbol
+WHERE r.rate_rows > 1 OR r.unusable_rows > 0
+"""
+
+LATE_ARRIVAL_BUCKETS_SQL = r"""
+WITH t AS (
+  SELECT CAST(try_strptime(regexp_extract(Source_File, 'SalesDump_(\d{8})', 1), '%d%m%Y') AS DATE) AS Batch_Date,
+         Sale_ID,
+         DATE '1970-01-01' + CAST(floor(epoch_us(Sale_Date) / 86400000000) AS INTEGER) AS sale_day
+  FROM sales_landing),
+b AS (
+  SELECT Batch_Date, Sale_ID, Batch_Date - sale_day AS lag FROM t)
+SELECT Batch_Date,
+       CASE WHEN lag IS NULL THEN 'unknown' WHEN lag < 0 THEN 'negative' WHEN lag = 0 THEN '0'
+            WHEN lag = 1 THEN '1' WHEN lag <= 7 THEN '2-7' WHEN lag <= 30 THEN '8-30'
+            ELSE 'over 30' END AS lag_bucket,
+       count(*) AS lines, count(DISTINCT Sale_ID) AS distinct_sales
+FROM b GROUP BY ALL
+"""
+
+# Enrichment of given valid rows (registered as view ``valid_rows``).
+ENRICHED_REPORT_SQL = """
+SELECT v.Batch_Date, v.Sale_ID, v.Product_ID, p.Product_Name, v.Vendor_ID, d.Vendor_Name,
+       d.Vendor_Add_City, d.Vendor_Add_State, d.Vendor_Add_Country, v.Quantity_Sold,
+       v.Quantity_Sold * p.Product_Price AS Sale_Amount_Currency, v.Sale_Currency,
+       CASE WHEN r.Exchange_Value = 0 THEN NULL
+            ELSE v.Quantity_Sold * p.Product_Price / r.Exchange_Value END AS Sale_Amount_USD,
+       v.Sale_Date
+FROM valid_rows v
+JOIN products p ON p.Product_ID = v.Product_ID
+JOIN usd_rates r ON r.Currency_Symbol = v.Sale_Currency
+JOIN vendor_directory d ON d.Vendor_ID = v.Vendor_ID
+"""

@@ -5,30 +5,37 @@ Used only by the tests, as an independent statement of the rules.
 
 from __future__ import annotations
 
-from collections import Counter
+from collections import Counter, defaultdict
 
 QTY_REASON = "Qty sold is null"
 VENDOR_REASON = "Vendor_ID is null"
+SALE = ("Sale_ID", "Product_ID", "Quantity_Sold", "Vendor_ID", "Sale_Date", "Sale_Amount", "Sale_Currency")
 
 
-def replay(lines, null_aware=False):
+def replay(lines, null_aware=False, hold=None):
     """``lines``: dicts with the seven sale columns and Batch_Date.
 
-    Returns (valid rows per day as a Counter of tuples, final hold Counter,
-    hold size per (day, reason) Counter).
+    Returns (valid Counter of (day, *sale), final hold Counter of
+    (*sale, reason, held day), hold sizes Counter of (day, reason),
+    released Counter of (Sale_ID, day)).
     """
     days = sorted({r["Batch_Date"] for r in lines})
-    by_day = {d: [r for r in lines if r["Batch_Date"] == d] for d in days}
-    hold = []  # dicts with Hold_Reason and Held_Date
-    valid = Counter()
-    sizes = Counter()
+    by_day = defaultdict(list)
+    for r in lines:
+        by_day[r["Batch_Date"]].append(r)
+    hold = list(hold or [])
+    valid, sizes, released = Counter(), Counter(), Counter()
     for d in days:
         today = by_day[d]
         today_ids = {r["Sale_ID"] for r in today if r["Sale_ID"] is not None}
         today_has_null = any(r["Sale_ID"] is None for r in today)
+        held_by_id = defaultdict(list)
+        for h in hold:
+            if h["Sale_ID"] is not None:
+                held_by_id[h["Sale_ID"]].append(h)
         new_hold = []
         for line in today:
-            partners = [h for h in hold if line["Sale_ID"] is not None and h["Sale_ID"] == line["Sale_ID"]]
+            partners = held_by_id.get(line["Sale_ID"], []) if line["Sale_ID"] is not None else []
             for h in (partners or [None]):
                 row = dict(line)
                 if h is not None:
@@ -37,8 +44,9 @@ def replay(lines, null_aware=False):
                     if row["Vendor_ID"] is None:
                         row["Vendor_ID"] = h["Vendor_ID"]
                 if row["Quantity_Sold"] is not None and row["Vendor_ID"] is not None:
-                    valid[(d, row["Sale_ID"], row["Product_ID"], row["Quantity_Sold"], row["Vendor_ID"],
-                           row["Sale_Date"], row["Sale_Amount"], row["Sale_Currency"])] += 1
+                    valid[(d, *(row[c] for c in SALE))] += 1
+                    if h is not None:
+                        released[(row["Sale_ID"], d)] += 1
                 else:
                     row["Hold_Reason"] = QTY_REASON if row["Quantity_Sold"] is None else VENDOR_REASON
                     row["Held_Date"] = d
@@ -53,6 +61,5 @@ def replay(lines, null_aware=False):
         hold = new_hold
         for h in hold:
             sizes[(d, h["Hold_Reason"])] += 1
-    final = Counter((h["Sale_ID"], h["Product_ID"], h["Quantity_Sold"], h["Vendor_ID"], h["Sale_Date"],
-                     h["Sale_Amount"], h["Sale_Currency"], h["Hold_Reason"], h["Held_Date"]) for h in hold)
-    return valid, final, sizes
+    final = Counter((*(h[c] for c in SALE), h["Hold_Reason"], h["Held_Date"]) for h in hold)
+    return valid, final, sizes, released, hold
