@@ -37,7 +37,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import (BooleanType, DateType, DoubleType, IntegerType,
                                StringType, StructField, StructType, TimestampType)
 
-from lakeshore.session import shared_work_dir
+from lakeshore.session import checkpoint_root, shared_work_dir
 from lakeshore.sources.delimited import label_to_date
 
 KEY = "Sale_ID"
@@ -218,120 +218,159 @@ def _records(df: DataFrame, record: str, **cols) -> DataFrame:
                        for c in _RECORD_COLUMNS])
 
 
-class _ArrowRows:
-    """Collects output rows column-wise and turns them into Arrow batches."""
-
-    def __init__(self, schema: pa.Schema):
-        self.schema = schema
-        self.cols = [[] for _ in schema]
-
-    def __len__(self):
-        return len(self.cols[0])
-
-    def add(self, row):
-        for c, v in zip(self.cols, row):
-            c.append(v)
+# Arrow type of each output column, in RECORD_SCHEMA order.
+_ARROW_RECORD_SCHEMA = pa.schema([
+    ("Record", pa.string()), ("Batch_Date", pa.date32()), ("Sale_ID", pa.string()),
+    ("Product_ID", pa.string()), ("Quantity_Sold", pa.int32()), ("Vendor_ID", pa.string()),
+    ("Sale_Date", pa.timestamp("us", tz="UTC")), ("Sale_Amount", pa.float64()),
+    ("Sale_Currency", pa.string()), ("Hold_Reason", pa.string()), ("Left_On", pa.date32()),
+    ("Released", pa.bool_()),
+])
+# Columns copied unchanged from the line that produced an output row.
+_PASS_THROUGH = ("Sale_ID", "Product_ID", "Sale_Date", "Sale_Amount", "Sale_Currency")
 
-    def flush(self) -> pa.RecordBatch:
-        arrays = [pa.array(c, type=f.type) for c, f in zip(self.cols, self.schema)]
-        self.cols = [[] for _ in self.schema]
-        return pa.RecordBatch.from_arrays(arrays, schema=self.schema)
 
+class _Emitted:
+    """Output rows of one table of complete ids, column by column.
 
-def _advance_key(rows, out: _ArrowRows, null_days: list | None):
-    """Runs one id's lines (sorted by day) through hold-and-release.
+    ``src`` is the row of the input table whose pass-through columns the
+    output row copies; those columns are gathered with one vectorised
+    ``take`` instead of passing through Python objects.
+    """
 
-    ``rows`` are tuples (the seven landing columns, Batch_Date, Hold_Reason,
-    Held_Date); rows of a starting hold have no Batch_Date and sort first.
-    Emits valid pairs as they happen and every held row once, when it
-    leaves the hold or at the end.
+    def __init__(self):
+        self.src, self.record, self.day, self.qty, self.vendor = [], [], [], [], []
+        self.reason, self.left_on, self.released = [], [], []
+
+    def add(self, src, record, day, qty, vendor, reason, left_on, released):
+        self.src.append(src)
+        self.record.append(record)
+        self.day.append(day)
+        self.qty.append(qty)
+        self.vendor.append(vendor)
+        self.reason.append(reason)
+        self.left_on.append(left_on)
+        self.released.append(released)
+
+    def to_batch(self, table: pa.Table) -> pa.RecordBatch:
+        idx = pa.array(self.src, type=pa.int64())
+        taken = {c: table.column(c).take(idx).combine_chunks() for c in _PASS_THROUGH}
+        days = pa.array(self.day, type=pa.int32()).cast(pa.date32())
+        left = pa.array(self.left_on, type=pa.int32()).cast(pa.date32())
+        columns = {
+            "Record": pa.array(self.record, type=pa.string()), "Batch_Date": days,
+            "Quantity_Sold": pa.array(self.qty, type=pa.int32()),
+            "Vendor_ID": pa.array(self.vendor, type=pa.string()),
+            "Hold_Reason": pa.array(self.reason, type=pa.string()), "Left_On": left,
+            "Released": pa.array(self.released, type=pa.bool_()), **taken,
+        }
+        arrays = [columns[f.name].cast(f.type) for f in _ARROW_RECORD_SCHEMA]
+        return pa.RecordBatch.from_arrays(arrays, schema=_ARROW_RECORD_SCHEMA)
+
+
+def _advance_key(i: int, j: int, cols, out: _Emitted, null_days: list | None):
+    """Runs rows ``i``..``j`` of one id (sorted by day) through hold-and-release.
+
+    ``cols`` holds the id, quantity, vendor, batch day, hold reason and held
+    day of every row (days as integers); rows of a starting hold have no
+    batch day and sort first. Emits valid pairs as they happen and every
+    held row once, when it leaves the hold or at the end.
     """
-    hold = []  # (line tuple with backfilled qty/vendor, reason, held day)
+    qty, vendor, day, reason, held_day = cols
+    hold = []  # (source row, quantity, vendor, reason, day written)
     prev_day = None
-    i, n = 0, len(rows)
-    # Rows of the starting hold sort first (no batch day) and seed the hold.
-    while i < n and rows[i][7] is None:
-        hold.append((rows[i][:7], rows[i][8], rows[i][9]))
-        prev_day = dt.date.min
+    while i < j and day[i] is None:
+        hold.append((i, qty[i], vendor[i], reason[i], held_day[i]))
+        prev_day = _BEFORE_ALL_DAYS
         i += 1
-    while i < n:
-        day = rows[i][7]
-        j = i
-        while j < n and rows[j][7] == day:
-            j += 1
-        if null_aware_drop(null_days, hold, prev_day, day):
-            drop_day = null_days[bisect.bisect_right(null_days, prev_day)]
-            for h, reason, held_on in hold:
-                out.add(("held", held_on, *h[:7], reason, drop_day, None))
-            hold = []
+    while i < j:
+        d = day[i]
+        k = i
+        while k < j and day[k] == d:
+            k += 1
+        if null_days is not None and hold and prev_day is not None:
+            n = bisect.bisect_right(null_days, prev_day)
+            if n < len(null_days) and null_days[n] < d:
+                # A file with a NULL id came in between: NOT IN empties the hold.
+                for src, q, v, why, on in hold:
+                    out.add(src, "held", on, q, v, why, null_days[n], None)
+                hold = []
         new_hold = []
-        for line in rows[i:j]:
-            partners = hold if hold else (None,)
-            for held in partners:
-                qty, vendor = line[2], line[3]
+        for line in range(i, k):
+            for held in (hold or (None,)):
+                q, v = qty[line], vendor[line]
                 if held is not None:
-                    if qty is None:
-                        qty = held[0][2]
-                    if vendor is None:
-                        vendor = held[0][3]
-                values = (line[0], line[1], qty, vendor, line[4], line[5], line[6])
-                if qty is not None and vendor is not None:
-                    out.add(("valid", day, *values, None, None, held is not None))
+                    if q is None:
+                        q = held[1]
+                    if v is None:
+                        v = held[2]
+                if q is not None and v is not None:
+                    out.add(line, "valid", d, q, v, None, None, held is not None)
                 else:
-                    reason = QTY_REASON if qty is None else VENDOR_REASON
-                    new_hold.append((values, reason, day))
-        for h, reason, held_on in hold:
-            out.add(("held", held_on, *h, reason, day, None))
+                    new_hold.append((line, q, v, QTY_REASON if q is None else VENDOR_REASON, d))
+        for src, q, v, why, on in hold:
+            out.add(src, "held", on, q, v, why, d, None)
         hold = new_hold
-        prev_day = day
-        i = j
+        prev_day = d
+        i = k
     left_on = None
     if null_days is not None and hold:
-        k = bisect.bisect_right(null_days, prev_day)
-        if k < len(null_days):
-            left_on = null_days[k]
-    for h, reason, held_on in hold:
-        out.add(("held", held_on, *h, reason, left_on, None))
+        n = bisect.bisect_right(null_days, prev_day)
+        if n < len(null_days):
+            left_on = null_days[n]
+    for src, q, v, why, on in hold:
+        out.add(src, "held", on, q, v, why, left_on, None)
+
+
+_BEFORE_ALL_DAYS = -(10 ** 9)
+
 
+def _process_table(table: pa.Table, null_days: list | None) -> pa.RecordBatch:
+    ids = table.column("Sale_ID").to_pylist()
+    cols = (table.column("Quantity_Sold").to_pylist(), table.column("Vendor_ID").to_pylist(),
+            table.column("Batch_Date").cast(pa.int32()).to_pylist(),
+            table.column("Hold_Reason").to_pylist(),
+            table.column("Held_Date").cast(pa.int32()).to_pylist())
+    out = _Emitted()
+    i, n = 0, len(ids)
+    while i < n:
+        j = i + 1
+        while j < n and ids[j] == ids[i]:
+            j += 1
+        _advance_key(i, j, cols, out, null_days)
+        i = j
+    return out.to_batch(table)
 
-def null_aware_drop(null_days, hold, prev_day, day) -> bool:
-    """Under the NOT IN rule, whether a file with a NULL id lies strictly
-    between the id's previous day and this one, emptying its hold."""
-    if null_days is None or not hold or prev_day is None:
-        return False
-    k = bisect.bisect_right(null_days, prev_day)
-    return k < len(null_days) and null_days[k] < day
 
+def _replay_partition_fn(null_days: list | None):
+    """Per partition (rows hash-partitioned by id and sorted by id and day):
+    replays each id. Rows of the last id of a batch are carried into the
+    next batch, so an id is always processed whole; the carry is bounded by
+    the hot-id threshold, since larger ids never reach this path."""
+    null_ints = None if null_days is None else [(d - _EPOCH).days for d in null_days]
 
-def _replay_partition_fn(null_days: list | None, out_schema: pa.Schema):
     def run(batches):
-        out = _ArrowRows(out_schema)
-        current, buffered = object(), []
+        carry = None
         for batch in batches:
-            cols = [batch.column(i).to_pylist() for i in range(batch.num_columns)]
-            for row in zip(*cols):
-                if row[0] != current:
-                    if buffered:
-                        _advance_key(buffered, out, null_days)
-                    current, buffered = row[0], []
-                buffered.append(row)
-            if len(out) >= 8192:
-                yield out.flush()
-        if buffered:
-            _advance_key(buffered, out, null_days)
-        yield out.flush()
+            if batch.num_rows == 0:
+                continue
+            table = pa.Table.from_batches([batch])
+            if carry is not None:
+                table = pa.concat_tables([carry, table])
+            ids = table.column("Sale_ID")
+            last = ids[len(ids) - 1].as_py()
+            tail = len(ids) - 1
+            while tail > 0 and ids[tail - 1].as_py() == last:
+                tail -= 1
+            if tail > 0:
+                yield _process_table(table.slice(0, tail), null_ints)
+            carry = table.slice(tail)
+        if carry is not None and carry.num_rows:
+            yield _process_table(carry, null_ints)
     return run
 
 
-def _arrow_record_schema() -> pa.Schema:
-    return pa.schema([
-        pa.field("Record", pa.string()), pa.field("Batch_Date", pa.date32()),
-        pa.field("Sale_ID", pa.string()), pa.field("Product_ID", pa.string()),
-        pa.field("Quantity_Sold", pa.int32()), pa.field("Vendor_ID", pa.string()),
-        pa.field("Sale_Date", pa.timestamp("us", tz="UTC")), pa.field("Sale_Amount", pa.float64()),
-        pa.field("Sale_Currency", pa.string()), pa.field("Hold_Reason", pa.string()),
-        pa.field("Left_On", pa.date32()), pa.field("Released", pa.bool_()),
-    ])
+_EPOCH = dt.date(1970, 1, 1)
 
 
 def _replay_hot(spark: SparkSession, hot_lines: DataFrame, start_hold: DataFrame,
@@ -378,6 +417,7 @@ def replay_holds(lines: DataFrame, null_aware: bool = False,
     held rows without an id never carry over.
     """
     spark = lines.sparkSession
+    checkpoint_root(spark)
     none_str, none_date = F.lit(None).cast(StringType()), F.lit(None).cast(DateType())
     lines = lines.select(*SALE_COLUMNS, "Batch_Date", none_str.alias("Hold_Reason"),
                          none_date.alias("Held_Date"))
@@ -401,15 +441,19 @@ def replay_holds(lines: DataFrame, null_aware: bool = False,
 
     # Lines without an id never pair: complete ones are valid on their day,
     # incomplete ones are held (for good, or until the next day under NOT IN).
+    # One projection labels both kinds, so these lines are read once.
     unkeyed = lines.filter(F.col(KEY).isNull()).drop("Hold_Reason", "Held_Date")
-    unkeyed_valid = _records(valid_rows(unkeyed), "valid", Released=F.lit(False))
-    unkeyed_held = invalid_rows(unkeyed)
+    complete = F.col(QTY).isNotNull() & F.col(VENDOR).isNotNull()
     if null_aware:
-        unkeyed_held = unkeyed_held.join(F.broadcast(day_next), "Batch_Date", "left")
-        left_on = F.col("_next_day")
+        unkeyed = unkeyed.join(F.broadcast(day_next), "Batch_Date", "left")
+        left_on = F.when(~complete, F.col("_next_day"))
     else:
         left_on = none_date
-    unkeyed_held = _records(unkeyed_held, "held", Hold_Reason=F.col("Hold_Reason"), Left_On=left_on)
+    unkeyed_records = _records(
+        unkeyed, "valid",
+        Record=F.when(complete, F.lit("valid")).otherwise(F.lit("held")),
+        Hold_Reason=hold_reason(), Left_On=left_on,
+        Released=F.when(complete, F.lit(False)))
     unkeyed_start = None
     if start_rows is not None:
         unkeyed_start = _records(start_rows.filter(F.col(KEY).isNull()).drop("Batch_Date")
@@ -425,9 +469,14 @@ def replay_holds(lines: DataFrame, null_aware: bool = False,
     start_of_time = F.make_date(F.lit(1), F.lit(1), F.lit(1))
     gap_day = (F.when(F.col("Hold_Reason").isNotNull(), start_of_time)
                .when(incomplete, F.col("Batch_Date")))
+    # One row per id that ever needs a hold. It is written once to the shared
+    # checkpoint folder: the hot-id probe and both join branches read that
+    # copy instead of re-aggregating the lines, and its known size lets
+    # Spark broadcast it when it is small.
     stats = (keyed.groupBy(KEY)
              .agg(F.min(gap_day).alias("_first_gap"), F.count(F.lit(1)).alias("_lines"))
-             .filter(F.col("_first_gap").isNotNull()))
+             .filter(F.col("_first_gap").isNotNull())
+             .checkpoint())
     classified = keyed.join(stats, KEY, "left")
     stateless = F.col("_first_gap").isNull() | (F.col("Batch_Date") < F.col("_first_gap"))
     # Before an id's first incomplete line its hold is empty: lines stand alone.
@@ -437,10 +486,9 @@ def replay_holds(lines: DataFrame, null_aware: bool = False,
     columns = [*SALE_COLUMNS, "Batch_Date", "Hold_Reason", "Held_Date"]
     normal = stateful.filter(F.col("_lines") <= hot_key_lines).select(*columns)
     replayed = (normal.repartition(KEY).sortWithinPartitions(KEY, F.asc_nulls_first("Batch_Date"))
-                .mapInArrow(_replay_partition_fn(null_days, _arrow_record_schema()),
-                            RECORD_SCHEMA))
+                .mapInArrow(_replay_partition_fn(null_days), RECORD_SCHEMA))
 
-    result = unkeyed_valid.unionByName(unkeyed_held).unionByName(direct_valid).unionByName(replayed)
+    result = unkeyed_records.unionByName(direct_valid).unionByName(replayed)
     if unkeyed_start is not None:
         result = result.unionByName(unkeyed_start)
 

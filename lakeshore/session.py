@@ -35,14 +35,14 @@ def local_session(app_name: str = "lakeshore", cores: int | str = "*",
     return spark
 
 
-def shared_work_dir(spark: SparkSession) -> str:
-    """A fresh folder under the cluster's shared checkpoint directory.
-
-    The folder named by ``spark.checkpoint.dir`` is visible to every
-    executor, so staged tables written there survive the loss of an
-    executor. When the setting is unset (a local run or a test), a
-    temporary folder is created and registered as the checkpoint
-    directory, so later ``checkpoint()`` calls land there too.
+def checkpoint_root(spark: SparkSession) -> str:
+    """The shared checkpoint folder named by ``spark.checkpoint.dir``.
+
+    The folder is visible to every executor, so checkpoints and staged
+    tables written there survive the loss of an executor. When the setting
+    is unset (a local run or a test), a temporary folder is created and
+    recorded as the setting. Either way it becomes the SparkContext's
+    checkpoint directory, so ``DataFrame.checkpoint()`` writes there.
     """
     base = spark.conf.get("spark.checkpoint.dir", None)
     if not base:
@@ -50,4 +50,9 @@ def shared_work_dir(spark: SparkSession) -> str:
         spark.conf.set("spark.checkpoint.dir", base)
     if spark.sparkContext.getCheckpointDir() is None:
         spark.sparkContext.setCheckpointDir(base)
-    return os.path.join(base.rstrip("/"), f"work-{uuid.uuid4().hex}")
+    return base
+
+
+def shared_work_dir(spark: SparkSession) -> str:
+    """A fresh, not yet existing folder under the shared checkpoint folder."""
+    return os.path.join(checkpoint_root(spark).rstrip("/"), f"work-{uuid.uuid4().hex}")
