@@ -48,6 +48,24 @@ def hold_by_day(spark: SparkSession, tables_dir: str) -> DataFrame:
     return H.hold_size_by_day(H.replay_holds(lines), lines.select("Batch_Date"))
 
 
+def hold_aging(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The hold left after the last dump, by reason and age.
+
+    Age is the number of days from the day a row was written to the last
+    batch day; buckets '0-1', '2-7', '8-30', '31-60', 'over 60'. Output:
+    Hold_Reason, age_bucket, held_rows (repeats counted) and distinct_sales
+    (distinct non-NULL ids).
+    """
+    lines = landing_lines(spark, tables_dir)
+    last_day = lines.agg(F.max("Batch_Date")).first()[0]
+    backlog = H.hold_backlog(H.replay_holds(lines))
+    age = F.datediff(F.lit(last_day), F.col("Held_Date"))
+    bucket = (F.when(age <= 1, "0-1").when(age <= 7, "2-7").when(age <= 30, "8-30")
+              .when(age <= 60, "31-60").otherwise("over 60"))
+    return (backlog.withColumn("age_bucket", bucket).groupBy("Hold_Reason", "age_bucket")
+            .agg(F.count(F.lit(1)).alias("held_rows"), F.countDistinct("Sale_ID").alias("distinct_sales")))
+
+
 def hold_null_aware(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The final hold under the NOT IN carry-forward rule.
 

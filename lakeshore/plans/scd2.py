@@ -85,6 +85,16 @@ def merge_replay(spark: SparkSession, tables_dir: str) -> DataFrame:
     return S.merge_replay(feed, target)
 
 
+def member_merge_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Weekly member extract rows that cannot be merged: a NULL id ('null
+    key'), or an id with differing rows in the same extract ('repeated
+    key'). Every offending row is listed, identical copies included."""
+    feed = read_table(spark, tables_dir, "member_feed")
+    payload = ("job", "address", "start_date")
+    _, rejected = S.split_source(feed, ("id", "extract_date"), payload)
+    return rejected.select("extract_date", "id", "reason")
+
+
 def member_as_of(spark: SparkSession, tables_dir: str, as_of: dt.date = AS_OF_DATE) -> DataFrame:
     """Each member's job and address as they stood on ``as_of``.
 
@@ -331,6 +341,15 @@ FROM usable u LEFT JOIN per_key p USING (id)
 WHERE NOT coalesce(p.kept, false)
 """
 
+MEMBER_EXTRACT_REJECTS_SQL = """
+WITH clean AS (SELECT DISTINCT id, job, address, start_date, extract_date FROM member_feed
+               WHERE id IS NOT NULL),
+conflicting AS (SELECT id, extract_date FROM clean GROUP BY id, extract_date HAVING count(*) > 1)
+SELECT extract_date, id, 'null key' AS reason FROM member_feed WHERE id IS NULL
+UNION ALL
+SELECT f.extract_date, f.id, 'repeated key' FROM member_feed f JOIN conflicting c USING (id, extract_date)
+"""
+
 MEMBER_STALE_HASHES_SQL = """
 SELECT id, version, hash_value, sha1(concat_ws('||', job, address)) AS computed_hash
 FROM member_history

@@ -214,3 +214,18 @@ def test_release_curve_is_a_probability_curve(spark, sf001):
         assert all(0.0 <= p <= 1.0 for p in probs)
         assert probs == sorted(probs)
         assert [r["released"] for r in rows] == sorted(r["released"] for r in rows)
+
+
+def test_hold_aging_counts_the_backlog(spark, odd):
+    _, final, _, _, _ = _brute(spark, odd)
+    last = max(r[0] for r in _lines(spark, odd).select("Batch_Date").distinct().collect())
+    want = Counter()
+    ids = {}
+    for key, n in final.items():
+        age = (last - key[-1]).days
+        bucket = "0-1" if age <= 1 else "2-7" if age <= 7 else "8-30" if age <= 30 else "31-60" if age <= 60 else "over 60"
+        want[(key[-2], bucket)] += n
+        if key[0] is not None:
+            ids.setdefault((key[-2], bucket), set()).add(key[0])
+    got = {(r[0], r[1]): (r[2], r[3]) for r in retail.hold_aging(spark, odd).collect()}
+    assert got == {k: (v, len(ids.get(k, ()))) for k, v in want.items()}

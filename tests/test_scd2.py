@@ -13,6 +13,7 @@ CASES = [
     (scd2.source_rejects, scd2.OPPTY_EXTRACT_REJECTS_SQL),
     (scd2.change_summary, scd2.OPPTY_RUN_ACTION_COUNTS_SQL),
     (scd2.merge_history, scd2.MEMBER_FIRST_EXTRACT_MERGE_SQL),
+    (scd2.member_merge_rejects, scd2.MEMBER_EXTRACT_REJECTS_SQL),
     (scd2.member_hash_audit, scd2.MEMBER_STALE_HASHES_SQL),
     (scd2.oppty_hash_audit, scd2.OPPTY_STALE_HASHES_SQL),
     (scd2.member_history_audit, scd2.MEMBER_HISTORY_PROBLEMS_SQL),
