@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from lakeshore.functions import payloads as P
 from lakeshore.operators import recommend as O
+from lakeshore.session import checkpoint_root
 from lakeshore.sources.tables import read_table
 
 # Weights of the evidence combined into a learned similarity score.
@@ -97,7 +98,10 @@ def title_frequency_approx(spark: SparkSession, tables_dir: str, share: float =
     bounded by 1/support; each candidate's request count is then computed
     exactly over the recommendations, keeping those at the target share.
     """
-    rec = recommend_titles(spark, tables_dir).select("request_id", "title")
+    # Three passes read the recommendations: stage them once in the shared
+    # checkpoint folder instead of rebuilding them each time.
+    checkpoint_root(spark)
+    rec = recommend_titles(spark, tables_dir).select("request_id", "title").checkpoint()
     totals = rec.agg(F.countDistinct("request_id").alias("n"), F.count(F.lit(1)).alias("p")).first()
     n, p = totals["n"], totals["p"]
     if not p:

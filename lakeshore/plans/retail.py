@@ -279,10 +279,14 @@ def release_likelihood(spark: SparkSession, tables_dir: str,
     best = (joined.groupBy("Hold_Reason", "within_days", "episodes")
             .agg(F.max_by("log_surv", "t").alias("log_surv"),
                  F.max("released_cum").alias("released")))
-    observed = (episodes.join(grid.select("Hold_Reason", "within_days"), "Hold_Reason")
+    # Episodes observed for at least d days, or released within d days:
+    # computed from the per-(reason, duration) counts, never from episodes.
+    observed = (grid.select("Hold_Reason", "within_days")
+                .join(counts, "Hold_Reason")
                 .groupBy("Hold_Reason", "within_days")
-                .agg(F.count(F.when((F.col("t") >= F.col("within_days")) | F.col("event") &
-                                    (F.col("t") <= F.col("within_days")), 1)).alias("at_risk")))
+                .agg(F.sum(F.when(F.col("t") >= F.col("within_days"), F.col("exits"))
+                           .when(F.col("t") < F.col("within_days"), F.col("events"))
+                           .otherwise(0)).cast("bigint").alias("at_risk")))
     return (grid.join(best, ["Hold_Reason", "within_days", "episodes"], "left")
             .join(observed, ["Hold_Reason", "within_days"], "left")
             .select("Hold_Reason", "within_days", "episodes", "at_risk",

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from lakeshore.operators import scd2 as S
 from lakeshore.session import shared_work_dir
-from lakeshore.sources.jdbc import read_jdbc, write_jdbc
+from lakeshore.sources.jdbc import JdbcPartitioning, read_jdbc, write_jdbc
 from lakeshore.sources.staging import snapshot_table, stage_parquet
 from lakeshore.sources.tables import read_table
 
@@ -205,18 +205,37 @@ def run_merge_job(spark: SparkSession, extract: DataFrame, target: DataFrame, la
     return spark.read.parquet(publish_path), rejected
 
 
+def jdbc_bounds(spark: SparkSession, url: str, table: str, column: str,
+                properties: dict | None = None) -> tuple:
+    """The smallest and largest value of ``column``, asked of the database."""
+    query = f"(SELECT MIN({column}) AS LO, MAX({column}) AS HI FROM {table}) B"
+    row = read_jdbc(spark, url, query, properties).first()
+    return row[0], row[1]
+
+
 def run_jdbc_snapshot_job(spark: SparkSession, url: str, source_table: str, target_table: str,
-                          staging_path: str, run_ts: dt.datetime, properties: dict | None = None):
+                          staging_path: str, run_ts: dt.datetime, properties: dict | None = None,
+                          split_column: str | None = "OPPTY_CLOSE_CLDR_DT", partitions: int = 8):
     """Type 2 run from and to a database.
 
-    Source and target are read over JDBC, the new history is staged as
-    Parquet (cutting the lineage to the target), and only then is the
-    target table overwritten from the staged copy.
+    Source and target are read over JDBC, split into ``partitions`` range
+    scans on ``split_column`` (its bounds asked of the database first), the
+    new history is staged as Parquet (cutting the lineage to the target),
+    and only then is the target table overwritten from the staged copy.
     """
     props = dict(properties or {})
     read_props = {**props, "pushDownPredicate": "false"}
-    source = read_jdbc(spark, url, source_table, read_props)
-    target = read_jdbc(spark, url, target_table, read_props)
+
+    def scan(table):
+        split = None
+        if split_column:
+            lo, hi = jdbc_bounds(spark, url, table, split_column, read_props)
+            if lo is not None and hi is not None and lo != hi:
+                split = JdbcPartitioning(split_column, lo, hi, partitions)
+        return read_jdbc(spark, url, table, read_props, split)
+
+    source = scan(source_table)
+    target = scan(target_table)
     result, rejected = S.snapshot_history(source, target, run_ts, S.OPPTY_SPEC)
     staged = stage_parquet(S.history_only(result, S.OPPTY_SPEC), staging_path)
     write_jdbc(staged, url, target_table, props)

@@ -107,7 +107,11 @@ def write_dumps_by_day(df: DataFrame, root: str, name_col: str, sep: str = "|",
     metadata-only step on the file system.
     """
     staged = root.rstrip("/") + "/_partitioned"
-    (df.write.mode("overwrite").options(**_TEXT_OPTIONS)
+    # Range-partition by dump name plus a row hash: each task then writes
+    # one or a few dumps (not every dump it happens to hold), and a very
+    # large dump is still spread over several tasks.
+    laid_out = df.repartitionByRange(F.col(name_col), F.xxhash64(*[F.col(c) for c in df.columns]))
+    (laid_out.write.mode("overwrite").options(**_TEXT_OPTIONS)
        .partitionBy(name_col).csv(staged, sep=sep, header=header))
     spark = df.sparkSession
     jvm = spark.sparkContext._jvm
