@@ -283,3 +283,142 @@ def hash_audit(history: DataFrame, spec: Scd2Spec, ident: tuple[str, ...]) -> Da
     return (history.withColumn("computed_hash", computed)
             .filter(F.col(spec.hash).isNull() | (F.col(spec.hash) != F.col("computed_hash")))
             .select(*ident, spec.hash, "computed_hash"))
+
+
+# ---------------------------------------------------------------------------
+# The run as separate steps
+#
+# ``apply_changes`` plans a run as one join, one aggregate and one join back.
+# The steps below express the same run the way it is usually described:
+# new and changed rows, expired rows, retained rows, assembled by union; or,
+# for effective-dated tables, a MERGE staged with a merge key. Both
+# compositions give the same table as ``apply_changes``.
+# ---------------------------------------------------------------------------
+
+def _with_source_hash(usable: DataFrame, spec: Scd2Spec) -> DataFrame:
+    return usable.withColumn("_src_hash", row_hash(spec.tracked))
+
+
+def _kept_keys(usable: DataFrame, current: DataFrame, spec: Scd2Spec) -> DataFrame:
+    """Keys whose current rows include one with the source's fingerprint."""
+    src = _with_source_hash(usable, spec).select(*spec.keys, "_src_hash")
+    return (current.join(src, list(spec.keys), "inner")
+            .filter(F.col(spec.hash).isNotNull() & (F.col(spec.hash) == F.col("_src_hash")))
+            .select(*spec.keys).distinct())
+
+
+def scd2_new_and_changed(usable: DataFrame, current: DataFrame, spec: Scd2Spec) -> DataFrame:
+    """Source rows whose key keeps no current row with the same fingerprint."""
+    return _with_source_hash(usable, spec).join(_kept_keys(usable, current, spec),
+                                                list(spec.keys), "left_anti")
+
+
+def scd2_expire(current: DataFrame, usable: DataFrame, spec: Scd2Spec, new_start: Column) -> DataFrame:
+    """Current rows whose key has a source row with another (or no stored)
+    fingerprint: flag 'Y', end = the new version's start."""
+    src = _with_source_hash(usable, spec).select(*spec.keys, "_src_hash", new_start.alias("_start"))
+    changed = (current.join(src, list(spec.keys), "inner")
+               .filter(F.col(spec.hash).isNull() | (F.col(spec.hash) != F.col("_src_hash"))))
+    return changed.withColumns({
+        spec.flag: F.lit(spec.closed),
+        spec.end: F.col("_start").cast(spec.end_type),
+    }).select(*spec.columns)
+
+
+def scd2_retain(current: DataFrame, usable: DataFrame, spec: Scd2Spec) -> DataFrame:
+    """Current rows that stay current: unchanged, or absent from the source."""
+    src = _with_source_hash(usable, spec).select(*spec.keys, "_src_hash")
+    joined = current.join(src, list(spec.keys), "left")
+    keep = F.col("_src_hash").isNull() | (F.col(spec.hash).isNotNull() &
+                                          (F.col(spec.hash) == F.col("_src_hash")))
+    return joined.filter(keep).select(*spec.columns)
+
+
+def scd2_assemble(history: DataFrame, expired: DataFrame, inserted: DataFrame,
+                  retained: DataFrame) -> DataFrame:
+    """The full table from its four disjoint parts."""
+    return history.unionByName(expired).unionByName(inserted).unionByName(retained)
+
+
+def _highest_versions(target: DataFrame, spec: Scd2Spec) -> DataFrame:
+    return target.groupBy(*spec.keys).agg(F.max(spec.version).alias("_max_version"))
+
+
+def scd2_composed(usable: DataFrame, target: DataFrame, spec: Scd2Spec, new_start: Column) -> DataFrame:
+    """One run assembled from its steps (same result as ``apply_changes``)."""
+    current, history = split_current_history(target, spec)
+    fresh = scd2_new_and_changed(usable, current, spec).join(
+        _highest_versions(target, spec), list(spec.keys), "left")
+    inserted = stamp_new_version(
+        fresh.withColumn(spec.hash, F.col("_src_hash")), spec, new_start,
+        next_version(F.col("_max_version"))).select(*spec.columns)
+    return scd2_assemble(history.select(*spec.columns), scd2_expire(current, usable, spec, new_start),
+                         inserted, scd2_retain(current, usable, spec))
+
+
+def scd2_changed_with_version(usable: DataFrame, target: DataFrame, spec: Scd2Spec) -> DataFrame:
+    """Source rows whose key has stored rows but no current row with the same
+    fingerprint, each with the key's highest stored version."""
+    current, _ = split_current_history(target, spec)
+    with_version = _with_source_hash(usable, spec).join(_highest_versions(target, spec),
+                                                        list(spec.keys), "inner")
+    return with_version.join(_kept_keys(usable, current, spec), list(spec.keys), "left_anti")
+
+
+def scd2_stage_updates(usable: DataFrame, changed: DataFrame, spec: Scd2Spec) -> DataFrame:
+    """Rows to merge: every source row keyed by its own key, plus a second
+    copy of each changed row with a NULL merge key, which can match no
+    stored row and is therefore inserted."""
+    key = F.struct(*[F.col(k) for k in spec.keys])
+    src = _with_source_hash(usable, spec)
+    by_key = src.withColumn("_merge_key", key)
+    forced = (changed.select(*src.columns)
+              .withColumn("_merge_key", F.lit(None).cast(by_key.schema["_merge_key"].dataType)))
+    return by_key.unionByName(forced)
+
+
+def merge_update_matched(target: DataFrame, staged: DataFrame, spec: Scd2Spec) -> DataFrame:
+    """MERGE's matched action: a current stored row whose merge key matches a
+    staged row with another (or no stored) fingerprint is closed at the
+    staged row's start; every other stored row passes through."""
+    key = F.struct(*[F.col(k) for k in spec.keys])
+    matches = staged.filter(F.col("_merge_key").isNotNull()).select(
+        F.col("_merge_key").alias("_mk"), F.col("_src_hash"), F.col(spec.start).alias("_new_start"))
+    joined = target.withColumn("_key", key).join(matches, F.col("_key") == F.col("_mk"), "left")
+    is_current = F.coalesce(F.col(spec.flag) == F.lit(spec.current), F.lit(False))
+    close = (is_current & F.col("_mk").isNotNull() &
+             (F.col(spec.hash).isNull() | (F.col(spec.hash) != F.col("_src_hash"))))
+    return joined.withColumns({
+        spec.flag: F.when(close, F.lit(spec.closed)).otherwise(F.col(spec.flag)),
+        spec.end: F.when(close, F.col("_new_start").cast(spec.end_type)).otherwise(F.col(spec.end)),
+    }).select(*spec.columns)
+
+
+def merge_insert_unmatched(target: DataFrame, staged: DataFrame, spec: Scd2Spec) -> DataFrame:
+    """MERGE's not-matched action: staged rows whose merge key matches no
+    stored row (including every NULL merge key) become new current versions,
+    numbered one above the key's highest stored version."""
+    stored_keys = target.select(F.struct(*[F.col(k) for k in spec.keys]).alias("_mk")).distinct()
+    unmatched = staged.join(stored_keys, staged["_merge_key"] == stored_keys["_mk"], "left_anti")
+    with_version = unmatched.join(_highest_versions(target, spec), list(spec.keys), "left")
+    return stamp_new_version(with_version.withColumn(spec.hash, F.col("_src_hash")), spec,
+                             F.col(spec.start), next_version(F.col("_max_version"))).select(*spec.columns)
+
+
+def scd2_merge(extract: DataFrame, target: DataFrame, spec: Scd2Spec = MEMBER_SPEC):
+    """Effective-dated Type 2 merge as a staged MERGE against the pre-merge
+    target (same result as ``merge_extract``). Returns ``(history, rejected)``."""
+    payload = tuple(c for c in spec.data_columns if c not in spec.keys) + (spec.start,)
+    usable, rejected = split_source(extract.select(*spec.keys, *payload), spec.keys, payload)
+    staged = scd2_stage_updates(usable, scd2_changed_with_version(usable, target, spec), spec)
+    merged = merge_update_matched(target, staged, spec).unionByName(
+        merge_insert_unmatched(target, staged, spec))
+    return merged, rejected
+
+
+def scd2_snapshot(source: DataFrame, target: DataFrame, run_ts: dt.datetime,
+                  spec: Scd2Spec = OPPTY_SPEC):
+    """Processing-time Type 2 run from a full extract: the new history (one
+    planned run) and the extract rows that could not be applied."""
+    result, rejected = snapshot_history(source, target, run_ts, spec)
+    return history_only(result, spec), rejected

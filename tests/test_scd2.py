@@ -91,3 +91,28 @@ def test_null_safe_hash_sees_moved_nulls(spark):
     plain = [r[0] for r in df.select(row_hash(["x", "y"])).collect()]
     safe = [r[0] for r in df.select(row_hash(["x", "y"], null_safe=True)).collect()]
     assert plain[0] == plain[1] and safe[0] != safe[1]
+
+
+@pytest.mark.parametrize("which", ["sf001", "odd"])
+def test_step_by_step_run_equals_planned_run(spark, request, which):
+    tables = request.getfixturevalue(which)
+    snap = spark.read.parquet(f"{tables}/oppty_snapshot.parquet")
+    hist = spark.read.parquet(f"{tables}/oppty_history.parquet")
+    payload = tuple(c for c in snap.columns if c not in S.OPPTY_KEYS)
+    usable, _ = S.split_source(snap, S.OPPTY_KEYS, payload)
+    start = F.timestamp_micros(F.lit(int(scd2.SNAPSHOT_RUN_TS.timestamp() * 1_000_000)))
+    composed = S.scd2_composed(usable, hist, S.OPPTY_SPEC, start)
+    planned = S.history_only(S.apply_changes(usable, hist, S.OPPTY_SPEC, start), S.OPPTY_SPEC)
+    assert sorted(rows_of(composed), key=repr) == sorted(rows_of(planned), key=repr)
+
+
+@pytest.mark.parametrize("which", ["sf001", "odd"])
+def test_staged_merge_equals_planned_merge(spark, request, which):
+    tables = request.getfixturevalue(which)
+    feed = spark.read.parquet(f"{tables}/member_feed.parquet")
+    hist = spark.read.parquet(f"{tables}/member_history.parquet")
+    for (day,) in sorted(feed.select("extract_date").distinct().collect())[:3]:
+        extract = feed.filter(F.col("extract_date") == day)
+        merged, _ = S.scd2_merge(extract, hist)
+        planned, _ = S.merge_extract(extract, hist)
+        assert sorted(rows_of(merged), key=repr) == sorted(rows_of(S.history_only(planned, S.MEMBER_SPEC)), key=repr)
