@@ -78,6 +78,25 @@ def flatten_sessions(usable_sessions: DataFrame) -> DataFrame:
         "s.available_capacity", "s.available_capacity_dose1", "s.available_capacity_dose2")
 
 
+def resolve_district(subs: DataFrame, states: DataFrame, districts: DataFrame) -> DataFrame:
+    """State name -> id, then district name -> id within that state; exact and
+    case-sensitive, the first listed state and the lowest district position
+    winning among repeats. Adds ``state_id`` and ``district_id`` (NULL when a
+    name does not resolve). Both directories are small and broadcast."""
+    state_ids = (states.filter(F.col("state_name").isNotNull()).groupBy("state_name")
+                 .agg(F.min_by("state_id", "state_pos").alias("_state_id")))
+    names = (districts.filter(F.col("district_name").isNotNull())
+             .groupBy(F.col("state_id").alias("_d_state"), F.col("district_name").alias("_d_name"))
+             .agg(F.min_by("district_id", "district_pos").alias("_district_id")))
+    return (subs.join(F.broadcast(state_ids), "state_name", "left")
+            .join(F.broadcast(names),
+                  (F.col("_state_id") == F.col("_d_state")) &
+                  (F.col("district_name") == F.col("_d_name")), "left")
+            .drop("_d_state", "_d_name")
+            .withColumnRenamed("_state_id", "state_id")
+            .withColumnRenamed("_district_id", "district_id"))
+
+
 def validate_subscriptions(subs: DataFrame, states: DataFrame, districts: DataFrame) -> DataFrame:
     """Resolves state and district names exactly and checks age and dose.
 
@@ -89,24 +108,14 @@ def validate_subscriptions(subs: DataFrame, states: DataFrame, districts: DataFr
     failing check, NULL when accepted) and ``accepted``. Both directories
     are fixed, small lists, so they are broadcast.
     """
-    state_ids = (states.filter(F.col("state_name").isNotNull()).groupBy("state_name")
-                 .agg(F.min_by("state_id", "state_pos").alias("_state_id")))
-    names = (districts.filter(F.col("district_name").isNotNull())
-             .groupBy(F.col("state_id").alias("_d_state"), F.col("district_name").alias("_d_name"))
-             .agg(F.min_by("district_id", "district_pos").alias("_district_id")))
-    resolved = (subs.join(F.broadcast(state_ids), "state_name", "left")
-                .join(F.broadcast(names),
-                      (F.col("_state_id") == F.col("_d_state")) &
-                      (F.col("district_name") == F.col("_d_name")), "left")
-                .drop("_d_state", "_d_name"))
-    reason = (F.when(F.col("_state_id").isNull(), "unknown state")
-              .when(F.col("_district_id").isNull(), "unknown district")
+    resolved = resolve_district(subs, states, districts)
+    reason = (F.when(F.col("state_id").isNull(), "unknown state")
+              .when(F.col("district_id").isNull(), "unknown district")
               .when(~F.coalesce(F.col("age").isin(*VALID_AGES), F.lit(False)), "bad age")
               .when(~F.coalesce(F.col("dose").isin(*VALID_DOSES), F.lit(False)), "bad dose"))
     return (resolved.withColumn("reason", reason)
-            .withColumn("district_id", F.col("_district_id"))
             .withColumn("accepted", F.col("reason").isNull())
-            .drop("_state_id", "_district_id"))
+            .drop("state_id"))
 
 
 def target_session_date(as_of: Column) -> Column:
@@ -172,3 +181,18 @@ def profile_poll_matches(polls: DataFrame, sessions: DataFrame, prof: DataFrame)
             .groupBy("response_id", "age", "dose").agg(F.count(F.lit(1)).alias("matching_sessions")))
     return (poll_prof.join(hits, ["response_id", "age", "dose"], "left")
             .withColumn("matching_sessions", F.coalesce(F.col("matching_sessions"), F.lit(0))))
+
+
+def eligible_sessions(sessions: DataFrame, age, dose) -> DataFrame:
+    """Sessions open for ``age`` and ``dose`` (numbers or columns): some
+    capacity, an age limit at or below the age and capacity for that dose.
+    Age 45 also sees 18+ sessions."""
+    age = age if isinstance(age, Column) else F.lit(age)
+    dose = dose if isinstance(dose, Column) else F.lit(dose)
+    return sessions.filter(eligible(age, dose))
+
+
+def slot_details(sessions: DataFrame, dose) -> DataFrame:
+    """Name, address, pincode and the chosen dose's capacity of each session."""
+    dose = dose if isinstance(dose, Column) else F.lit(dose)
+    return sessions.select("name", "address", "pincode", dose_capacity(dose).alias("dose_capacity"))

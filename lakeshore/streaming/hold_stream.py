@@ -98,3 +98,7 @@ def run_hold_stream(spark: SparkSession, dumps_root: str, out_root: str, checkpo
 def stream_valid(spark: SparkSession, out_root: str) -> DataFrame:
     """Every valid row written by the stream so far, with its batch day."""
     return spark.read.parquet(os.path.join(out_root, "valid")).select("Batch_Date", *H.SALE_COLUMNS)
+
+
+# The hold-and-release stream under the name used for it elsewhere in the library.
+stream_hold_release = run_hold_stream

@@ -58,3 +58,7 @@ def alert_stream_result(spark: SparkSession, tables_dir: str) -> DataFrame:
                              glob="api_responses.parquet")
     query.awaitTermination()
     return spark.read.parquet(sink).select(*ALERT_COLUMNS)
+
+
+# The alert stream under the name used for it elsewhere in the library.
+stream_slot_alerts = run_alert_stream

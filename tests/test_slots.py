@@ -39,3 +39,36 @@ def test_distinct_sessions_estimate_within_five_percent(spark, sf001):
     assert est.keys() == exact.keys()
     for k, v in exact.items():
         assert abs(est[k] - v) <= 0.05 * v
+
+
+def test_session_filters_by_age_and_dose(spark):
+    from lakeshore.operators import slots as O
+    # Made-up sessions: capacity splits and age limits around the two ages.
+    rows = [("s1", "A", "x", 1, 18, 5, 5, 0), ("s2", "B", "y", 2, 45, 3, 0, 3),
+            ("s3", "C", "z", 3, 18, 0, 1, 1), ("s4", "D", "w", 4, 18, 2, None, 2)]
+    cols = ("session_id STRING, name STRING, address STRING, pincode INT, min_age_limit INT, "
+            "available_capacity INT, available_capacity_dose1 INT, available_capacity_dose2 INT")
+    sessions = spark.createDataFrame(rows, cols)
+    ids = lambda df: sorted(r["session_id"] for r in df.collect())
+    assert ids(O.eligible_sessions(sessions, 18, 1)) == ["s1"]
+    assert ids(O.eligible_sessions(sessions, 45, 2)) == ["s2", "s4"]
+    assert ids(O.eligible_sessions(sessions, 18, 2)) == ["s4"]
+    details = {r["name"]: r["dose_capacity"] for r in O.slot_details(sessions, 2).collect()}
+    assert details == {"A": 0, "B": 3, "C": 1, "D": 2}
+
+
+def test_json_payload_files_read_with_declared_schema(spark, workdir):
+    import os
+
+    from lakeshore.functions import payloads as P
+    from lakeshore.sources.landed import read_json_payloads
+    # Made-up landed payload files, one per request, one of them truncated.
+    with open(os.path.join(workdir, "district_id=1&date=02-01-26.json"), "w") as fh:
+        fh.write('{"sessions": [{"session_id": "a", "pincode": 1, "available_capacity": 2}]}\n')
+    with open(os.path.join(workdir, "district_id=2&date=02-01-26.json"), "w") as fh:
+        fh.write('{"sessions": [{"session_id": "b"\n')
+    df = read_json_payloads(spark, workdir, P.SESSIONS_SCHEMA)
+    rows = {r["request_key"]: r["sessions"] for r in df.collect()}
+    assert rows["district_id=1&date=02-01-26"][0]["available_capacity"] == 2
+    assert rows["district_id=1&date=02-01-26"][0]["available_capacity_dose1"] is None
+    assert rows["district_id=2&date=02-01-26"] is None
