@@ -44,27 +44,30 @@ def _batch_ids(spark: SparkSession, root: str) -> list[int]:
 
 
 def previous_hold(spark: SparkSession, out_root: str, batch_id: int) -> DataFrame:
-    """The hold snapshot of the latest completed batch before ``batch_id``."""
-    earlier = [b for b in _batch_ids(spark, os.path.join(out_root, "hold")) if b < batch_id]
+    """The hold snapshot of the latest completed batch before ``batch_id``:
+    its held rows that had not left the hold when the batch ended."""
+    earlier = [b for b in _batch_ids(spark, os.path.join(out_root, "records")) if b < batch_id]
     if not earlier:
         return spark.createDataFrame([], H.HOLD_DDL)
-    return spark.read.schema(H.HOLD_DDL).parquet(os.path.join(out_root, "hold", f"batch={earlier[-1]}"))
+    records = spark.read.schema(H.RECORD_SCHEMA).parquet(
+        os.path.join(out_root, "records", f"batch={earlier[-1]}", "Record=held"))
+    return (records.filter(F.col("Left_On").isNull())
+            .select(*H.SALE_COLUMNS, "Hold_Reason", F.col("Batch_Date").alias("Held_Date")))
 
 
 def process_batch(batch: DataFrame, batch_id: int, out_root: str, null_aware: bool = False) -> None:
-    """Replays one micro-batch of dump lines from the previous hold."""
+    """Replays one micro-batch of dump lines from the previous hold.
+
+    One write per batch: the replay's records, partitioned by kind, under
+    ``records/batch=<id>``. Its valid rows are the batch's output and its
+    still-held rows the hold snapshot the next batch starts from.
+    """
     spark = batch.sparkSession
     lines = H.with_batch_date(batch)
-    records_path = os.path.join(out_root, "records", f"batch={batch_id}")
     records = H.replay_holds(lines, null_aware=null_aware,
                              initial_hold=previous_hold(spark, out_root, batch_id))
-    records.write.mode("overwrite").parquet(records_path)
-    staged = spark.read.schema(H.RECORD_SCHEMA).parquet(records_path)
-    H.valid_by_day(staged).write.mode("overwrite").parquet(
-        os.path.join(out_root, "valid", f"batch={batch_id}"))
-    (staged.filter((F.col("Record") == "held") & F.col("Left_On").isNull())
-     .select(*H.SALE_COLUMNS, "Hold_Reason", F.col("Batch_Date").alias("Held_Date"))
-     .write.mode("overwrite").parquet(os.path.join(out_root, "hold", f"batch={batch_id}")))
+    (records.write.mode("overwrite").partitionBy("Record")
+     .parquet(os.path.join(out_root, "records", f"batch={batch_id}")))
 
 
 def dump_stream(spark: SparkSession, dumps_root: str, max_files_per_trigger: int | None = None,
@@ -97,7 +100,20 @@ def run_hold_stream(spark: SparkSession, dumps_root: str, out_root: str, checkpo
 
 def stream_valid(spark: SparkSession, out_root: str) -> DataFrame:
     """Every valid row written by the stream so far, with its batch day."""
-    return spark.read.parquet(os.path.join(out_root, "valid")).select("Batch_Date", *H.SALE_COLUMNS)
+    ids = _batch_ids(spark, os.path.join(out_root, "records"))
+    if not ids:
+        return spark.createDataFrame([], f"Batch_Date DATE, {H.LANDING_DDL}")
+    paths = [os.path.join(out_root, "records", f"batch={b}", "Record=valid") for b in ids]
+    existing = [p for p in paths if _exists(spark, p)]
+    if not existing:
+        return spark.createDataFrame([], f"Batch_Date DATE, {H.LANDING_DDL}")
+    return spark.read.schema(H.RECORD_SCHEMA).parquet(*existing).select("Batch_Date", *H.SALE_COLUMNS)
+
+
+def _exists(spark: SparkSession, path: str) -> bool:
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
 
 
 # The hold-and-release stream under the name used for it elsewhere in the library.
