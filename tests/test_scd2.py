@@ -116,3 +116,16 @@ def test_staged_merge_equals_planned_merge(spark, request, which):
         merged, _ = S.scd2_merge(extract, hist)
         planned, _ = S.merge_extract(extract, hist)
         assert sorted(rows_of(merged), key=repr) == sorted(rows_of(S.history_only(planned, S.MEMBER_SPEC)), key=repr)
+
+
+def test_merge_job_merges_a_lake_copy_and_publishes(spark, sf0001, workdir):
+    feed = spark.read.parquet(f"{sf0001}/member_feed.parquet")
+    target = spark.read.parquet(f"{sf0001}/member_history.parquet")
+    first = sorted(r[0] for r in feed.select("extract_date").distinct().collect())[0]
+    published, ignored = scd2.run_merge_job(spark, feed.filter(F.col("extract_date") == first), target,
+                                            f"{workdir}/lake", f"{workdir}/published")
+    assert sorted(rows_of(published), key=repr) == sorted(rows_of(scd2.merge_history(spark, sf0001)), key=repr)
+    assert spark.read.parquet(f"{workdir}/lake").count() == target.count()
+    assert ignored.count() == S.split_source(
+        feed.filter(F.col("extract_date") == first).select("id", "job", "address", "start_date"),
+        ("id",), ("job", "address", "start_date"))[1].count()

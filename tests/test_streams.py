@@ -54,3 +54,18 @@ def test_member_stream_merges_each_extract_once(spark, sf0001, workdir):
                                     max_files_per_trigger=2).awaitTermination()
     got = member_stream.current_history(spark, out, initial).select(*S.MEMBER_SPEC.columns)
     assert sorted(rows_of(got), key=repr) == sorted(rows_of(scd2.merge_replay(spark, sf0001)), key=repr)
+
+
+def test_alert_stream_restarts_without_repeating_alerts(spark, sf001, workdir):
+    from lakeshore.plans import slots
+    from lakeshore.streaming import slot_alerts
+    responses = spark.read.parquet(os.path.join(sf001, "api_responses.parquet"))
+    cut = responses.agg(F.expr("percentile_disc(0.5) WITHIN GROUP (ORDER BY response_id)")).first()[0]
+    landing, sink, ckpt = (os.path.join(workdir, p) for p in ("landing", "sink", "ckpt"))
+    accepted = slots.accepted_subscriptions(spark, sf001)
+    responses.filter(F.col("response_id") <= cut).write.parquet(os.path.join(landing, "part1"))
+    slot_alerts.run_alert_stream(spark, os.path.join(landing, "*"), accepted, sink, ckpt).awaitTermination()
+    responses.filter(F.col("response_id") > cut).write.parquet(os.path.join(landing, "part2"))
+    slot_alerts.run_alert_stream(spark, os.path.join(landing, "*"), accepted, sink, ckpt).awaitTermination()
+    got = Counter(rows_of(spark.read.parquet(sink).select(*slot_alerts.ALERT_COLUMNS)))
+    assert got == Counter(rows_of(slots.alerts(spark, sf001)))
