@@ -105,13 +105,25 @@ def new_openings(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Polls where a subscription's district and date go from no matching
     session to at least one (the first poll follows none).
 
-    Openings are found once per (district, date, age, dose) profile with a
-    lag over that profile's polls, then joined to its subscriptions.
+    Openings are found once per (district, date, age, dose) profile and then
+    joined to its subscriptions. The previous poll is found without
+    sending a profile's whole poll sequence to one task: polls are grouped
+    by profile and hour, a lag runs within each hour, and the first poll of
+    an hour takes the last poll of the profile's previous polled hour from a
+    small per-hour aggregate.
     """
     accepted, per_poll = _profile_matches(spark, tables_dir)
-    w = (Window.partitionBy("district_id", "session_date", "age", "dose")
-         .orderBy("fetched_at", "response_id"))
-    openings = (per_poll.withColumn("_prev", F.lag("matching_sessions", 1, 0).over(w))
+    profile = ["district_id", "session_date", "age", "dose"]
+    order = F.struct("fetched_at", "response_id")
+    hourly = per_poll.withColumn("_hour", F.date_trunc("hour", F.col("fetched_at")))
+    in_hour = Window.partitionBy(*profile, "_hour").orderBy("fetched_at", "response_id")
+    local = hourly.withColumn("_prev", F.lag("matching_sessions").over(in_hour))
+    last_in_hour = (hourly.groupBy(*profile, "_hour")
+                    .agg(F.max_by("matching_sessions", order).alias("_last")))
+    by_hour = Window.partitionBy(*profile).orderBy("_hour")
+    carried = last_in_hour.select(*profile, "_hour", F.lag("_last").over(by_hour).alias("_carried"))
+    openings = (local.join(carried, [*profile, "_hour"], "inner")
+                .withColumn("_prev", F.coalesce("_prev", "_carried", F.lit(0)))
                 .filter((F.col("matching_sessions") > 0) & (F.col("_prev") == 0)))
     return _join_profiles(accepted, openings, "inner").select(
         "subscription_id", "response_id", "fetched_at",

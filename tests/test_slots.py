@@ -72,3 +72,43 @@ def test_json_payload_files_read_with_declared_schema(spark, workdir):
     assert rows["district_id=1&date=02-01-26"][0]["available_capacity"] == 2
     assert rows["district_id=1&date=02-01-26"][0]["available_capacity_dose1"] is None
     assert rows["district_id=2&date=02-01-26"] is None
+
+
+def test_openings_within_and_across_hours(spark, workdir):
+    import datetime as dt
+    import json
+    import os
+
+    from pyspark.sql import functions as F
+    # Made-up landed responses: one state, one district, and polls of one
+    # district and date, several inside the same hour.
+    def sessions(*caps):
+        return json.dumps({"sessions": [
+            {"session_id": f"s{i}", "name": f"n{i}", "address": "a", "pincode": 1, "min_age_limit": 18,
+             "available_capacity": c, "available_capacity_dose1": c, "available_capacity_dose2": 0}
+            for i, c in enumerate(caps)]})
+    t0 = dt.datetime(2026, 1, 1, 10, 0, 0)
+    polls = [(0, 5), (10, 0), (20, 3), (50, 2), (70, 0), (75, 1), (190, 0), (200, 4)]
+    rows = [(1, "states", "all", t0 - dt.timedelta(days=1), 200,
+             json.dumps({"states": [{"state_id": 1, "state_name": "S"}]})),
+            (2, "districts", "1", t0 - dt.timedelta(days=1), 200,
+             json.dumps({"districts": [{"district_id": 7, "district_name": "D"}]}))]
+    for i, (minute, cap) in enumerate(polls):
+        rows.append((10 + i, "sessions", "district_id=7&date=02-01-26", t0 + dt.timedelta(minutes=minute), 200,
+                     sessions(cap, 0)))
+    spark.createDataFrame(rows, "response_id BIGINT, api STRING, request_key STRING, fetched_at TIMESTAMP, "
+                                "http_status INT, body STRING").write.parquet(os.path.join(workdir, "api_responses.parquet"))
+    spark.createDataFrame([(1, "S", "D", 18, 1, dt.date(2026, 1, 1)), (2, "S", "D", 45, 2, dt.date(2026, 1, 1))],
+                          "subscription_id BIGINT, state_name STRING, district_name STRING, age INT, dose INT, as_of DATE") \
+        .write.parquet(os.path.join(workdir, "slot_subscriptions.parquet"))
+    got = sorted((r["subscription_id"], r["response_id"]) for r in slots.new_openings(spark, workdir).collect())
+    # Subscription 1 (dose 1) sees the capacities above; subscription 2 (dose 2) never matches.
+    want, prev = [], 0
+    for i, (_, cap) in enumerate(polls):
+        if cap > 0 and prev == 0:
+            want.append((1, 10 + i))
+        prev = cap
+    assert got == want
+    first = {r["subscription_id"]: r for r in slots.first_alert(spark, workdir).collect()}
+    assert first[1]["polls"] == len(polls) and first[1]["response_id"] == 10
+    assert first[2]["polls"] == len(polls) and first[2]["response_id"] is None
