@@ -19,10 +19,6 @@ from lakeshore.session import shared_work_dir
 from lakeshore.sources import delimited
 from lakeshore.sources.tables import read_table
 
-# Buckets of how many days a sale preceded the dump carrying it.
-LAG_BUCKETS = ["negative", "0", "1", "2-7", "8-30", "over 30", "unknown"]
-
-
 def landing_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The landing lines with their batch day."""
     return H.with_batch_date(read_table(spark, tables_dir, "sales_landing"))

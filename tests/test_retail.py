@@ -229,3 +229,12 @@ def test_hold_aging_counts_the_backlog(spark, odd):
             ids.setdefault((key[-2], bucket), set()).add(key[0])
     got = {(r[0], r[1]): (r[2], r[3]) for r in retail.hold_aging(spark, odd).collect()}
     assert got == {k: (v, len(ids.get(k, ()))) for k, v in want.items()}
+
+
+def test_sql_over_named_frames(spark, sf0001):
+    from lakeshore.sources.sql import sql_over_views
+    lines = _lines(spark, sf0001)
+    by_sql = sql_over_views(spark, "SELECT Batch_Date, count(*) AS n FROM {lines} GROUP BY Batch_Date",
+                            lines=lines)
+    by_api = lines.groupBy("Batch_Date").count()
+    assert sorted(map(tuple, by_sql.collect())) == sorted(map(tuple, by_api.collect()))
