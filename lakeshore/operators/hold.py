@@ -157,12 +157,14 @@ def _ensure_hold_columns(hold: DataFrame) -> DataFrame:
 
 def refine_landing(landing: DataFrame, hold: DataFrame, run_date: dt.date,
                    key: str = KEY, null_aware: bool = False,
-                   null_key_today: bool | None = None) -> RefineResult:
+                   null_key_today: bool | None = None, stage: bool = False) -> RefineResult:
     """One batch of hold-and-release.
 
     ``landing`` holds today's lines (the landing columns), ``hold`` the hold
     written by the previous run. Quantity and vendor come from the line,
-    else from the held row; every other column comes from the line.
+    else from the held row; every other column comes from the line. With
+    ``stage`` the paired lines are checkpointed once, so writing both the
+    valid rows and the new hold does not run the join twice.
     """
     hold = _ensure_hold_columns(hold)
     landing = landing.select(*SALE_COLUMNS)
@@ -170,6 +172,9 @@ def refine_landing(landing: DataFrame, hold: DataFrame, run_date: dt.date,
         null_key_today = has_null_key(landing, key)
     paired = backfill_fields(match_held(landing, hold, key)).withColumn(
         "Released", F.col("_held").isNotNull())
+    if stage:
+        checkpoint_root(landing.sparkSession)
+        paired = paired.checkpoint()
     valid = valid_rows(paired).select(*SALE_COLUMNS, "Released")
     invalid = (invalid_rows(paired)
                .withColumn("Held_Date", F.lit(run_date).cast(DateType()))

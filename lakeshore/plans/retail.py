@@ -332,7 +332,7 @@ def retail_daily(spark: SparkSession, in_root: str, out_root: str, run_date,
         hold = delimited.read_daily(spark, out_root, HOLD_PREFIX, earlier[-1], H.HOLD_DDL, header=True)
     else:
         hold = spark.createDataFrame([], H.HOLD_DDL)
-    step = H.refine_landing(landing, hold, run_date, null_aware=null_aware)
+    step = H.refine_landing(landing, hold, run_date, null_aware=null_aware, stage=True)
     # The hold read is an earlier day's folder, never the one written here.
     delimited.write_daily(step.valid.select(*H.SALE_COLUMNS), out_root, VALID_PREFIX, run_date)
     delimited.write_daily(step.hold, out_root, HOLD_PREFIX, run_date)
