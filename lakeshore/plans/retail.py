@@ -419,3 +419,177 @@ JOIN products p ON p.Product_ID = v.Product_ID
 JOIN usd_rates r ON r.Currency_Symbol = v.Sale_Currency
 JOIN vendor_directory d ON d.Vendor_ID = v.Vendor_ID
 """
+
+
+def _hold_replay_cte(null_aware: bool = False) -> str:
+    """A recursive CTE ``state`` replaying the dumps day by day in DuckDB.
+
+    Iteration ``i`` handles the ``i``-th batch day: it pairs that day's lines
+    with the hold left by iteration ``i - 1`` and emits 'valid' rows, the
+    new 'hold' rows and one 'tick' row that keeps the recursion going when
+    the hold is empty.
+    """
+    sale = "Sale_ID, Product_ID, Quantity_Sold, Vendor_ID, Sale_Date, Sale_Amount, Sale_Currency"
+    if null_aware:
+        carry = """h.Sale_ID IS NOT NULL
+               AND h.Sale_ID NOT IN (SELECT Sale_ID FROM today WHERE Sale_ID IS NOT NULL)
+               AND NOT EXISTS (SELECT 1 FROM today WHERE Sale_ID IS NULL)"""
+    else:
+        carry = """h.Sale_ID IS NULL
+               OR h.Sale_ID NOT IN (SELECT Sale_ID FROM today WHERE Sale_ID IS NOT NULL)"""
+    return rf"""
+WITH RECURSIVE
+lines AS (
+  SELECT {sale},
+         CAST(try_strptime(regexp_extract(Source_File, 'SalesDump_(\d{{8}})', 1), '%d%m%Y') AS DATE) AS Batch_Date
+  FROM sales_landing),
+days AS (
+  SELECT Batch_Date, CAST(row_number() OVER (ORDER BY Batch_Date) AS BIGINT) AS i
+  FROM (SELECT DISTINCT Batch_Date FROM lines)),
+state(i, kind, Sale_ID, Product_ID, Quantity_Sold, Vendor_ID, Sale_Date, Sale_Amount, Sale_Currency,
+      Hold_Reason, Held_Date, Released) AS (
+  SELECT CAST(0 AS BIGINT), 'tick', CAST(NULL AS VARCHAR), CAST(NULL AS VARCHAR), CAST(NULL AS INTEGER),
+         CAST(NULL AS VARCHAR), CAST(NULL AS TIMESTAMPTZ), CAST(NULL AS DOUBLE), CAST(NULL AS VARCHAR),
+         CAST(NULL AS VARCHAR), CAST(NULL AS DATE), CAST(NULL AS BOOLEAN)
+  UNION ALL
+  (WITH cur AS (SELECT * FROM state),
+        d AS (SELECT * FROM days WHERE i = (SELECT max(i) FROM cur) + 1),
+        today AS (SELECT l.* FROM lines l JOIN d USING (Batch_Date)),
+        held AS (SELECT * FROM cur WHERE kind = 'hold'),
+        pairs AS (
+          SELECT t.Sale_ID, t.Product_ID, coalesce(t.Quantity_Sold, h.Quantity_Sold) AS Quantity_Sold,
+                 coalesce(t.Vendor_ID, h.Vendor_ID) AS Vendor_ID, t.Sale_Date, t.Sale_Amount,
+                 t.Sale_Currency, h.Sale_ID IS NOT NULL AS Released
+          FROM today t LEFT JOIN held h ON h.Sale_ID = t.Sale_ID)
+   SELECT (SELECT i FROM d), 'valid', {sale}, CAST(NULL AS VARCHAR), CAST(NULL AS DATE), Released
+   FROM pairs WHERE Quantity_Sold IS NOT NULL AND Vendor_ID IS NOT NULL
+   UNION ALL
+   SELECT (SELECT i FROM d), 'hold', {sale},
+          CASE WHEN Quantity_Sold IS NULL THEN 'Qty sold is null' ELSE 'Vendor_ID is null' END,
+          (SELECT Batch_Date FROM d), NULL
+   FROM pairs WHERE Quantity_Sold IS NULL OR Vendor_ID IS NULL
+   UNION ALL
+   SELECT (SELECT i FROM d), 'hold', {", ".join("h." + c for c in sale.split(", "))},
+          h.Hold_Reason, h.Held_Date, NULL
+   FROM held h WHERE EXISTS (SELECT 1 FROM d) AND ({carry})
+   UNION ALL
+   SELECT i, 'tick', NULL, NULL, NULL, NULL, NULL, NULL, NULL, NULL, NULL, NULL FROM d)),
+replayed AS (SELECT s.*, d.Batch_Date FROM state s JOIN days d USING (i) WHERE s.kind <> 'tick'),
+valid_rows AS (
+  SELECT Batch_Date, {sale}, Released FROM replayed WHERE kind = 'valid'),
+final_hold AS (
+  SELECT {sale}, Hold_Reason, Held_Date FROM replayed
+  WHERE kind = 'hold' AND i = (SELECT max(i) FROM days))"""
+
+
+_SALE = "Sale_ID, Product_ID, Quantity_Sold, Vendor_ID, Sale_Date, Sale_Amount, Sale_Currency"
+_REPORT_COLUMNS = ("v.Batch_Date, v.Sale_ID, v.Product_ID, p.Product_Name, v.Vendor_ID, d.Vendor_Name, "
+                   "d.Vendor_Add_City, d.Vendor_Add_State, d.Vendor_Add_Country, v.Quantity_Sold")
+
+
+def _report_cte(amount: str) -> str:
+    return f""",
+report AS (
+  SELECT {_REPORT_COLUMNS}, {amount} AS Sale_Amount_Currency, v.Sale_Currency,
+         CASE WHEN r.Exchange_Value = 0 THEN NULL ELSE {amount} / r.Exchange_Value END AS Sale_Amount_USD,
+         v.Sale_Date
+  FROM valid_rows v
+  JOIN products p ON p.Product_ID = v.Product_ID
+  JOIN usd_rates r ON r.Currency_Symbol = v.Sale_Currency
+  JOIN vendor_directory d ON d.Vendor_ID = v.Vendor_ID)"""
+
+
+_RECOMPUTED = "v.Quantity_Sold * p.Product_Price"
+_REPORT_CTE = _hold_replay_cte() + _report_cte(_RECOMPUTED)
+
+VALID_BY_DAY_SQL = _hold_replay_cte() + f"""
+SELECT Batch_Date, {_SALE} FROM valid_rows
+"""
+
+HOLD_BACKLOG_SQL = _hold_replay_cte() + f"""
+SELECT {_SALE}, Hold_Reason, Held_Date FROM final_hold
+"""
+
+HOLD_SIZE_BY_DAY_SQL = _hold_replay_cte() + """
+SELECT Batch_Date, Hold_Reason, count(*) AS held_rows FROM replayed WHERE kind = 'hold'
+GROUP BY Batch_Date, Hold_Reason
+"""
+
+NULL_AWARE_BACKLOG_SQL = _hold_replay_cte(null_aware=True) + f"""
+SELECT {_SALE}, Hold_Reason FROM final_hold
+"""
+
+RELEASE_LAG_SQL = _hold_replay_cte() + """
+SELECT r.Sale_ID, r.released_on, f.first_seen_on,
+       CAST(r.released_on - f.first_seen_on AS INTEGER) AS days_waited
+FROM (SELECT DISTINCT Sale_ID, Batch_Date AS released_on FROM valid_rows
+      WHERE Released AND Sale_ID IS NOT NULL) r
+JOIN (SELECT Sale_ID, min(Batch_Date) AS first_seen_on FROM lines WHERE Sale_ID IS NOT NULL
+      GROUP BY Sale_ID) f USING (Sale_ID)
+"""
+
+RESENT_SALES_SQL = _hold_replay_cte() + """
+SELECT Sale_ID, CAST(count(DISTINCT Batch_Date) AS INTEGER) AS valid_days,
+       min(Batch_Date) AS first_valid_on, max(Batch_Date) AS last_valid_on
+FROM valid_rows WHERE Sale_ID IS NOT NULL
+GROUP BY Sale_ID HAVING count(DISTINCT Batch_Date) >= 2
+"""
+
+LOST_SALES_SQL = _hold_replay_cte() + """
+SELECT v.Batch_Date, v.Sale_ID, v.Product_ID, v.Vendor_ID, v.Sale_Currency,
+       CASE WHEN NOT EXISTS (SELECT 1 FROM products p WHERE p.Product_ID = v.Product_ID) THEN 'product'
+            WHEN NOT EXISTS (SELECT 1 FROM usd_rates r WHERE r.Currency_Symbol = v.Sale_Currency) THEN 'currency'
+            ELSE 'vendor' END AS missing_lookup
+FROM valid_rows v
+WHERE NOT EXISTS (SELECT 1 FROM products p WHERE p.Product_ID = v.Product_ID)
+   OR NOT EXISTS (SELECT 1 FROM usd_rates r WHERE r.Currency_Symbol = v.Sale_Currency)
+   OR NOT EXISTS (SELECT 1 FROM vendor_directory d WHERE d.Vendor_ID = v.Vendor_ID)
+"""
+
+DAILY_REPORT_SQL = _REPORT_CTE + """
+SELECT * FROM report
+"""
+
+FILL_AMOUNT_REPORT_SQL = _hold_replay_cte() + _report_cte(
+    "coalesce(v.Sale_Amount, v.Quantity_Sold * p.Product_Price)") + """
+SELECT * FROM report
+"""
+
+USD_BY_VENDOR_DAY_SQL = _REPORT_CTE + """
+SELECT Batch_Date, Vendor_ID, count(*) AS report_rows, CAST(sum(Quantity_Sold) AS BIGINT) AS units,
+       sum(Sale_Amount_USD) AS usd_total, count(*) FILTER (WHERE Sale_Amount_USD IS NULL) AS null_usd_rows
+FROM report GROUP BY Batch_Date, Vendor_ID
+"""
+
+USD_BY_COUNTRY_MONTH_SQL = _REPORT_CTE + """
+SELECT CAST(date_trunc('month', Batch_Date) AS DATE) AS month, Vendor_Add_Country,
+       count(*) AS report_rows, sum(Sale_Amount_USD) AS usd_total
+FROM report GROUP BY ALL
+"""
+
+TOP_PRODUCTS_USD_SQL = _REPORT_CTE + """
+SELECT month, CAST(rank AS INTEGER) AS rank, Product_ID, usd_total FROM (
+  SELECT month, Product_ID, usd_total,
+         row_number() OVER (PARTITION BY month ORDER BY usd_total DESC, Product_ID ASC) AS rank
+  FROM (SELECT CAST(date_trunc('month', Batch_Date) AS DATE) AS month, Product_ID,
+               sum(Sale_Amount_USD) AS usd_total
+        FROM report GROUP BY ALL) WHERE usd_total IS NOT NULL)
+WHERE rank <= 10
+"""
+
+VENDOR_RUNNING_USD_SQL = _REPORT_CTE + """
+SELECT Vendor_ID, Batch_Date, day_usd,
+       sum(day_usd) OVER (PARTITION BY Vendor_ID ORDER BY Batch_Date
+                          ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS running_usd
+FROM (SELECT Vendor_ID, Batch_Date, coalesce(sum(Sale_Amount_USD), 0.0) AS day_usd
+      FROM report GROUP BY Vendor_ID, Batch_Date)
+"""
+
+HOLD_AGING_SQL = _hold_replay_cte() + """
+SELECT Hold_Reason,
+       CASE WHEN age <= 1 THEN '0-1' WHEN age <= 7 THEN '2-7' WHEN age <= 30 THEN '8-30'
+            WHEN age <= 60 THEN '31-60' ELSE 'over 60' END AS age_bucket,
+       count(*) AS held_rows, count(DISTINCT Sale_ID) AS distinct_sales
+FROM (SELECT *, (SELECT max(Batch_Date) FROM days) - Held_Date AS age FROM final_hold)
+GROUP BY ALL
+"""

@@ -132,6 +132,20 @@ def test_dump_text_round_trip_is_exact(spark, request, which, workdir):
 
 
 CASES = [
+    (retail.valid_by_day, retail.VALID_BY_DAY_SQL),
+    (retail.hold_backlog, retail.HOLD_BACKLOG_SQL),
+    (retail.hold_by_day, retail.HOLD_SIZE_BY_DAY_SQL),
+    (retail.hold_null_aware, retail.NULL_AWARE_BACKLOG_SQL),
+    (retail.release_lag, retail.RELEASE_LAG_SQL),
+    (retail.resent_sales, retail.RESENT_SALES_SQL),
+    (retail.lost_sales, retail.LOST_SALES_SQL),
+    (retail.daily_run, retail.DAILY_REPORT_SQL),
+    (retail.enrich_fill_amount, retail.FILL_AMOUNT_REPORT_SQL),
+    (retail.usd_by_vendor_day, retail.USD_BY_VENDOR_DAY_SQL),
+    (retail.usd_by_country_month, retail.USD_BY_COUNTRY_MONTH_SQL),
+    (retail.top_products_usd, retail.TOP_PRODUCTS_USD_SQL),
+    (retail.vendor_running_usd, retail.VENDOR_RUNNING_USD_SQL),
+    (retail.hold_aging, retail.HOLD_AGING_SQL),
     (retail.duplicate_lines, retail.DUPLICATE_DUMP_LINES_SQL),
     (retail.rate_conflicts, retail.RATE_CONFLICTS_SQL),
     (retail.late_arrivals, retail.LATE_ARRIVAL_BUCKETS_SQL),
