@@ -245,7 +245,8 @@ def release_likelihood(spark: SparkSession, tables_dir: str,
     # A single scalar: the last batch day, where open episodes are censored.
     last_day = lines.agg(F.max("Batch_Date")).first()[0]
     held = (records.filter((F.col("Record") == "held") & F.col("Sale_ID").isNotNull())
-            .groupBy("Sale_ID").agg(F.min_by("Hold_Reason", "Batch_Date").alias("Hold_Reason"),
+            .groupBy("Sale_ID").agg(F.min_by("Hold_Reason", F.struct("Batch_Date", "Hold_Reason"))
+                                    .alias("Hold_Reason"),
                                     F.min("Batch_Date").alias("held_on")))
     released = (records.filter((F.col("Record") == "valid") & F.col("Released"))
                 .groupBy("Sale_ID").agg(F.min("Batch_Date").alias("released_on")))

@@ -12,7 +12,7 @@ VENDOR_REASON = "Vendor_ID is null"
 SALE = ("Sale_ID", "Product_ID", "Quantity_Sold", "Vendor_ID", "Sale_Date", "Sale_Amount", "Sale_Currency")
 
 
-def replay(lines, null_aware=False, hold=None):
+def replay(lines, null_aware=False, hold=None, written=None):
     """``lines``: dicts with the seven sale columns and Batch_Date.
 
     Returns (valid Counter of (day, *sale), final hold Counter of
@@ -51,6 +51,8 @@ def replay(lines, null_aware=False, hold=None):
                     row["Hold_Reason"] = QTY_REASON if row["Quantity_Sold"] is None else VENDOR_REASON
                     row["Held_Date"] = d
                     new_hold.append(row)
+                    if written is not None:
+                        written.append((row["Sale_ID"], row["Hold_Reason"], d))
         for h in hold:
             if null_aware:
                 keep = h["Sale_ID"] is not None and h["Sale_ID"] not in today_ids and not today_has_null

@@ -251,3 +251,35 @@ def test_sql_over_named_frames(spark, sf0001):
                             lines=lines)
     by_api = lines.groupBy("Batch_Date").count()
     assert sorted(map(tuple, by_sql.collect())) == sorted(map(tuple, by_api.collect()))
+
+
+def test_release_curve_matches_kaplan_meier_by_hand(spark, odd):
+    import math
+    rows = [r.asDict() for r in _lines(spark, odd).drop("Source_File").collect()]
+    written = []
+    _, _, _, released, _ = brute_hold.replay(rows, written=written)
+    last = max(r["Batch_Date"] for r in rows)
+    first_held = {}
+    for sid, reason, day in written:
+        if sid is not None and (sid not in first_held or (day, reason) < first_held[sid]):
+            first_held[sid] = (day, reason)
+    first_release = {}
+    for sid, day in released:
+        first_release[sid] = min(first_release.get(sid, day), day)
+    episodes = {}
+    for sid, (held_on, reason) in first_held.items():
+        end = first_release.get(sid)
+        episodes.setdefault(reason, []).append((((end or last) - held_on).days, end is not None))
+    got = {(r["Hold_Reason"], r["within_days"]): r for r in retail.release_likelihood(spark, odd).collect()}
+    for reason, eps in episodes.items():
+        for h in (1, 2, 3, 7, 14, 30, 60, 90):
+            surv = 1.0
+            for t in sorted({t for t, _ in eps if t <= h}):
+                at_risk = sum(1 for u, _ in eps if u >= t)
+                events = sum(1 for u, e in eps if u == t and e)
+                surv *= 1 - events / at_risk
+            r = got[(reason, h)]
+            assert r["probability"] == pytest.approx(1 - surv, abs=1e-9)
+            assert r["released"] == sum(1 for u, e in eps if e and u <= h)
+            assert r["episodes"] == len(eps)
+            assert r["at_risk"] == sum(1 for u, e in eps if u >= h or (e and u < h))
