@@ -129,3 +129,16 @@ def test_merge_job_merges_a_lake_copy_and_publishes(spark, sf0001, workdir):
     assert ignored.count() == S.split_source(
         feed.filter(F.col("extract_date") == first).select("id", "job", "address", "start_date"),
         ("id",), ("job", "address", "start_date"))[1].count()
+
+
+@pytest.mark.parametrize("which", ["sf001", "odd"])
+def test_as_of_reads_the_highest_covering_version(spark, request, which):
+    tables = request.getfixturevalue(which)
+    day = scd2.AS_OF_DATE
+    best = {}
+    for r in scd2.merge_replay(spark, tables).collect():
+        if r["start_date"] <= day < r["end_date"]:
+            if r["id"] not in best or r["version"] > best[r["id"]][2]:
+                best[r["id"]] = (r["job"], r["address"], r["version"])
+    got = {r["id"]: (r["job"], r["address"], r["version"]) for r in scd2.member_as_of(spark, tables).collect()}
+    assert got == best
