@@ -29,9 +29,11 @@ from __future__ import annotations
 
 import bisect
 import datetime as dt
+import sys
 from dataclasses import dataclass
 
 import pyarrow as pa
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import (BooleanType, DateType, DoubleType, IntegerType,
@@ -40,6 +42,10 @@ from pyspark.sql.types import (BooleanType, DateType, DoubleType, IntegerType,
 from lakeshore.session import checkpoint_root, shared_work_dir
 from lakeshore.sources.delimited import label_to_date
 
+# The per-id state machine below runs on executors. Shipping this module by
+# value with the task means executors need not have the package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 KEY = "Sale_ID"
 QTY = "Quantity_Sold"
 VENDOR = "Vendor_ID"
