@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from lakeshore.session import shared_work_dir
 
 #: Bytes of rows that Spark hands to a Python worker at once.
-BATCH_BYTES = 16 << 20
+BATCH_BYTES = 4 << 20
 
 
 def bound_batches(spark: SparkSession) -> None:
