@@ -101,3 +101,10 @@ def shingle_set(words: np.ndarray, width: int = 5) -> np.ndarray:
     without words has none.
     """
     return np.unique(window_hashes(words, min(width, len(words)))) if len(words) else words
+
+
+def run_hashes(words: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """A hash of each run ``words[start:end]`` of word hashes; runs may overlap."""
+    power, back = _powers(len(words) + 1, _BASE), _powers(len(words) + 1, _INVERSE)
+    total = np.concatenate((np.zeros(1, np.uint64), np.cumsum(words * power[:len(words)])))
+    return mix((total[ends] - total[starts]) * back[starts] + (ends - starts).astype(np.uint64))
