@@ -143,10 +143,11 @@ def pack_documents(docs: DataFrame, ranks_path: str, capacity: int = SEQUENCE_TO
     return docs.select("doc_id", "text").mapInArrow(pack, schema)
 
 
-def packed_sequences(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """All documents packed into sequences of 2048 tokens.
+def default_ranks() -> str:
+    """The vocabulary's rank file in the folder that the environment variable TOKENIZER_DIR names."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
 
-    The vocabulary's folder is named by the environment variable TOKENIZER_DIR.
-    """
-    ranks = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
-    return pack_documents(read_table(spark, tables_dir, "documents"), ranks)
+
+def packed_sequences(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """All documents packed into sequences of 2048 tokens."""
+    return pack_documents(read_table(spark, tables_dir, "documents"), default_ranks())

@@ -183,6 +183,15 @@ def train_field(docs: DataFrame, labels: DataFrame, most: int = TRAINING_DOCUMEN
     return fit_field(measured, quality[measured.text] == 1)
 
 
+def judge(column, field: LineField) -> tuple[dict[str, np.ndarray], np.ndarray, np.ndarray]:
+    """Counts of each text, whether it fails the plain rules, and its share of words in content lines."""
+    found = measure(column)
+    content = viterbi(found.features @ field.features, found.text, field.same)
+    n = found.counts["n_words"]
+    share = np.bincount(found.text, found.words * content, len(n)) / np.maximum(1, n)
+    return found.counts, (n < 10) | (100 * found.counts["n_repeat_words"] > 20 * n), share
+
+
 def quality_rules(docs: DataFrame, field: LineField, content_share: float = CONTENT_SHARE) -> DataFrame:
     """One row per row of ``docs``: its counts, and whether it is kept.
 
@@ -193,21 +202,32 @@ def quality_rules(docs: DataFrame, field: LineField, content_share: float = CONT
     """
     bound_batches(docs.sparkSession)
 
-    def judge(batches: Iterator) -> Iterator:
+    def report(batches: Iterator) -> Iterator:
         import pyarrow as pa
 
         for batch in batches:
-            found = measure(batch.column(1))
-            content = viterbi(found.features @ field.features, found.text, field.same)
-            n = found.counts["n_words"]
-            share = np.bincount(found.text, found.words * content, len(n)) / np.maximum(1, n)
-            failed = (n < 10) | (100 * found.counts["n_repeat_words"] > 20 * n)
+            counts, failed, share = judge(batch.column(1), field)
             yield pa.RecordBatch.from_arrays(
-                [batch.column(0).cast(pa.int64()), *(pa.array(x.astype(np.int64)) for x in found.counts.values()),
+                [batch.column(0).cast(pa.int64()), *(pa.array(x.astype(np.int64)) for x in counts.values()),
                  pa.array(failed), pa.array(~failed & (share >= content_share)), pa.array(share)],
-                ["doc_id", *found.counts, "base_failed", "kept", "content_share"])
+                ["doc_id", *counts, "base_failed", "kept", "content_share"])
+
+    return docs.select("doc_id", "text").mapInArrow(report, RULES_SCHEMA)
+
+
+def good_documents(docs: DataFrame, field: LineField, content_share: float = CONTENT_SHARE) -> DataFrame:
+    """The rows of ``docs`` that ``quality_rules`` keeps, with all their columns."""
+    bound_batches(docs.sparkSession)
+    place = docs.columns.index("text")
+
+    def keep(batches: Iterator) -> Iterator:
+        import pyarrow as pa
+
+        for batch in batches:
+            _, failed, share = judge(batch.column(place), field)
+            yield batch.filter(pa.array(~failed & (share >= content_share)))
 
-    return docs.select("doc_id", "text").mapInArrow(judge, RULES_SCHEMA)
+    return docs.mapInArrow(keep, docs.schema)
 
 
 def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
