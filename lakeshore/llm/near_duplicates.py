@@ -9,9 +9,10 @@ only a group that could hold a link is opened and compared member by member.
 What keeps the work in proportion to the corpus:
 
 * documents with equal sets are one from the start;
-* a link needs a common shingle among the rarest fifth or so of either set, so
-  only those few shingles are matched (rarity is estimated by a sketch of fixed
-  size; it steers the effort and never the result);
+* linked sets have several common shingles among the rarest quarter or so of
+  either, so only those are matched, and documents without enough matches are
+  done (rarity is estimated by a sketch of fixed size; it steers the effort and
+  never the result);
 * inside a family of near copies, links to one leader and within groups come
   first, and groups that are then connected are not compared again.
 """
@@ -21,7 +22,7 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import numpy as np
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lakeshore.llm.common import bound_batches, staged
@@ -35,6 +36,10 @@ PERCENT = 80
 #: Members of a group, on average at most.
 GROUP = 48
 _SKETCH_BITS, _SKETCH_BLOCKS = 20, 64
+#: Linked sets have one match more than their size over SPARE, see ``rare_first``.
+SPARE = 20
+#: Bits of the filter that picks documents whose sets are worth computing again.
+_FILTER_BITS = 25
 
 
 def _needed(size, percent: int):
@@ -51,10 +56,19 @@ def linked(a: np.ndarray, b: np.ndarray, percent: int) -> bool:
 
 
 def rare_first(shingles: np.ndarray, sketch: np.ndarray, percent: int) -> np.ndarray:
-    """The rarest shingles of a set: every linked set has one of them among its own rarest."""
+    """The rarest shingles of a set, enough to meet those of every linked set often.
+
+    If two sets share m shingles, the k-th of these in order of rarity has
+    m - k shared ones after it, so it is among the first n - m + k of either set.
+    """
     rarity = sketch[(shingles >> np.uint64(64 - _SKETCH_BITS)).astype(np.int64)]
     order = np.lexsort((shingles, rarity))
-    return shingles[order[:len(shingles) - _needed(len(shingles), percent) + 1]]
+    return shingles[order[:len(shingles) - _needed(len(shingles), percent) + len(shingles) // SPARE + 1]]
+
+
+def _least_matches(size: Column, percent: int) -> Column:
+    """Rare shingles that a set of ``size`` has in common with any set it links to, at least."""
+    return F.floor(F.ceil(size * percent / 100) / SPARE) + 1
 
 
 def _summaries(docs: DataFrame, width: int) -> DataFrame:
@@ -111,21 +125,36 @@ def _sketch(summaries: DataFrame) -> np.ndarray:
     return (2 * np.log2(1.0 + out)).astype(np.uint8).ravel()
 
 
-def _with_sets(docs: DataFrame, wanted: DataFrame, width: int) -> DataFrame:
-    """``wanted`` (one row per doc_id) with each document's sorted set as ``shingles`` (binary)."""
-    columns = [c for c in wanted.columns if c != "doc_id"]
+def _sets_of(docs: DataFrame, wanted: DataFrame, width: int) -> DataFrame:
+    """doc_id and the sorted set (``shingles``, binary) of the documents in ``wanted``.
+
+    A bitmap of fixed size, built by hashed doc_id, leaves most other texts out
+    before anything is shuffled; the join with ``wanted`` is exact.
+    """
+    slot = F.pmod(F.xxhash64(F.col("doc_id").cast("long")), F.lit(1 << _FILTER_BITS))
+    maps = (wanted.groupBy(F.bitmap_bucket_number(slot).alias("bucket"))
+            .agg(F.bitmap_construct_agg(F.bitmap_bit_position(slot)).alias("bits")).collect())
+    width_of_map = len(maps[0]["bits"]) * 8 if maps else 1
+    known = {row["bucket"]: np.unpackbits(np.frombuffer(row["bits"], np.uint8), bitorder="little") for row in maps}
+    chosen = np.zeros((max(known, default=0) + 1, width_of_map), bool)
+    for bucket, bits in known.items():
+        chosen[bucket] = bits
 
     def compute(batches: Iterator) -> Iterator:
         import pyarrow as pa
 
         for batch in batches:
+            bucket, bit = (batch.column(i).to_numpy(zero_copy_only=False) for i in (2, 3))
+            hit = bucket < len(chosen)
+            hit[hit] = chosen[bucket[hit], bit[hit]]
+            batch = batch.filter(pa.array(hit))
             sets = [shingle_set(words, width).tobytes() for words in text_words(batch.column(1))]
-            yield pa.RecordBatch.from_arrays([batch.column(0), *batch.columns[2:], pa.array(sets, pa.binary())],
-                                             ["doc_id", *columns, "shingles"])
+            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(sets, pa.binary())], ["doc_id", "shingles"])
 
-    joined = docs.select("doc_id", "text").join(wanted, "doc_id").select("doc_id", "text", *columns)
-    schema = ", ".join(f"{c} {t}" for c, t in wanted.select("doc_id", *columns).dtypes) + ", shingles binary"
-    return joined.mapInArrow(compute, schema)
+    found = docs.where("doc_id is not null").select(
+        F.col("doc_id").cast("long").alias("doc_id"), "text", F.bitmap_bucket_number(slot), F.bitmap_bit_position(slot)
+    ).mapInArrow(compute, "doc_id long, shingles binary")
+    return found.join(wanted, "doc_id")
 
 
 def _group_links(rows, percent: int):
@@ -189,44 +218,53 @@ def near_duplicates(docs: DataFrame, width: int = SHINGLE_WORDS, percent: int =
         import pyarrow as pa
 
         for batch in batches:
-            rare = [rare_first(shingle_set(words, width), sketch, percent) for words in text_words(batch.column(1))]
-            own = pa.array(np.repeat(np.arange(len(rare)), [len(r) for r in rare]))
+            sets = [shingle_set(words, width) for words in text_words(batch.column(1))]
+            rare = [rare_first(s, sketch, percent) if len(s) else s for s in sets]
+            own = np.repeat(np.arange(len(sets)), [len(r) for r in rare])
             if len(own):
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(np.concatenate(rare).view(np.int64)), batch.column(0).take(own), batch.column(2).take(own)],
-                    ["shingle", "doc_id", "n"])
+                    [pa.array(np.concatenate(rare).view(np.int64)), batch.column(0).cast(pa.int64()).take(pa.array(own)),
+                     pa.array(np.array([len(s) for s in sets], np.int64)[own])], ["shingle", "doc_id", "n"])
+
+    def matched(rows: DataFrame) -> DataFrame:
+        return rows.withColumn("df", F.count("*").over(Window.partitionBy("shingle"))).where("df > 1")
 
-    rare = docs.join(classes.select("doc_id", "n"), "doc_id").select("doc_id", "text", "n").mapInArrow(
-        to_rare, "shingle long, doc_id long, n long")
-    shared = staged(rare.withColumn("df", F.count("*").over(Window.partitionBy("shingle"))).where("df > 1"))
+    shared = matched(docs.mapInArrow(to_rare, "shingle long, doc_id long, n long")).drop("df")
+    shared = staged(matched(shared.join(classes.select("doc_id"), "doc_id", "left_semi")))
+    enough = (shared.groupBy("doc_id", "n").agg(F.count("*").alias("matches"), F.max(F.struct("df", "shingle")).alias("f"))
+              .where(F.col("matches") >= _least_matches(F.col("n"), percent)))
 
     # A family is what shares its most common rare shingle; groups are slices of it.
-    family = shared.groupBy("doc_id").agg(F.max(F.struct("df", "shingle")).alias("f")).select("doc_id", "f.shingle", "f.df")
-    family = staged(family.withColumn("slice", F.pmod(F.xxhash64("doc_id"), F.ceil(F.col("df") / GROUP))))
-    members = staged(_with_sets(docs, family, width))
-    leaders = members.groupBy("shingle").agg(F.min_by(F.struct("doc_id", "shingles"), F.xxhash64("doc_id")).alias("leader"))
-    led = (family.select("shingle", "slice").distinct().join(leaders, "shingle")
-           .select("leader.*", "shingle", "slice", F.lit(True).alias("leads")))
+    family = staged(enough.select("doc_id", "f.shingle", F.pmod(F.xxhash64("doc_id"), F.ceil(F.col("f.df") / GROUP))
+                                  .alias("slice")))
+    members = staged(_sets_of(docs, family, width))
+    leaders = members.groupBy("shingle").agg(F.min(F.struct(F.xxhash64("doc_id"), "doc_id"))["doc_id"].alias("doc_id"))
+    led = (family.select("shingle", "slice").distinct().join(
+        members.select("doc_id", "shingles").join(leaders, "doc_id"), "shingle")
+        .select("doc_id", "shingles", "shingle", "slice", F.lit(True).alias("leads")))
     grouped = members.select("doc_id", "shingles", "shingle", "slice", F.lit(False).alias("leads")).unionByName(led)
     first_links = staged(grouped.groupBy("shingle", "slice").applyInArrow(
         lambda rows: _group_links(rows, percent), "a long, b long"))
     parts = connected_components(first_links)
 
     # Token-group matrix: groups are now slices of what is already connected.
-    placed = staged(members.select("doc_id", "shingles").join(parts.withColumnRenamed("node", "doc_id"), "doc_id", "left")
+    placed = staged(family.select("doc_id").join(parts.withColumnRenamed("node", "doc_id"), "doc_id", "left")
                     .withColumn("component", F.coalesce("component", "doc_id")))
-    places = staged(placed.select("doc_id", "component").join(
-        placed.groupBy("component").agg(F.ceil(F.count("*") / GROUP).alias("slices")), "component")
-        .select("doc_id", "component", F.pmod(F.xxhash64("doc_id"), F.col("slices")).alias("slice")))
+    places = staged(placed.join(placed.groupBy("component").agg(F.ceil(F.count("*") / GROUP).alias("slices")), "component")
+                    .select("doc_id", "component", F.pmod(F.xxhash64("doc_id"), F.col("slices")).alias("slice")))
     entries = shared.join(places, "doc_id").select("shingle", "doc_id", "n", "component", "slice")
     matrix = entries.groupBy("shingle", "component", "slice").agg(F.min("n").alias("least"), F.max("n").alias("most"))
     fits = ((F.col("q.component") < F.col("g.component")) & (100 * F.col("q.n") >= percent * F.col("g.least"))
             & (100 * F.col("g.most") >= percent * F.col("q.n")))
     candidates = staged(entries.alias("q").join(matrix.alias("g"), (F.col("q.shingle") == F.col("g.shingle")) & fits)
-                        .select("q.doc_id", "g.component", "g.slice").distinct())
-    contents = placed.select("doc_id", "shingles").join(places, "doc_id").groupBy("component", "slice").agg(
-        F.collect_list(F.struct("doc_id", "shingles")).alias("members"))
-    opened = (candidates.join(placed.select("doc_id", "shingles"), "doc_id").join(contents, ["component", "slice"])
+                        .groupBy("q.doc_id", "q.n", "g.component", "g.slice").agg(F.count("*").alias("matches"))
+                        .where(F.col("matches") >= _least_matches(F.col("n"), percent))
+                        .select("doc_id", "component", "slice"))
+    own_sets = members.select("doc_id", "shingles")
+    contents = (places.join(candidates.select("component", "slice").distinct(), ["component", "slice"])
+                .join(own_sets, "doc_id").groupBy("component", "slice")
+                .agg(F.collect_list(F.struct("doc_id", "shingles")).alias("members")))
+    opened = (candidates.join(own_sets, "doc_id").join(contents, ["component", "slice"])
               .select("doc_id", "shingles", "members"))
     links = first_links.unionByName(_open_groups(opened, percent))
 
