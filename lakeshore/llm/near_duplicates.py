@@ -13,7 +13,7 @@ What keeps the work in proportion to the corpus:
   either, so only those are matched, and documents without enough matches are
   done (rarity is estimated by a sketch of fixed size; it steers the effort and
   never the result);
-* inside a family of near copies, links to one leader and within groups come
+* inside a family of near copies, links to a few leaders and within groups come
   first, and groups that are then connected are not compared again.
 """
 
@@ -35,6 +35,8 @@ SHINGLE_WORDS = 5
 PERCENT = 80
 #: Members of a group, on average at most.
 GROUP = 48
+#: Members of a family that all of its groups are compared with.
+LEADERS = 3
 _SKETCH_BITS, _SKETCH_BLOCKS = 20, 64
 #: Linked sets have one match more than their size over SPARE, see ``rare_first``.
 SPARE = 20
@@ -174,23 +176,30 @@ def _group_links(rows, percent: int):
 
 
 def _open_groups(pairs: DataFrame, percent: int) -> DataFrame:
-    """One link per query and group that have any. ``pairs``: query, shingles, members."""
+    """Links between parts that aren't connected yet. ``pairs``: queries, members.
+
+    A query is compared with the union of all members first, and with single
+    members only if the union holds enough of its shingles.
+    """
 
     def search(batches: Iterator) -> Iterator:
         import pyarrow as pa
 
+        sets = lambda rows: [np.frombuffer(row["shingles"], np.uint64) for row in rows]
         for batch in batches:
             found = []
-            for query, own, members in zip(*(column.to_pylist() for column in batch.columns)):
-                own = np.frombuffer(own, np.uint64)
-                sets = [np.frombuffer(member["shingles"], np.uint64) for member in members]
-                if len(sets) > 1:
-                    union = np.unique(np.concatenate(sets))
+            for queries, members in zip(batch.column(0), batch.column(1)):
+                queries, members = queries.as_py(), members.as_py()
+                held = sets(members)
+                union = np.unique(np.concatenate(held))
+                for query, own in zip(queries, sets(queries)):
                     if len(np.intersect1d(own, union, assume_unique=True)) < _needed(len(own), percent):
                         continue
-                hit = next((m["doc_id"] for m, s in zip(members, sets) if linked(own, s, percent)), None)
-                if hit is not None:
-                    found.append((query, hit))
+                    met = {query["component"]}
+                    for member, other in zip(members, held):
+                        if member["component"] not in met and linked(own, other, percent):
+                            met.add(member["component"])
+                            found.append((query["doc_id"], member["doc_id"]))
             yield pa.RecordBatch.from_arrays([pa.array([f[k] for f in found], pa.int64()) for k in (0, 1)], ["a", "b"])
 
     return pairs.mapInArrow(search, "a long, b long")
@@ -235,38 +244,46 @@ def near_duplicates(docs: DataFrame, width: int = SHINGLE_WORDS, percent: int =
               .where(F.col("matches") >= _least_matches(F.col("n"), percent)))
 
     # A family is what shares its most common rare shingle; groups are slices of it.
-    family = staged(enough.select("doc_id", "f.shingle", F.pmod(F.xxhash64("doc_id"), F.ceil(F.col("f.df") / GROUP))
-                                  .alias("slice")))
-    members = staged(_sets_of(docs, family, width))
-    leaders = members.groupBy("shingle").agg(F.min(F.struct(F.xxhash64("doc_id"), "doc_id"))["doc_id"].alias("doc_id"))
+    # Its leaders have the largest share of matches, as the text that others were copied from has.
+    central = Window.partitionBy("shingle").orderBy(F.desc("share"), F.xxhash64("doc_id"))
+    family = staged(enough.select("doc_id", "f.shingle", (F.col("matches") / F.col("n")).alias("share"),
+                                  F.pmod(F.xxhash64("doc_id"), F.ceil(F.col("f.df") / GROUP)).alias("slice")))
+    leaders = family.withColumn("place", F.row_number().over(central)).where(F.col("place") <= LEADERS).select("doc_id")
+    members = staged(_sets_of(docs, family.drop("share"), width))
     led = (family.select("shingle", "slice").distinct().join(
-        members.select("doc_id", "shingles").join(leaders, "doc_id"), "shingle")
+        members.select("doc_id", "shingle", "shingles").join(leaders, "doc_id"), "shingle")
         .select("doc_id", "shingles", "shingle", "slice", F.lit(True).alias("leads")))
     grouped = members.select("doc_id", "shingles", "shingle", "slice", F.lit(False).alias("leads")).unionByName(led)
     first_links = staged(grouped.groupBy("shingle", "slice").applyInArrow(
         lambda rows: _group_links(rows, percent), "a long, b long"))
     parts = connected_components(first_links)
 
-    # Token-group matrix: groups are now slices of what is already connected.
-    placed = staged(family.select("doc_id").join(parts.withColumnRenamed("node", "doc_id"), "doc_id", "left")
+    # Token-group matrix. The parts connected so far that are large are groups by
+    # themselves, in slices; what else there is of a family is grouped together.
+    placed = staged(family.select("doc_id", "shingle").join(parts.withColumnRenamed("node", "doc_id"), "doc_id", "left")
                     .withColumn("component", F.coalesce("component", "doc_id")))
-    places = staged(placed.join(placed.groupBy("component").agg(F.ceil(F.count("*") / GROUP).alias("slices")), "component")
-                    .select("doc_id", "component", F.pmod(F.xxhash64("doc_id"), F.col("slices")).alias("slice")))
-    entries = shared.join(places, "doc_id").select("shingle", "doc_id", "n", "component", "slice")
-    matrix = entries.groupBy("shingle", "component", "slice").agg(F.min("n").alias("least"), F.max("n").alias("most"))
-    fits = ((F.col("q.component") < F.col("g.component")) & (100 * F.col("q.n") >= percent * F.col("g.least"))
-            & (100 * F.col("g.most") >= percent * F.col("q.n")))
+    large = placed.groupBy("component").agg((F.count("*") >= GROUP).alias("large"))
+    homes = staged(placed.join(large, "component").withColumn("home", F.when(F.col("large"), F.col("component"))
+                                                              .otherwise(F.col("shingle"))).drop("shingle"))
+    slices = homes.groupBy("large", "home").agg(F.ceil(F.count("*") / GROUP).alias("slices"))
+    places = staged(homes.join(slices, ["large", "home"]).select("doc_id", "component", F.struct(
+        "large", "home", F.pmod(F.xxhash64("doc_id"), F.col("slices")).alias("slice")).alias("group")))
+    entries = shared.join(places, "doc_id").select("shingle", "doc_id", "n", "component", "group")
+    matrix = entries.groupBy("shingle", "group").agg(F.min("n").alias("least"), F.max("n").alias("most"))
+    # Each pair of groups once, the smaller parts asking; a large part has no links within left to find.
+    fits = ((F.col("q.group") <= F.col("g.group")) & ~(F.col("q.group.large") & (F.col("q.group.home") == F.col("g.group.home")))
+            & (100 * F.col("q.n") >= percent * F.col("g.least")) & (100 * F.col("g.most") >= percent * F.col("q.n")))
     candidates = staged(entries.alias("q").join(matrix.alias("g"), (F.col("q.shingle") == F.col("g.shingle")) & fits)
-                        .groupBy("q.doc_id", "q.n", "g.component", "g.slice").agg(F.count("*").alias("matches"))
+                        .groupBy("q.doc_id", "q.n", "q.component", F.col("q.group").alias("asking"), "g.group")
+                        .agg(F.count("*").alias("matches"))
                         .where(F.col("matches") >= _least_matches(F.col("n"), percent))
-                        .select("doc_id", "component", "slice"))
+                        .select("doc_id", "component", "asking", "group"))
     own_sets = members.select("doc_id", "shingles")
-    contents = (places.join(candidates.select("component", "slice").distinct(), ["component", "slice"])
-                .join(own_sets, "doc_id").groupBy("component", "slice")
-                .agg(F.collect_list(F.struct("doc_id", "shingles")).alias("members")))
-    opened = (candidates.join(own_sets, "doc_id").join(contents, ["component", "slice"])
-              .select("doc_id", "shingles", "members"))
-    links = first_links.unionByName(_open_groups(opened, percent))
+    row = F.struct("doc_id", "component", "shingles")
+    contents = (places.join(candidates.select("group").distinct(), "group").join(own_sets, "doc_id")
+                .groupBy("group").agg(F.collect_list(row).alias("members")))
+    queries = candidates.join(own_sets, "doc_id").groupBy("asking", "group").agg(F.collect_list(row).alias("queries"))
+    links = first_links.unionByName(_open_groups(queries.join(contents, "group").select("queries", "members"), percent))
 
     joined = connected_components(links).withColumnRenamed("node", "doc_id")
     ends = classes.join(joined, "doc_id", "left").select(
