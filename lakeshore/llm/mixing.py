@@ -70,12 +70,15 @@ def fit_budget(lengths: np.ndarray, counts: np.ndarray, budget: int, seed: int)
     """How many documents of each length to take so that they sum to ``budget``.
 
     ``lengths`` are distinct and positive. The sum is exact whenever the
-    knapsack can close the rest, and never above the budget.
+    knapsack can close the rest. Above half of all words it chooses what to
+    leave out, so that there is always plenty to choose from.
     """
     rng = np.random.default_rng(seed)
     total = int(lengths @ counts)
     if budget >= total:
         return counts.copy()
+    if budget > total / 2:
+        return counts - fit_budget(lengths, counts, total - budget, seed)
     open_words = min(KNAPSACK_WORDS, budget)
     share = max(0.0, (budget - open_words) / total)
     take = np.floor(counts * share + rng.random(len(counts))).astype(np.int64)

@@ -186,9 +186,11 @@ def sanitise(docs: DataFrame) -> DataFrame:
 
     done = F.aggregate(spans, begin, step, lambda state: F.concat(
         state["text"], F.substring(original, state["at"] + 1, F.length(original))))
-    columns = [c for c in docs.columns if c not in KINDS]
-    return (find_personal_data(docs).withColumn("text", F.when(F.size(spans) > 0, done).otherwise(original))
-            .select(*[F.col(f"`{c}`") for c in columns]))
+    # Other columns travel as one, so that none can clash with a kind's name.
+    others = [F.col(f"`{c}`") for c in docs.columns if c not in ("doc_id", "text")]
+    found = find_personal_data(docs.select("doc_id", "text", F.struct(F.lit(0).alias("_"), *others).alias("others")))
+    clean = found.withColumn("text", F.when(F.size(spans) > 0, done).otherwise(original))
+    return clean.select(*[F.col(c if c in ("doc_id", "text") else f"others.`{c}`") for c in docs.columns])
 
 
 def personal_data_spans(spark: SparkSession, tables_dir: str) -> DataFrame:
