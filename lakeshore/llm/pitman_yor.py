@@ -39,6 +39,8 @@ BLOCK_TOKENS = 2_000_000
 FOLDS = 10
 BASE_WEIGHT = 0.1
 END = np.uint64(0)
+#: A word's probability in one context, as packed for its way to the texts.
+KNOWN = np.dtype([("context", "u1"), ("chance", "<f4")])
 SCORE_SCHEMA = ("doc_id long, held_out boolean, n_tokens long, n_known long, train_tokens long, "
                 "base_score double, score double")
 
@@ -235,14 +237,16 @@ def _word_model(counts: DataFrame, state: Restaurants) -> DataFrame:
                     parent_chance += above / DRAWS
                     own = (n - DISCOUNT * tables) / (STRENGTH + state.customers[context])
                     chance += (own + state.above[context] * above[word]) / DRAWS
-            known = pa.ListArray.from_arrays(
-                pa.array(np.concatenate(([0], np.cumsum(np.bincount(word, minlength=len(batch))))).astype(np.int32)),
-                pa.StructArray.from_arrays([pa.array(context.astype(np.int32)), pa.array(chance)], ["context", "chance"]))
-            yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), pa.array(parent_chance), known],
+            seats = np.empty(len(word), KNOWN)
+            seats["context"], seats["chance"] = context, chance
+            ends = np.concatenate(([0], np.cumsum(np.bincount(word, minlength=len(batch))))) * KNOWN.itemsize
+            known = pa.BinaryArray.from_buffers(pa.binary(), len(batch), [
+                None, pa.py_buffer(ends.astype(np.int32).tobytes()), pa.py_buffer(seats.tobytes())])
+            yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), pa.array(parent_chance.astype(np.float32)), known],
                                              ["word", "n", "above", "known"])
 
     return counts.select("word", "n", "seats").mapInArrow(
-        predict, "word long, n long, above double, known array<struct<context:int,chance:double>>")
+        predict, "word long, n long, above float, known binary")
 
 
 def score_documents(docs: DataFrame, folds: int = FOLDS) -> DataFrame:
@@ -270,43 +274,43 @@ def score_documents(docs: DataFrame, folds: int = FOLDS) -> DataFrame:
                     ["word", "block", "place"])
 
     asked = blocks.select("block", "words").mapInArrow(ask, "word long, block long, place int")
-    answers = asked.join(_word_model(counts, state), "word").groupBy("block").agg(
-        F.collect_list(F.struct("place", "n", "above", "known")).alias("answers"))
+    answers = asked.join(_word_model(counts, state), "word").select("block", "place", "n", "above", "known")
 
-    def score(batches: Iterator) -> Iterator:
+    def score(block, answers):
+        """Scores of one block's documents, from what is known of its words."""
         import pyarrow as pa
-
-        for batch in batches:
-            for i in range(len(batch)):
-                row = {name: batch.column(name)[i] for name in batch.schema.names}
-                lengths = np.array(row["n_tokens"].as_py())
-                where, context = _unpack(row["tokens"].as_py(), row["classes"].as_py(), lengths)
-                words = len(row["classes"].as_py())
-                n, above = np.zeros(words), np.full(words, state.unknown)
-                table = None
-                if row["answers"].is_valid:
-                    place, found, chance, known = row["answers"].values.flatten()
-                    place = place.to_numpy()
-                    n[place], above[place] = found.to_numpy(), chance.to_numpy()
-                    seen, values = (part.to_numpy() for part in known.flatten().flatten())
-                    keys = np.repeat(place, known.value_lengths().to_numpy()).astype(np.int64) * CONTEXTS + seen
-                    order = np.argsort(keys)
-                    table = keys[order], values[order]
-                chance = state.above[context] * above[where]
-                if table is not None and len(table[0]):
-                    wanted = where.astype(np.int64) * CONTEXTS + context
-                    at = np.minimum(np.searchsorted(table[0], wanted), len(table[0]) - 1)
-                    chance = np.where(table[0][at] == wanted, table[1][at], chance)
-                base = np.log10((n + BASE_WEIGHT) / (train_tokens + BASE_WEIGHT * (state.vocabulary + 1)))[where]
-                start = np.cumsum(lengths) - lengths
-                total = lambda values: np.add.reduceat(values, start)
-                yield pa.RecordBatch.from_arrays(
-                    [row["doc_id"].values, row["held_out"].values, pa.array(lengths), pa.array(total((n[where] > 0).astype(np.int64))),
-                     pa.array(np.full(len(lengths), train_tokens)), pa.array(total(base)), pa.array(total(np.log10(chance)))],
-                    ["doc_id", "held_out", "n_tokens", "n_known", "train_tokens", "base_score", "score"])
-
-    return blocks.select("block", "doc_id", "held_out", "n_tokens", "tokens", "classes").join(
-        answers, "block", "left").mapInArrow(score, SCORE_SCHEMA)
+        import pyarrow.compute as pc
+
+        row = {name: block[name][0] for name in block.column_names}
+        lengths = np.array(row["n_tokens"].as_py())
+        where, context = _unpack(row["tokens"].as_py(), row["classes"].as_py(), lengths)
+        words = len(row["classes"].as_py())
+        n, above = np.zeros(words), np.full(words, state.unknown)
+        table = None
+        if answers.num_rows:
+            place, found, chance, known = (answers[name].combine_chunks() for name in ("place", "n", "above", "known"))
+            place = place.to_numpy()
+            n[place], above[place] = found.to_numpy(), chance.to_numpy()
+            seats = np.frombuffer(b"".join(known.to_pylist()), KNOWN)
+            owned = pc.binary_length(known).to_numpy() // KNOWN.itemsize
+            keys = np.repeat(place, owned).astype(np.int64) * CONTEXTS + seats["context"]
+            order = np.argsort(keys)
+            table = keys[order], seats["chance"][order].astype(float)
+        chance = state.above[context] * above[where]
+        if table is not None and len(table[0]):
+            wanted = where.astype(np.int64) * CONTEXTS + context
+            at = np.minimum(np.searchsorted(table[0], wanted), len(table[0]) - 1)
+            chance = np.where(table[0][at] == wanted, table[1][at], chance)
+        base = np.log10((n + BASE_WEIGHT) / (train_tokens + BASE_WEIGHT * (state.vocabulary + 1)))[where]
+        start = np.cumsum(lengths) - lengths
+        total = lambda values: np.add.reduceat(values, start)
+        return pa.Table.from_arrays(
+            [row["doc_id"].values, row["held_out"].values, pa.array(lengths), pa.array(total((n[where] > 0).astype(np.int64))),
+             pa.array(np.full(len(lengths), train_tokens)), pa.array(total(base)), pa.array(total(np.log10(chance)))],
+            ["doc_id", "held_out", "n_tokens", "n_known", "train_tokens", "base_score", "score"])
+
+    numbered = blocks.select("block", "doc_id", "held_out", "n_tokens", "tokens", "classes")
+    return numbered.groupBy("block").cogroup(answers.groupBy("block")).applyInArrow(score, SCORE_SCHEMA)
 
 
 def document_perplexity(spark: SparkSession, tables_dir: str) -> DataFrame:
