@@ -46,9 +46,12 @@ def has_top_level_field(body: Column, field: Column) -> Column:
     """True when ``body`` is a JSON object with key ``field``; false otherwise.
 
     ``json_object_keys`` is NULL for invalid JSON or a non-object, so
-    truncated bodies and HTML error pages fail here.
+    truncated bodies and HTML error pages fail here. It stops at the end of the
+    first object; that nothing follows shows when the body is read as one of
+    two elements of an array.
     """
-    return F.coalesce(F.array_contains(F.json_object_keys(body), field), F.lit(False))
+    alone = F.json_array_length(F.concat(F.lit("["), body, F.lit(",0]"))) == 2
+    return F.coalesce(F.array_contains(F.json_object_keys(body), field) & alone, F.lit(False))
 
 
 def with_usable(responses: DataFrame) -> DataFrame:

@@ -44,13 +44,9 @@ def fill_missing_amount(df: DataFrame) -> DataFrame:
 
 
 def join_rates(sales: DataFrame, rates: DataFrame) -> DataFrame:
-    """Adds the USD rate on ``Sale_Currency = Currency_Symbol``, no date condition.
-
-    The rate table has one row per currency symbol, a bounded set, so it is
-    broadcast.
-    """
+    """Adds the USD rate on ``Sale_Currency = Currency_Symbol``, no date condition."""
     r = rates.select(F.col("Currency_Symbol"), F.col("Exchange_Value"))
-    return sales.join(F.broadcast(r), sales["Sale_Currency"] == r["Currency_Symbol"],
+    return sales.join(r, sales["Sale_Currency"] == r["Currency_Symbol"],
                       "inner").drop("Currency_Symbol")
 
 
@@ -102,7 +98,7 @@ def lost_lookups(valid: DataFrame, products: DataFrame, rates: DataFrame,
     r = rates.select(F.col("Currency_Symbol").alias("_r")).distinct()
     v = vendors.select(F.col("Vendor_ID").alias("_v")).distinct()
     flagged = (valid.join(p, valid["Product_ID"] == p["_p"], "left")
-               .join(F.broadcast(r), F.col("Sale_Currency") == r["_r"], "left")
+               .join(r, F.col("Sale_Currency") == r["_r"], "left")
                .join(v, F.col("Vendor_ID") == v["_v"], "left"))
     missing = (F.when(F.col("_p").isNull(), "product")
                .when(F.col("_r").isNull(), "currency")

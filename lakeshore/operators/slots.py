@@ -41,12 +41,9 @@ def flatten_districts(current: DataFrame) -> DataFrame:
 
 
 def district_directory(states: DataFrame, districts: DataFrame) -> DataFrame:
-    """Districts with their state's name (NULL when the id is not listed).
-
-    The state list is a fixed, small directory, so it is broadcast.
-    """
+    """Districts with their state's name (NULL when the id is not listed)."""
     names = states.groupBy("state_id").agg(F.min_by("state_name", "state_pos").alias("state_name"))
-    return districts.join(F.broadcast(names), "state_id", "left").select(
+    return districts.join(names, "state_id", "left").select(
         "state_id", "state_name", "district_id", "district_name", "district_pos")
 
 
@@ -82,14 +79,14 @@ def resolve_district(subs: DataFrame, states: DataFrame, districts: DataFrame) -
     """State name -> id, then district name -> id within that state; exact and
     case-sensitive, the first listed state and the lowest district position
     winning among repeats. Adds ``state_id`` and ``district_id`` (NULL when a
-    name does not resolve). Both directories are small and broadcast."""
+    name does not resolve)."""
     state_ids = (states.filter(F.col("state_name").isNotNull()).groupBy("state_name")
                  .agg(F.min_by("state_id", "state_pos").alias("_state_id")))
     names = (districts.filter(F.col("district_name").isNotNull())
              .groupBy(F.col("state_id").alias("_d_state"), F.col("district_name").alias("_d_name"))
              .agg(F.min_by("district_id", "district_pos").alias("_district_id")))
-    return (subs.join(F.broadcast(state_ids), "state_name", "left")
-            .join(F.broadcast(names),
+    return (subs.join(state_ids, "state_name", "left")
+            .join(names,
                   (F.col("_state_id") == F.col("_d_state")) &
                   (F.col("district_name") == F.col("_d_name")), "left")
             .drop("_d_state", "_d_name")
@@ -105,8 +102,7 @@ def validate_subscriptions(subs: DataFrame, states: DataFrame, districts: DataFr
     repeated state name resolves to the first listed state; a repeated
     district name within a state to its lowest position. Adds
     ``district_id`` (NULL unless both names resolve), ``reason`` (the first
-    failing check, NULL when accepted) and ``accepted``. Both directories
-    are fixed, small lists, so they are broadcast.
+    failing check, NULL when accepted) and ``accepted``.
     """
     resolved = resolve_district(subs, states, districts)
     reason = (F.when(F.col("state_id").isNull(), "unknown state")

@@ -6,6 +6,8 @@ Functions take a session and the folder holding ``api_responses`` and
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -18,6 +20,8 @@ from lakeshore.sources.tables import read_table
 PROVIDER_WEIGHT = 1.0
 CO_REQUEST_WEIGHT = 0.5
 TWO_HOP_WEIGHT = 0.25
+#: Items that Spark's frequent-items sketch can track.
+MOST_TRACKED_TITLES = 1_000_000
 
 
 def _responses(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -92,10 +96,10 @@ def title_popularity(spark: SparkSession, tables_dir: str, k: int = 100) -> Data
 def title_frequency_approx(spark: SparkSession, tables_dir: str, share: float = 0.005) -> DataFrame:
     """Titles recommended to at least ``share`` of all requests.
 
-    Candidates come from Spark's frequent-items sketch (``freqItems``, one
-    pass, memory bounded by 1/support counters) at half the target share, so
-    every title at the target share is a candidate. The candidate list is
-    bounded by 1/support; each candidate's request count is then computed
+    Candidates come from Spark's frequent-items sketch (``approx_top_k``). It
+    tracks as many titles as the number of titles per request calls for, so
+    that every title at the target share is a candidate; more than the sketch
+    can track is an error. Each candidate's request count is then computed
     exactly over the recommendations, keeping those at the target share.
     """
     # Three passes read the recommendations: stage them once in the shared
@@ -106,9 +110,12 @@ def title_frequency_approx(spark: SparkSession, tables_dir: str, share: float =
     n, p = totals["n"], totals["p"]
     if not p:
         return spark.createDataFrame([], "title STRING, est_requests BIGINT")
-    support = min(1.0, max(1e-4, (share / 2) * n / p))
-    candidates = rec.stat.freqItems(["title"], support).first()[0]
-    cand = spark.createDataFrame([(t,) for t in candidates], "title STRING")
+    # At most this many titles can reach half the target share.
+    most = math.ceil(2 * p / (share * n))
+    if 4 * most > MOST_TRACKED_TITLES:
+        raise ValueError(f"{p / n:.0f} titles per request are too many for a share of {share}")
+    candidates = rec.agg(F.expr(f"approx_top_k(title, {most}, {4 * most})").alias("top")).first()["top"]
+    cand = spark.createDataFrame([(c["item"],) for c in candidates], "title STRING")
     counts = (rec.join(F.broadcast(cand), "title", "left_semi").groupBy("title")
               .agg(F.count(F.lit(1)).alias("est_requests")))
     return counts.filter(F.col("est_requests") >= F.lit(share * n))
@@ -120,9 +127,8 @@ def learned_similarity(spark: SparkSession, tables_dir: str) -> DataFrame:
     Three kinds of evidence, each linear in the input:
 
     * provider: the seed's landed list, weighted 1/(position + 1);
-    * co-requested: seeds that follow each other in a request (adjacent
-      seed positions), as a share of the requests holding the first title,
-      in both directions;
+    * co-requested: seeds of the same request, as a share of the requests
+      holding the first title, in both directions;
     * two-hop: a -> m -> c through the provider lists (bounded fan-out of
       five per title), the product of both edge weights.
 
@@ -135,12 +141,10 @@ def learned_similarity(spark: SparkSession, tables_dir: str) -> DataFrame:
               .agg(F.max(1.0 / (F.col("pos") + 1)).alias("provider_weight")))
 
     requests = O.distinct_seeds(read_table(spark, tables_dir, "rec_requests"))
-    w = Window.partitionBy("request_id").orderBy("seed_pos", "seed")
-    adjacent = (requests.withColumn("_next", F.lead("seed").over(w))
-                .filter(F.col("_next").isNotNull() & (F.col("_next") != F.col("seed"))))
-    pairs = (adjacent.select(F.col("seed").alias("title"), F.col("_next").alias("similar_title"))
-             .unionByName(adjacent.select(F.col("_next").alias("title"),
-                                          F.col("seed").alias("similar_title"))))
+    # A request holds a handful of seeds, typed by one user.
+    pairs = (requests.select("request_id", F.col("seed").alias("title"))
+             .join(requests.select("request_id", F.col("seed").alias("similar_title")), "request_id")
+             .where(F.col("title") != F.col("similar_title")))
     holding = requests.groupBy(F.col("seed").alias("title")).agg(
         F.countDistinct("request_id").alias("_holding"))
     co = (pairs.groupBy("title", "similar_title").agg(F.count(F.lit(1)).alias("co_requests"))
