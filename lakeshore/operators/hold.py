@@ -13,13 +13,12 @@ Two forms are provided:
   The hold of a ``Sale_ID`` only ever changes on days that carry that id, so
   the replay is independent per id:
 
-  - lines of an id before its first incomplete line are released at once,
-    and lines without an id never pair (both in plain DataFrame code);
-  - the remaining lines of each id are hash-partitioned by id, sorted by day
-    and run through a small per-id state machine in Arrow batches;
-  - an id with more than ``hot_key_lines`` lines is instead replayed with
-    the daily step, one Spark join per day, so a hot id is spread over the
-    cluster instead of one task.
+  - lines are counted per id and day by which fields they have, and the
+    day-to-day state runs over these counts, never over the rows;
+  - the values held before each day follow from the days that gave them;
+  - each line is then joined to what its id had in the hold that day.
+
+  A hot id is a few counts per day until the last join, which Spark can split.
 
 Bag semantics hold throughout: every line pairs with every held row of its
 id, so repeated lines and repeated held rows multiply.
@@ -27,25 +26,17 @@ id, so repeated lines and repeated held rows multiply.
 
 from __future__ import annotations
 
-import bisect
 import datetime as dt
-import sys
 from dataclasses import dataclass
 
-import pyarrow as pa
-from pyspark import cloudpickle
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import (BooleanType, DateType, DoubleType, IntegerType,
                                StringType, StructField, StructType, TimestampType)
 
-from lakeshore.session import checkpoint_root, shared_work_dir
+from lakeshore.session import checkpoint_root
 from lakeshore.sources.delimited import label_to_date
 
-# The per-id state machine below runs on executors. Shipping this module by
-# value with the task means executors need not have the package installed.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
-
 KEY = "Sale_ID"
 QTY = "Quantity_Sold"
 VENDOR = "Vendor_ID"
@@ -60,8 +51,6 @@ HOLD_DDL = LANDING_DDL + ", Hold_Reason STRING, Held_Date DATE"
 QTY_REASON = "Qty sold is null"
 VENDOR_REASON = "Vendor_ID is null"
 DUMP_PREFIX = "SalesDump"
-# Ids with more lines than this are replayed with one join per day.
-HOT_KEY_LINES = 100_000
 
 
 def with_batch_date(landing: DataFrame, source_col: str = "Source_File",
@@ -219,201 +208,108 @@ RECORD_SCHEMA = StructType([
     StructField("Released", BooleanType()),
 ])
 _RECORD_COLUMNS = [f.name for f in RECORD_SCHEMA.fields]
+# The day given to the rows of a starting hold: before every batch.
+_START = dt.date(1600, 1, 1)
 
 
-def _records(df: DataFrame, record: str, **cols) -> DataFrame:
-    defaults = {"Record": F.lit(record), "Hold_Reason": F.lit(None).cast(StringType()),
-                "Left_On": F.lit(None).cast(DateType()), "Released": F.lit(None).cast(BooleanType())}
-    defaults.update(cols)
-    return df.select(*[defaults[c].alias(c) if c in defaults else F.col(c)
-                       for c in _RECORD_COLUMNS])
-
-
-# Arrow type of each output column, in RECORD_SCHEMA order.
-_ARROW_RECORD_SCHEMA = pa.schema([
-    ("Record", pa.string()), ("Batch_Date", pa.date32()), ("Sale_ID", pa.string()),
-    ("Product_ID", pa.string()), ("Quantity_Sold", pa.int32()), ("Vendor_ID", pa.string()),
-    ("Sale_Date", pa.timestamp("us", tz="UTC")), ("Sale_Amount", pa.float64()),
-    ("Sale_Currency", pa.string()), ("Hold_Reason", pa.string()), ("Left_On", pa.date32()),
-    ("Released", pa.bool_()),
-])
-# Columns copied unchanged from the line that produced an output row.
-_PASS_THROUGH = ("Sale_ID", "Product_ID", "Sale_Date", "Sale_Amount", "Sale_Currency")
+def _records(df: DataFrame, **cols) -> DataFrame:
+    return df.select(*[cols[c].alias(c) if c in cols else F.col(c) for c in _RECORD_COLUMNS])
 
 
-class _Emitted:
-    """Output rows of one table of complete ids, column by column.
+def _advance_hold(state, day):
+    """One day of one id, over counts of held rows instead of the rows.
 
-    ``src`` is the row of the input table whose pass-through columns the
-    output row copies; those columns are gathered with one vectorised
-    ``take`` instead of passing through Python objects.
+    ``state`` counts the rows held before the day by what they know: only a
+    quantity, only a vendor, neither, or both (in a starting hold). ``live``
+    lists the days whose lines gave the held values, with the number of held
+    rows per such line. ``day`` counts the day's lines in the same way.
     """
-
-    def __init__(self):
-        self.src, self.record, self.day, self.qty, self.vendor = [], [], [], [], []
-        self.reason, self.left_on, self.released = [], [], []
-
-    def add(self, src, record, day, qty, vendor, reason, left_on, released):
-        self.src.append(src)
-        self.record.append(record)
-        self.day.append(day)
-        self.qty.append(qty)
-        self.vendor.append(vendor)
-        self.reason.append(reason)
-        self.left_on.append(left_on)
-        self.released.append(released)
-
-    def to_batch(self, table: pa.Table) -> pa.RecordBatch:
-        idx = pa.array(self.src, type=pa.int64())
-        taken = {c: table.column(c).take(idx).combine_chunks() for c in _PASS_THROUGH}
-        days = pa.array(self.day, type=pa.int32()).cast(pa.date32())
-        left = pa.array(self.left_on, type=pa.int32()).cast(pa.date32())
-        columns = {
-            "Record": pa.array(self.record, type=pa.string()), "Batch_Date": days,
-            "Quantity_Sold": pa.array(self.qty, type=pa.int32()),
-            "Vendor_ID": pa.array(self.vendor, type=pa.string()),
-            "Hold_Reason": pa.array(self.reason, type=pa.string()), "Left_On": left,
-            "Released": pa.array(self.released, type=pa.bool_()), **taken,
-        }
-        arrays = [columns[f.name].cast(f.type) for f in _ARROW_RECORD_SCHEMA]
-        return pa.RecordBatch.from_arrays(arrays, schema=_ARROW_RECORD_SCHEMA)
-
-
-def _advance_key(i: int, j: int, cols, out: _Emitted, null_days: list | None):
-    """Runs rows ``i``..``j`` of one id (sorted by day) through hold-and-release.
-
-    ``cols`` holds the id, quantity, vendor, batch day, hold reason and held
-    day of every row (days as integers); rows of a starting hold have no
-    batch day and sort first. Emits valid pairs as they happen and every
-    held row once, when it leaves the hold or at the end.
-    """
-    qty, vendor, day, reason, held_day = cols
-    hold = []  # (source row, quantity, vendor, reason, day written)
-    prev_day = None
-    while i < j and day[i] is None:
-        hold.append((i, qty[i], vendor[i], reason[i], held_day[i]))
-        prev_day = _BEFORE_ALL_DAYS
-        i += 1
-    while i < j:
-        d = day[i]
-        k = i
-        while k < j and day[k] == d:
-            k += 1
-        if null_days is not None and hold and prev_day is not None:
-            n = bisect.bisect_right(null_days, prev_day)
-            if n < len(null_days) and null_days[n] < d:
-                # A file with a NULL id came in between: NOT IN empties the hold.
-                for src, q, v, why, on in hold:
-                    out.add(src, "held", on, q, v, why, null_days[n], None)
-                hold = []
-        new_hold = []
-        for line in range(i, k):
-            for held in (hold or (None,)):
-                q, v = qty[line], vendor[line]
-                if held is not None:
-                    if q is None:
-                        q = held[1]
-                    if v is None:
-                        v = held[2]
-                if q is not None and v is not None:
-                    out.add(line, "valid", d, q, v, None, None, held is not None)
-                else:
-                    new_hold.append((line, q, v, QTY_REASON if q is None else VENDOR_REASON, d))
-        for src, q, v, why, on in hold:
-            out.add(src, "held", on, q, v, why, d, None)
-        hold = new_hold
-        prev_day = d
-        i = k
-    left_on = None
-    if null_days is not None and hold:
-        n = bisect.bisect_right(null_days, prev_day)
-        if n < len(null_days):
-            left_on = null_days[n]
-    for src, q, v, why, on in hold:
-        out.add(src, "held", on, q, v, why, left_on, None)
-
-
-_BEFORE_ALL_DAYS = -(10 ** 9)
-
-
-def _process_table(table: pa.Table, null_days: list | None) -> pa.RecordBatch:
-    ids = table.column("Sale_ID").to_pylist()
-    cols = (table.column("Quantity_Sold").to_pylist(), table.column("Vendor_ID").to_pylist(),
-            table.column("Batch_Date").cast(pa.int32()).to_pylist(),
-            table.column("Hold_Reason").to_pylist(),
-            table.column("Held_Date").cast(pa.int32()).to_pylist())
-    out = _Emitted()
-    i, n = 0, len(ids)
-    while i < n:
-        j = i + 1
-        while j < n and ids[j] == ids[i]:
-            j += 1
-        _advance_key(i, j, cols, out, null_days)
-        i = j
-    return out.to_batch(table)
-
-
-def _replay_partition_fn(null_days: list | None):
-    """Per partition (rows hash-partitioned by id and sorted by id and day):
-    replays each id. Rows of the last id of a batch are carried into the
-    next batch, so an id is always processed whole; the carry is bounded by
-    the hot-id threshold, since larger ids never reach this path."""
-    null_ints = None if null_days is None else [(d - _EPOCH).days for d in null_days]
-
-    def run(batches):
-        carry = None
-        for batch in batches:
-            if batch.num_rows == 0:
-                continue
-            table = pa.Table.from_batches([batch])
-            if carry is not None:
-                table = pa.concat_tables([carry, table])
-            ids = table.column("Sale_ID")
-            last = ids[len(ids) - 1].as_py()
-            tail = len(ids) - 1
-            while tail > 0 and ids[tail - 1].as_py() == last:
-                tail -= 1
-            if tail > 0:
-                yield _process_table(table.slice(0, tail), null_ints)
-            carry = table.slice(tail)
-        if carry is not None and carry.num_rows:
-            yield _process_table(carry, null_ints)
-    return run
-
-
-_EPOCH = dt.date(1970, 1, 1)
-
-
-def _replay_hot(spark: SparkSession, hot_lines: DataFrame, start_hold: DataFrame,
-                days: list[dt.date], null_aware: bool, null_days: set) -> DataFrame:
-    """Replays the lines of hot ids day by day with Spark joins.
-
-    Each day's outputs are appended to a staged Parquet table in the shared
-    work folder, and the hold is checkpointed, so lineage stays one day deep
-    and a lost executor only repeats the current day.
+    none = F.lit(0).cast("long")
+    # Under the NOT IN rule the hold may have been emptied since the id's last day.
+    kept = lambda count: F.when(state["left_on"] < day["day"], none).otherwise(count)
+    qty, vendor, neither = kept(state["qty"]), kept(state["vendor"]), kept(state["neither"])
+    alone = qty + vendor + neither + kept(state["both"]) == 0
+    # A line stays held once per held row that lacks the same field.
+    qty_stays = F.when(alone, 1).otherwise(qty + neither)
+    vendor_stays = F.when(alone, 1).otherwise(vendor + neither)
+    neither_stays = F.when(alone, 1).otherwise(0)
+    live = F.when(state["left_on"] < day["day"], F.slice(state["live"], 1, 0)).otherwise(state["live"])
+    # Lines with neither field pass held values on, once per line.
+    passed_on = F.when(day["neither"] > 0, F.transform(live, lambda o: F.struct(
+        o["origin"].alias("origin"), (o["qty"] * day["neither"]).alias("qty"),
+        (o["vendor"] * day["neither"]).alias("vendor"), (o["neither"] * day["neither"]).alias("neither"),
+        (o["both"] * 0).alias("both")))).otherwise(F.slice(live, 1, 0))
+    passed_on = F.filter(passed_on, lambda o: o["qty"] + o["vendor"] + o["neither"] > 0)
+    starts = day["day"] == F.lit(_START)
+    own = F.struct(
+        day["day"].alias("origin"),
+        F.when(day["qty"] > 0, qty_stays).otherwise(0).cast("long").alias("qty"),
+        F.when(day["vendor"] > 0, vendor_stays).otherwise(0).cast("long").alias("vendor"),
+        F.when(day["neither"] > 0, neither_stays).otherwise(0).cast("long").alias("neither"),
+        F.when(starts & (day["both"] > 0), 1).otherwise(0).cast("long").alias("both"))
+    new = F.filter(F.array(own), lambda o: o["qty"] + o["vendor"] + o["neither"] + o["both"] > 0)
+    return F.struct(
+        (day["qty"] * qty_stays + day["neither"] * qty).cast("long").alias("qty"),
+        (day["vendor"] * vendor_stays + day["neither"] * vendor).cast("long").alias("vendor"),
+        (day["neither"] * F.when(alone, 1).otherwise(neither)).cast("long").alias("neither"),
+        F.when(starts, day["both"]).otherwise(none).alias("both"),
+        day["left_on"].alias("left_on"),
+        F.concat(passed_on, new).alias("live"),
+        F.concat(state["days"], F.array(F.struct(
+            day["day"].alias("day"), day["left_on"].alias("left_on"), live.alias("live")))).alias("days"))
+
+
+_STATE_TYPE = ("struct<qty:bigint,vendor:bigint,neither:bigint,both:bigint,left_on:date,"
+               "live:array<{live}>,days:array<struct<day:date,left_on:date,live:array<{live}>>>>"
+               .format(live="struct<origin:date,qty:bigint,vendor:bigint,neither:bigint,both:bigint>"))
+
+
+def _holds_met(keyed: DataFrame, null_days: list[dt.date]) -> DataFrame:
+    """What the lines of each id and day meet in the hold.
+
+    One row per id, day and distinct held pair of values with its number of
+    held rows, ``_rows``; one row with NULL ``_rows`` where the hold has
+    nothing. ``_left_on`` is when rows written that day leave the hold. Ids
+    that never need a hold are left out. An id is reduced to one entry per
+    batch day before its days meet in one row.
     """
-    stage = shared_work_dir(spark)
-    records_path = f"{stage}/records"
-    hot_lines = hot_lines.select(*SALE_COLUMNS, "Batch_Date").checkpoint()
-    hold = start_hold.select(*SALE_COLUMNS, "Hold_Reason", "Held_Date").checkpoint()
-    for day in days:
-        today = hot_lines.filter(F.col("Batch_Date") == F.lit(day)).drop("Batch_Date")
-        # Whether the day's whole file has a NULL id decides the NOT IN rule.
-        step = refine_landing(today, hold, day, null_aware=null_aware,
-                              null_key_today=day in null_days)
-        valid = _records(step.valid.withColumn("Batch_Date", F.lit(day).cast(DateType())), "valid")
-        left = _records(step.consumed.withColumnRenamed("Held_Date", "Batch_Date"), "held",
-                        Hold_Reason=F.col("Hold_Reason"), Left_On=F.col("Left_On"))
-        valid.unionByName(left).write.mode("append").parquet(records_path)
-        hold = step.hold.checkpoint()
-    remaining = _records(hold.withColumnRenamed("Held_Date", "Batch_Date"), "held",
-                         Hold_Reason=F.col("Hold_Reason"))
-    remaining.write.mode("append").parquet(records_path)
-    return spark.read.schema(RECORD_SCHEMA).parquet(records_path)
+    has_qty, has_vendor = F.col(QTY).isNotNull(), F.col(VENDOR).isNotNull()
+    by_day = keyed.groupBy(KEY, F.col("Batch_Date").alias("day")).agg(
+        F.count_if(has_qty & ~has_vendor).alias("qty"), F.count_if(~has_qty & has_vendor).alias("vendor"),
+        F.count_if(~has_qty & ~has_vendor).alias("neither"), F.count_if(has_qty & has_vendor).alias("both"))
+    gap = (F.col("qty") + F.col("vendor") + F.col("neither") > 0) | (F.col("day") == F.lit(_START))
+    by_id = (by_day.groupBy(KEY)
+             .agg(F.array_sort(F.collect_list(F.struct("day", "qty", "vendor", "neither", "both"))).alias("days"),
+                  F.bool_or(gap).alias("gap"))
+             .where("gap"))
+
+    def with_end(day, i):
+        left_on = F.get("days", i + 1)["day"]
+        if null_days:
+            emptied = F.array_min(F.filter(F.lit(null_days), lambda n: n > day["day"]))
+            left_on = F.least(left_on, emptied)
+        return F.struct(*[day[c].alias(c) for c in ("day", "qty", "vendor", "neither", "both")],
+                        left_on.alias("left_on"))
+
+    empty = F.from_json(F.lit('{"qty":0,"vendor":0,"neither":0,"both":0,"live":[],"days":[]}'), _STATE_TYPE)
+    met = (by_id.withColumn("days", F.transform("days", with_end))
+           .select(KEY, F.explode(F.aggregate("days", empty, _advance_hold)["days"]).alias("d"))
+           .select(KEY, "d.day", "d.left_on", F.explode_outer("d.live").alias("o")))
+    # The held values themselves come from the lines of the day that gave them.
+    values = (keyed.where(~has_qty | ~has_vendor | (F.col("Batch_Date") == F.lit(_START)))
+              .groupBy(F.col(KEY).alias("_id"), F.col("Batch_Date").alias("_origin"),
+                       F.col(QTY).alias("_held_qty"), F.col(VENDOR).alias("_held_vendor"))
+              .agg(F.count("*").alias("_lines")))
+    per_line = (F.when(F.col("_held_qty").isNotNull() & F.col("_held_vendor").isNotNull(), F.col("o.both"))
+                .when(F.col("_held_qty").isNotNull(), F.col("o.qty"))
+                .when(F.col("_held_vendor").isNotNull(), F.col("o.vendor")).otherwise(F.col("o.neither")))
+    return (met.join(values, (F.col(KEY) == F.col("_id")) & (F.col("o.origin") == F.col("_origin")), "left")
+            .select(F.col(KEY).alias("_id"), F.col("day").alias("_day"), F.col("left_on").alias("_left_on"),
+                    "_held_qty", "_held_vendor", (F.col("_lines") * per_line).alias("_rows"))
+            .where("_rows is null or _rows > 0"))
 
 
 def replay_holds(lines: DataFrame, null_aware: bool = False,
-                 hot_key_lines: int = HOT_KEY_LINES,
                  initial_hold: DataFrame | None = None) -> DataFrame:
     """Replays every batch day of ``lines`` in date order.
 
@@ -432,87 +328,43 @@ def replay_holds(lines: DataFrame, null_aware: bool = False,
     none_str, none_date = F.lit(None).cast(StringType()), F.lit(None).cast(DateType())
     lines = lines.select(*SALE_COLUMNS, "Batch_Date", none_str.alias("Hold_Reason"),
                          none_date.alias("Held_Date"))
-    start_rows = None
+    rows = lines
     if initial_hold is not None:
-        start_rows = _ensure_hold_columns(initial_hold).select(
-            *SALE_COLUMNS, none_date.alias("Batch_Date"), "Hold_Reason", "Held_Date")
-    incomplete = F.col(QTY).isNull() | F.col(VENDOR).isNull()
+        rows = rows.unionByName(_ensure_hold_columns(initial_hold).withColumn("Batch_Date", F.lit(_START)))
+    started = F.col("Batch_Date") == F.lit(_START)
+    complete = F.col(QTY).isNotNull() & F.col(VENDOR).isNotNull() & ~started
+    written_on = F.when(started, F.col("Held_Date")).otherwise(F.col("Batch_Date"))
 
-    null_days = None
-    first_day = none_date
-    day_next = None
+    all_days, null_days = [], []
     if null_aware:
         # One entry per batch file, so both lists are bounded by the calendar.
-        all_days = sorted(r[0] for r in lines.select("Batch_Date").distinct().collect())
-        null_days = sorted(r[0] for r in lines.filter(F.col(KEY).isNull())
-                           .select("Batch_Date").distinct().collect())
-        day_next = spark.createDataFrame(
-            list(zip(all_days, all_days[1:] + [None])), "Batch_Date DATE, _next_day DATE")
-        first_day = F.lit(all_days[0] if all_days else None).cast(DateType())
-
-    # Lines without an id never pair: complete ones are valid on their day,
+        seen = lines.groupBy("Batch_Date").agg(F.bool_or(F.col(KEY).isNull())).collect()
+        all_days = sorted(day for day, _ in seen)
+        null_days = sorted(day for day, has_null in seen if has_null)
+
+    # Rows without an id never pair: complete ones are valid on their day,
     # incomplete ones are held (for good, or until the next day under NOT IN).
-    # One projection labels both kinds, so these lines are read once.
-    unkeyed = lines.filter(F.col(KEY).isNull()).drop("Hold_Reason", "Held_Date")
-    complete = F.col(QTY).isNotNull() & F.col(VENDOR).isNotNull()
-    if null_aware:
-        unkeyed = unkeyed.join(F.broadcast(day_next), "Batch_Date", "left")
-        left_on = F.when(~complete, F.col("_next_day"))
-    else:
-        left_on = none_date
-    unkeyed_records = _records(
-        unkeyed, "valid",
-        Record=F.when(complete, F.lit("valid")).otherwise(F.lit("held")),
-        Hold_Reason=hold_reason(), Left_On=left_on,
-        Released=F.when(complete, F.lit(False)))
-    unkeyed_start = None
-    if start_rows is not None:
-        unkeyed_start = _records(start_rows.filter(F.col(KEY).isNull()).drop("Batch_Date")
-                                 .withColumnRenamed("Held_Date", "Batch_Date"), "held",
-                                 Hold_Reason=F.col("Hold_Reason"),
-                                 Left_On=first_day if null_aware else none_date)
-
-    # Per id: the first day with an incomplete line (the start of time when
-    # the starting hold has rows of the id), and its row count.
-    keyed = lines.filter(F.col(KEY).isNotNull())
-    if start_rows is not None:
-        keyed = keyed.unionByName(start_rows.filter(F.col(KEY).isNotNull()))
-    start_of_time = F.make_date(F.lit(1), F.lit(1), F.lit(1))
-    gap_day = (F.when(F.col("Hold_Reason").isNotNull(), start_of_time)
-               .when(incomplete, F.col("Batch_Date")))
-    # One row per id that ever needs a hold. It is written once to the shared
-    # checkpoint folder: the hot-id probe and both join branches read that
-    # copy instead of re-aggregating the lines, and its known size lets
-    # Spark broadcast it when it is small.
-    stats = (keyed.groupBy(KEY)
-             .agg(F.min(gap_day).alias("_first_gap"), F.count(F.lit(1)).alias("_lines"))
-             .filter(F.col("_first_gap").isNotNull())
-             .checkpoint())
-    classified = keyed.join(stats, KEY, "left")
-    stateless = F.col("_first_gap").isNull() | (F.col("Batch_Date") < F.col("_first_gap"))
-    # Before an id's first incomplete line its hold is empty: lines stand alone.
-    direct_valid = _records(classified.filter(stateless), "valid", Released=F.lit(False))
-
-    stateful = classified.filter(~stateless | F.col("Batch_Date").isNull())
-    columns = [*SALE_COLUMNS, "Batch_Date", "Hold_Reason", "Held_Date"]
-    normal = stateful.filter(F.col("_lines") <= hot_key_lines).select(*columns)
-    replayed = (normal.repartition(KEY).sortWithinPartitions(KEY, F.asc_nulls_first("Batch_Date"))
-                .mapInArrow(_replay_partition_fn(null_days), RECORD_SCHEMA))
-
-    result = unkeyed_records.unionByName(direct_valid).unionByName(replayed)
-    if unkeyed_start is not None:
-        result = result.unionByName(unkeyed_start)
-
-    hot_probe = stats.filter(F.col("_lines") > hot_key_lines).limit(1)
-    if not hot_probe.isEmpty():
-        hot = stateful.filter(F.col("_lines") > hot_key_lines).select(*columns)
-        hot_lines = hot.filter(F.col("Batch_Date").isNotNull()).select(*SALE_COLUMNS, "Batch_Date")
-        hot_start = hot.filter(F.col("Batch_Date").isNull()).select(*SALE_COLUMNS, "Hold_Reason", "Held_Date")
-        hot_days = {r[0] for r in hot_lines.select("Batch_Date").distinct().collect()}
-        loop_days = sorted(hot_days | set(null_days or []))
-        result = result.unionByName(_replay_hot(spark, hot_lines, hot_start, loop_days, null_aware,
-                                                set(null_days or [])))
-    return result
+    next_day = none_date
+    if all_days:
+        next_day = F.array_min(F.filter(F.lit(all_days), lambda d: d > F.col("Batch_Date")))
+    unkeyed = _records(
+        rows.where(F.col(KEY).isNull()),
+        Record=F.when(complete, "valid").otherwise("held"), Batch_Date=written_on,
+        Hold_Reason=F.coalesce("Hold_Reason", hold_reason()),
+        Left_On=F.when(~complete, next_day), Released=F.when(complete, False))
+
+    # What lines meet in the hold is small beside the lines. It is written once
+    # to the shared checkpoint folder, so reports that read the records twice
+    # don't work it out again.
+    keyed = rows.where(F.col(KEY).isNotNull())
+    met = _holds_met(keyed, null_days).checkpoint()
+    paired = (keyed.join(met, (F.col(KEY) == F.col("_id")) & (F.col("Batch_Date") == F.col("_day")), "left")
+              .withColumn("_copy", F.explode(F.sequence(F.lit(1), F.coalesce("_rows", F.lit(1)))))
+              .withColumn(QTY, F.coalesce(QTY, "_held_qty")).withColumn(VENDOR, F.coalesce(VENDOR, "_held_vendor")))
+    return unkeyed.unionByName(_records(
+        paired, Record=F.when(complete, "valid").otherwise("held"), Batch_Date=written_on,
+        Hold_Reason=F.coalesce("Hold_Reason", hold_reason()), Left_On=F.when(~complete, F.col("_left_on")),
+        Released=F.when(complete, F.col("_rows").isNotNull())))
 
 
 def valid_by_day(records: DataFrame) -> DataFrame:

@@ -1,80 +1,60 @@
-"""Property test: the per-id Arrow state machine against the day-by-day loop."""
+"""The replay over counts of held rows against the day-by-day loop, for many random small histories."""
 
 import datetime as dt
+import random
 from collections import Counter
 
-import pyarrow as pa
-from hypothesis import given, settings
-from hypothesis import strategies as st
+import pytest
 
 import brute_hold
 from lakeshore.operators import hold as H
+from lakeshore.plans import retail
 
 DAYS = [dt.date(2026, 1, d) for d in range(1, 9)]
-TS = dt.datetime(2026, 1, 1, tzinfo=dt.timezone.utc)
-
-line = st.tuples(
-    st.sampled_from(["a", "b", "c"]),                    # id
-    st.sampled_from(["p1", "p2"]),                       # product
-    st.one_of(st.none(), st.integers(-1, 3)),            # quantity
-    st.one_of(st.none(), st.sampled_from(["v1", "v2"])), # vendor
-    st.sampled_from(DAYS),                               # batch day
-)
-held = st.tuples(st.sampled_from(["a", "b", "c"]), st.one_of(st.none(), st.integers(0, 2)),
-                 st.one_of(st.none(), st.sampled_from(["v1", "v3"])))
-
-
-def _table(rows, start):
-    cols = {c: [] for c in (*H.SALE_COLUMNS, "Batch_Date", "Hold_Reason", "Held_Date")}
-    entries = []
-    for sid, q, v in start:
-        if q is not None and v is not None:
-            v = None
-        reason = H.QTY_REASON if q is None else H.VENDOR_REASON
-        entries.append((sid, None, (sid, "p0", q, v, TS, 1.0, "USD", None, reason, dt.date(2025, 12, 31))))
-    for sid, p, q, v, d in rows:
-        entries.append((sid, d, (sid, p, q, v, TS, 2.0, "EUR", d, None, None)))
-    entries.sort(key=lambda e: (e[0], e[1] is not None, e[1] or dt.date.min))
-    for _, _, values in entries:
-        for c, x in zip(cols, values):
-            cols[c].append(x)
-    types = [pa.string(), pa.string(), pa.int32(), pa.string(), pa.timestamp("us", tz="UTC"), pa.float64(),
-             pa.string(), pa.date32(), pa.string(), pa.date32()]
-    return pa.table({c: pa.array(v, type=t) for (c, v), t in zip(cols.items(), types)})
-
-
-@settings(max_examples=300, deadline=None)
-@given(st.lists(line, max_size=14), st.lists(held, max_size=3), st.booleans(),
-       st.sets(st.sampled_from(DAYS), max_size=3))
-def test_state_machine_matches_loop(rows, start, null_aware, null_days):
-    table = _table(rows, start)
-    run = H._replay_partition_fn(sorted(null_days) if null_aware else None)
-    out = pa.Table.from_batches(list(run(iter(table.to_batches(max_chunksize=4)))),
-                                schema=H._ARROW_RECORD_SCHEMA) if table.num_rows else None
-    got_valid, got_hold = Counter(), Counter()
-    if out is not None:
-        for r in out.to_pylist():
-            sale = tuple(r[c] for c in brute_hold.SALE)
-            if r["Record"] == "valid":
-                got_valid[(r["Batch_Date"], *sale)] += 1
-            elif r["Left_On"] is None:
-                got_hold[(*sale, r["Hold_Reason"], r["Batch_Date"])] += 1
-
-    lines = [dict(zip(brute_hold.SALE + ("Batch_Date",), (s, p, q, v, TS, 2.0, "EUR", d)))
-             for s, p, q, v, d in rows]
-    # NULL-id files: a made-up line with no id lands on those days.
-    if null_aware:
-        lines += [dict(zip(brute_hold.SALE + ("Batch_Date",), (None, "px", 1, "v1", TS, 0.0, "USD", d)))
-                  for d in null_days]
-    hold = []
-    for sid, q, v in start:
-        if q is not None and v is not None:
-            v = None
-        hold.append({"Sale_ID": sid, "Product_ID": "p0", "Quantity_Sold": q, "Vendor_ID": v, "Sale_Date": TS,
-                     "Sale_Amount": 1.0, "Sale_Currency": "USD",
-                     "Hold_Reason": H.QTY_REASON if q is None else H.VENDOR_REASON,
-                     "Held_Date": dt.date(2025, 12, 31)})
-    want_valid, want_hold, _, _, _ = brute_hold.replay(lines, null_aware=null_aware, hold=hold)
-    want_valid = Counter({k: n for k, n in want_valid.items() if k[1] is not None})
-    assert got_valid == want_valid
-    assert got_hold == want_hold
+TS = dt.datetime(2026, 1, 1)
+HISTORIES = 1500
+
+
+def _histories(seed):
+    """Made-up lines and held rows; every id is a history of its own."""
+    pick = random.Random(seed)
+    lines, hold = [], []
+    for i in range(HISTORIES):
+        gaps = pick.choice([0.2, 0.5, 0.8])
+        value = lambda *options: None if pick.random() < gaps else pick.choice(options)
+        for _ in range(pick.randint(0, 9)):
+            lines.append((f"id{i}", pick.choice(["p1", "p2"]), value(-1, 0, 3), value("v1", "v2"), TS, 2.0, "EUR",
+                          pick.choice(DAYS)))
+        for _ in range(pick.choice([0, 0, 1, 3])):
+            qty, vendor = value(0, 2), value("v1", "v3")
+            vendor = None if qty is not None else vendor
+            reason = H.QTY_REASON if qty is None else H.VENDOR_REASON
+            hold.append((f"id{i}", "p0", qty, vendor, TS, 1.0, "USD", reason, dt.date(2025, 12, 31)))
+    return lines, hold
+
+
+@pytest.mark.parametrize("null_days", [None, [], DAYS[2:3], DAYS[1:7:3]])
+@pytest.mark.parametrize("with_hold", [False, True])
+def test_replay_matches_loop(spark, null_days, with_hold):
+    lines, hold = _histories(f"{null_days}{with_hold}")
+    # Made-up lines without an id decide when the NOT IN rule empties the hold.
+    lines += [(None, "px", None if i % 2 else 1, "v1", TS, 0.0, "USD", d) for i, d in enumerate(null_days or [])]
+    hold = hold + [(None, "p0", None, "v1", TS, 1.0, "USD", H.QTY_REASON, dt.date(2025, 12, 31))] if with_hold else []
+    names = brute_hold.SALE + ("Batch_Date",)
+    want_valid, want_hold, want_sizes, _, _ = brute_hold.replay(
+        [dict(zip(names, row)) for row in lines], null_aware=null_days is not None,
+        hold=[dict(zip(brute_hold.SALE + ("Hold_Reason", "Held_Date"), row)) for row in hold])
+
+    frame = spark.createDataFrame(lines, H.LANDING_DDL + ", Batch_Date DATE")
+    start = spark.createDataFrame(hold, H.HOLD_DDL) if with_hold else None
+    records = H.replay_holds(frame, null_aware=null_days is not None, initial_hold=start)
+    assert Counter(map(tuple, H.valid_by_day(records).collect())) == want_valid
+    assert Counter(map(tuple, H.hold_backlog(records).collect())) == want_hold
+    if not with_hold:
+        sizes = H.hold_size_by_day(records, frame.select("Batch_Date")).collect()
+        assert {(r[0], r[1]): r[2] for r in sizes} == dict(+want_sizes)
+
+
+def test_replay_runs_without_python(spark, odd):
+    plan = H.replay_holds(retail.landing_lines(spark, odd))._jdf.queryExecution().executedPlan().toString()
+    assert "InArrow" not in plan and "EvalPython" not in plan

@@ -65,10 +65,9 @@ def _made_up_lines(spark):
 
 
 @pytest.mark.parametrize("null_aware", [False, True])
-@pytest.mark.parametrize("hot_key_lines", [2, 1000])
-def test_hot_ids_replayed_day_by_day_match_loop(spark, null_aware, hot_key_lines):
+def test_hot_ids_match_loop(spark, null_aware):
     df, rows = _made_up_lines(spark)
-    rec = H.replay_holds(df, null_aware=null_aware, hot_key_lines=hot_key_lines)
+    rec = H.replay_holds(df, null_aware=null_aware)
     valid, final, sizes, _, _ = brute_hold.replay(rows, null_aware=null_aware)
     assert Counter(map(tuple, H.valid_by_day(rec).collect())) == valid
     assert Counter(map(tuple, H.hold_backlog(rec).collect())) == final
