@@ -40,12 +40,16 @@ def checkpoint_root(spark: SparkSession) -> str:
 
     The folder is visible to every executor, so checkpoints and staged
     tables written there survive the loss of an executor. When the setting
-    is unset (a local run or a test), a temporary folder is created and
-    recorded as the setting. Either way it becomes the SparkContext's
-    checkpoint directory, so ``DataFrame.checkpoint()`` writes there.
+    is unset, the SparkContext's checkpoint directory is taken. Without
+    either, a local run gets a temporary folder, recorded as the setting, and
+    a cluster an error, since its machines share no temporary folder. The
+    folder is the SparkContext's checkpoint directory from then on, so
+    ``DataFrame.checkpoint()`` writes there.
     """
-    base = spark.conf.get("spark.checkpoint.dir", None)
+    base = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not base:
+        if not spark.sparkContext.master.startswith("local"):
+            raise ValueError("Set spark.checkpoint.dir to a folder that all executors share")
         base = tempfile.mkdtemp(prefix="lakeshore-ckpt-")
         spark.conf.set("spark.checkpoint.dir", base)
     if spark.sparkContext.getCheckpointDir() is None:

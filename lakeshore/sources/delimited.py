@@ -15,7 +15,7 @@ import re
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StringType, StructType
 from pyspark.errors import AnalysisException
 
 # Day label used in dump folder names: day, month, four-digit year.
@@ -33,6 +33,17 @@ _TEXT_OPTIONS = {
     "quote": '"',
     "escape": '"',
 }
+# How the reader hands over quoted empty text, which it would take for NULL otherwise.
+_EMPTY_TEXT = "\x01empty\x01"
+# Text may hold line breaks, so a file is read whole by one task. Writes bound its rows.
+TEXT_READ_OPTIONS = _TEXT_OPTIONS | {"emptyValue": _EMPTY_TEXT, "multiLine": "true"}
+_WRITE_OPTIONS = _TEXT_OPTIONS | {"maxRecordsPerFile": "1000000"}
+
+
+def with_empty_text(df: DataFrame) -> DataFrame:
+    """Rows read with ``TEXT_READ_OPTIONS``, with their empty texts as such."""
+    return df.select(*[F.when(F.col(f.name) == _EMPTY_TEXT, "").otherwise(F.col(f.name)).alias(f.name)
+                       if isinstance(f.dataType, StringType) else F.col(f.name) for f in df.schema])
 
 
 def day_label(day: dt.date) -> str:
@@ -56,10 +67,13 @@ def daily_path(root: str, prefix: str, day: dt.date) -> str:
 
 
 def read_delimited(spark: SparkSession, path: str | list[str], schema: StructType | str,
-                   header: bool = False, sep: str = "|", multi_line: bool = False) -> DataFrame:
-    """Typed scan of delimited text; unparsable values become NULL."""
-    reader = spark.read.schema(schema).options(**_TEXT_OPTIONS)
-    return reader.csv(path, sep=sep, header=header, mode="PERMISSIVE", multiLine=multi_line)
+                   header: bool = False, sep: str = "|", multi_line: bool = True) -> DataFrame:
+    """Typed scan of delimited text; unparsable values become NULL.
+
+    Without ``multi_line``, Spark splits large files, but text must not hold line breaks.
+    """
+    reader = spark.read.schema(schema).options(**TEXT_READ_OPTIONS)
+    return with_empty_text(reader.csv(path, sep=sep, header=header, mode="PERMISSIVE", multiLine=multi_line))
 
 
 def empty_frame(spark: SparkSession, schema: StructType | str) -> DataFrame:
@@ -72,18 +86,16 @@ def read_daily(spark: SparkSession, root: str, prefix: str, day: dt.date,
     """One day's batch; an empty typed frame when it is absent and allowed."""
     path = daily_path(root, prefix, day)
     try:
-        df = read_delimited(spark, path, schema, header=header, sep=sep)
-        df.schema  # resolves the path now, so a missing folder raises here
-        return df
-    except AnalysisException:
-        if missing_ok:
+        return read_delimited(spark, path, schema, header=header, sep=sep)
+    except AnalysisException as error:
+        if missing_ok and error.getCondition() == "PATH_NOT_FOUND":
             return empty_frame(spark, schema)
         raise
 
 
 def write_delimited(df: DataFrame, path: str, sep: str = "|", header: bool = True) -> None:
     """Overwrite ``path`` with delimited text."""
-    df.write.mode("overwrite").options(**_TEXT_OPTIONS).csv(path, sep=sep, header=header)
+    df.write.mode("overwrite").options(**_WRITE_OPTIONS).csv(path, sep=sep, header=header)
 
 
 def write_daily(df: DataFrame, root: str, prefix: str, day: dt.date,
@@ -104,14 +116,15 @@ def write_dumps_by_day(df: DataFrame, root: str, name_col: str, sep: str = "|",
 
     A single distributed write partitioned by ``name_col``; the partition
     folders (``<name_col>=<value>``) are then renamed to ``<value>``, a
-    metadata-only step on the file system.
+    metadata-only step on the file system. A dump that exists already is
+    written again in its place.
     """
     staged = root.rstrip("/") + "/_partitioned"
     # Range-partition by dump name plus a row hash: each task then writes
     # one or a few dumps (not every dump it happens to hold), and a very
     # large dump is still spread over several tasks.
     laid_out = df.repartitionByRange(F.col(name_col), F.xxhash64(*[F.col(c) for c in df.columns]))
-    (laid_out.write.mode("overwrite").options(**_TEXT_OPTIONS)
+    (laid_out.write.mode("overwrite").options(**_WRITE_OPTIONS)
        .partitionBy(name_col).csv(staged, sep=sep, header=header))
     spark = df.sparkSession
     jvm = spark.sparkContext._jvm
@@ -124,7 +137,10 @@ def write_dumps_by_day(df: DataFrame, root: str, name_col: str, sep: str = "|",
         if status.isDirectory() and name.startswith(f"{name_col}="):
             value = name[len(name_col) + 1:]
             target = jvm.org.apache.hadoop.fs.Path(root, value)
-            fs.rename(status.getPath(), target)
+            if fs.exists(target):
+                write_delimited(df.where(F.col(name_col) == value).drop(name_col), f"{root.rstrip('/')}/{value}", sep, header)
+            elif not fs.rename(status.getPath(), target):
+                raise OSError(f"Could not move the dump {value} into {root}")
             written.append(value)
     return sorted(written)
 
@@ -136,11 +152,11 @@ def read_dumps(spark: SparkSession, root: str, prefix: str, schema: StructType |
     ``name_col`` receives the dump's folder name, taken from each row's
     source file path.
     """
-    df = (spark.read.schema(schema).options(**_TEXT_OPTIONS)
+    df = (spark.read.schema(schema).options(**TEXT_READ_OPTIONS)
           .option("recursiveFileLookup", "true")
           .csv(root, sep=sep, header=header, mode="PERMISSIVE"))
     name = F.regexp_extract(F.col("_metadata.file_path"), rf"({re.escape(prefix)}_\d{{8}})", 1)
-    return df.withColumn(name_col, name)
+    return with_empty_text(df.withColumn(name_col, name))
 
 
 def list_daily(spark: SparkSession, root: str, prefix: str) -> list[dt.date]:

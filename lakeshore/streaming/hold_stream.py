@@ -74,12 +74,12 @@ def dump_stream(spark: SparkSession, dumps_root: str, max_files_per_trigger: int
                 prefix: str = H.DUMP_PREFIX) -> DataFrame:
     """A stream of the lines of ``<prefix>_ddMMyyyy`` dump folders, with
     ``Source_File`` taken from each line's folder name."""
-    reader = spark.readStream.schema(H.LANDING_DDL).options(**delimited._TEXT_OPTIONS)
+    reader = spark.readStream.schema(H.LANDING_DDL).options(**delimited.TEXT_READ_OPTIONS)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     df = reader.csv(os.path.join(dumps_root, f"{prefix}_*"), sep="|", header=False)
     name = F.regexp_extract(F.col("_metadata.file_path"), rf"({prefix}_\d{{8}})", 1)
-    return df.withColumn("Source_File", name)
+    return delimited.with_empty_text(df.withColumn("Source_File", name))
 
 
 def run_hold_stream(spark: SparkSession, dumps_root: str, out_root: str, checkpoint: str,

@@ -4,6 +4,7 @@ import pytest
 
 from lakeshore.functions import payloads
 from lakeshore.operators import warehouse
+from lakeshore.sources import delimited
 
 
 @pytest.mark.parametrize("body, usable", [
@@ -20,3 +21,13 @@ def test_staged_csv_keeps_quotes_separators_and_line_breaks(spark, workdir):
     found = warehouse.stage_csv(spark, f"{workdir}/orders.csv", ["order_id", "order_comment"]).orderBy("line_no").collect()
     assert [(r.line_no, r.order_id, r.order_comment) for r in found] == [
         (1, "1", 'say "hi", then go'), (2, "2", "two\nlines"), (3, "3", "plain")]
+
+
+def test_dumps_keep_awkward_text_and_are_replaced(spark, workdir):
+    texts = ["", None, " ", '"', '""', "a|b", "two\nlines", "back\\slash", 'say "hi"|then\ngo', "\\", "#", "\ttab"]
+    rows = [("Dump_01012026" if i % 2 else "Dump_02012026", i, text, text) for i, text in enumerate(texts)]
+    lines = spark.createDataFrame(rows, "name string, place int, first string, last string")
+    for _ in range(2):
+        delimited.write_dumps_by_day(lines, f"{workdir}/dumps", "name")
+        found = delimited.read_dumps(spark, f"{workdir}/dumps", "Dump", "place int, first string, last string", "name")
+        assert sorted(map(tuple, found.select("name", "place", "first", "last").collect()), key=lambda r: r[1]) == rows
