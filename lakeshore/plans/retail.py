@@ -346,13 +346,14 @@ def retail_daily(spark: SparkSession, in_root: str, out_root: str, run_date,
 def run_retail_days(spark: SparkSession, in_root: str, out_root: str, products: DataFrame,
                     rates: DataFrame, vendors: DataFrame, amount_mode: str = "recompute",
                     null_aware: bool = False) -> list:
-    """Runs every landed day in date order, resuming at the first day
-    without a finished report (a restart after a stop)."""
+    """Runs landed days in date order from the first one without a finished
+    report: after a stop, or when a dump lands late. Later days run again
+    then, since their hold builds on that day's."""
     finished = {d for d in delimited.list_daily(spark, out_root, REPORT_PREFIX)
                 if delimited.has_success_marker(spark, delimited.daily_path(out_root, REPORT_PREFIX, d))}
     done = []
     for day in delimited.list_daily(spark, in_root, H.DUMP_PREFIX):
-        if day in finished:
+        if day in finished and not done:
             continue
         done.append(retail_daily(spark, in_root, out_root, day, products, rates, vendors,
                                  amount_mode, null_aware))

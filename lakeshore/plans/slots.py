@@ -152,7 +152,9 @@ def capacity_by_district_day(spark: SparkSession, tables_dir: str) -> DataFrame:
               .agg(F.max_by(F.struct("response_id", "fetched_at"),
                             F.struct("fetched_at", "response_id")).alias("_p"))
               .select("district_id", "session_date", "_p.response_id", "_p.fetched_at"))
-    sessions = sessions_flat(spark, tables_dir).select(
+    # Only the latest polls' bodies are parsed.
+    chosen = _usable_sessions(spark, tables_dir).join(latest.select("response_id"), "response_id", "left_semi")
+    sessions = O.flatten_sessions(chosen).select(
         "response_id", "available_capacity", "available_capacity_dose1", "available_capacity_dose2")
     sums = sessions.groupBy("response_id").agg(
         F.count(F.lit(1)).alias("sessions"),

@@ -282,3 +282,20 @@ def test_release_curve_matches_kaplan_meier_by_hand(spark, odd):
             assert r["released"] == sum(1 for u, e in eps if e and u <= h)
             assert r["episodes"] == len(eps)
             assert r["at_risk"] == sum(1 for u, e in eps if u >= h or (e and u < h))
+
+
+def test_late_dump_runs_later_days_again(spark, sf0001, workdir):
+    # Made-up sale: held by the dump that lands late, completed by the next day's.
+    ts = dt.datetime(2026, 1, 1)
+    late = [("S1", "P1", None, "V1", ts, 1.0, "USD", "SalesDump_01012026")]
+    later = [("S1", "P1", 4, None, ts, 1.0, "USD", "SalesDump_02012026")]
+    lookups = retail._lookups(spark, sf0001)
+    dumps, out = os.path.join(workdir, "in"), os.path.join(workdir, "out")
+    for rows, days in ((later, [2]), (late, [1, 2]), ([], [])):
+        if rows:
+            delimited.write_dumps_by_day(spark.createDataFrame(rows, H.LANDING_DDL + ", Source_File STRING"), dumps,
+                                         "Source_File")
+        ran = retail.run_retail_days(spark, dumps, out, *lookups)
+        assert [r["day"].day for r in ran] == days
+    valid = retail.read_daily_outputs(spark, out, retail.VALID_PREFIX, H.LANDING_DDL).collect()
+    assert [(r.Sale_ID, r.Quantity_Sold, r.Vendor_ID, r.Batch_Date.day) for r in valid] == [("S1", 4, "V1", 2)]
