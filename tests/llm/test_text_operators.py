@@ -182,6 +182,19 @@ def test_repeated_passages_stay_once(texts):
     assert all(found[i].text == t for i, t in rows if i not in (2, 3))
 
 
+def test_repeated_passages_inside_sentences_are_removed(texts):
+    rng = random.Random(3)
+    some = lambda count: " ".join(f"x{rng.randrange(10**6)}" for _ in range(count))
+    passages = [some(50) for _ in range(40)]
+    first = [(i, f"{some(5)} {p} {some(7)}") for i, p in enumerate(passages)]
+    again = [(100 + i, f"{some(30)} {p} {some(11)}. {some(4)}") for i, p in enumerate(passages)]
+    found = {r.doc_id: r for r in repeated_spans.remove_repeated_spans(texts([*first, *again])).collect()}
+    assert all(found[i].text == text for i, text in first)
+    for i, text in again:
+        words, left = text.split(), found[i].text.split()
+        assert left[:30] == words[:30] and left[-15:] == words[-15:] and len(left) <= 45 + 8 and found[i].n_removed == 1
+
+
 def test_language_model_counts_and_perplexity(texts):
     rows = [*ODD[:-1], *prose(150)]
     held = {i: zlib.crc32(str(i).encode()) % 10 == 0 for i, _ in rows}
