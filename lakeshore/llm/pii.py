@@ -5,7 +5,8 @@ pattern. A word that keeps appearing beside one such value, in different
 surroundings, can identify it even after the value is gone. How much a word
 discloses is its pointwise mutual information with the value over the whole
 corpus, as a share of the information in the value itself; words above a
-threshold are replaced too.
+threshold are replaced too, wherever they stand in the texts that mention the
+value.
 
 Everything is built-in SQL functions; no Python runs on the executors.
 """
@@ -36,14 +37,14 @@ CONTEXT_CHARS = 60
 LEAST_CONTEXTS = 3
 #: A word is replaced when it discloses this share of a value's information.
 DISCLOSURE = 0.5
-_CONTEXT_WORD = r"(?<=[\x20\x09-\x0D])\p{L}{3,}+(?=[\x20\x09-\x0D.,;:!?])"
+_CONTEXT_WORD = r"""(?<=[\x20\x09-\x0D,;:!?"'<>\p{Ps}\p{Pe}\p{Pi}\p{Pf}])\p{L}{3,}+(?=[\x20\x09-\x0D.,;:!?"'<>\p{Ps}\p{Pe}\p{Pi}\p{Pf}])"""
 
 
-def _matches(text: Column, pattern: str) -> Column:
+def _matches(text: Column, pattern: str | Column) -> Column:
     return F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
 
 
-def _located(text: Column, pattern: str, found: Column) -> Column:
+def _located(text: Column, pattern: str | Column, found: Column) -> Column:
     """array<struct<start, end, value>> of the matches ``found``, in code points."""
     between = F.split(text, pattern, -1)
     # The text before match i is piece i, so starts are running sums of lengths.
@@ -103,7 +104,7 @@ def _passing(spans: Column, check: Callable[[Column], Column]) -> Column:
 
 
 def disclosing_terms(docs: DataFrame) -> DataFrame:
-    """Spans of words that disclose a value next to them: doc_id, text_hash, start, end.
+    """The words that disclose a value of a text: doc_id, text_hash and ``terms``, in lower case.
 
     A value's surroundings are the characters on either side of each mention;
     equal surroundings, as in copies of a document, count once.
@@ -115,23 +116,23 @@ def disclosing_terms(docs: DataFrame) -> DataFrame:
         .select("doc_id", F.xxhash64("text").alias("text_hash"), F.lower("m.value").alias("value"),
                 F.greatest(F.col("m.start") - CONTEXT_CHARS, F.lit(0)).alias("from"), F.col("m.end").alias("to"), "text",
                 F.col("m.start").alias("start"))
-        .select("doc_id", "text_hash", "value", "from", "to",
+        .select("doc_id", "text_hash", "value", (F.col("from") == 0).alias("opens"),
+                (F.length("text") <= F.col("to") + CONTEXT_CHARS).alias("closes"),
                 F.expr("substring(text, `from` + 1, start - `from`)").alias("before"),
                 F.expr(f"substring(text, `to` + 1, {CONTEXT_CHARS})").alias("after")))
-    sides = mentions.select("*", F.xxhash64("before", "after").alias("context"), F.explode(F.array(
-        F.struct(F.col("from").alias("offset"), F.col("before").alias("near")),
-        F.struct(F.col("to").alias("offset"), F.col("after").alias("near")))).alias("side"))
-    words = sides.select("doc_id", "text_hash", "value", "context", "side.offset",
-                         F.explode(_located(F.col("side.near"), _CONTEXT_WORD, _matches(F.col("side.near"), _CONTEXT_WORD))).alias("word")) \
-        .withColumn("term", F.lower("word.value"))
+    # The text's own start and end bound a word as a space does; a cut does not.
+    near = F.array(F.concat(F.when(F.col("opens"), " ").otherwise(""), "before"),
+                   F.concat("after", F.when(F.col("closes"), " ").otherwise("")))
+    words = mentions.select("value", F.xxhash64("before", "after").alias("context"), F.explode(near).alias("near")) \
+        .select("value", "context", F.explode(_matches(F.col("near"), _CONTEXT_WORD)).alias("word")) \
+        .withColumn("term", F.lower("word"))
     contexts = mentions.select("value", F.xxhash64("before", "after").alias("context")).distinct() \
         .groupBy("value").agg(F.count("*").alias("contexts")).where(F.col("contexts") >= LEAST_CONTEXTS)
     shared = words.select("value", "term", "context").distinct().groupBy("value", "term") \
         .agg(F.count("*").alias("together")).where(F.col("together") >= LEAST_CONTEXTS)
     candidates = staged(shared.join(contexts, "value"))
     tokens = docs.select(F.explode(F.split("text", r"[^\p{L}]+")).alias("word")).select(F.lower("word").alias("term"))
-    frequency = tokens.join(candidates.select("term").distinct(), "term", "left_semi").groupBy("term") \
-        .agg(F.count("*").alias("n"))
+    frequency = tokens.groupBy("term").agg(F.count("*").alias("n"))
     totals = docs.agg(F.sum(F.length("text")).alias("chars"))
     windows = F.greatest(F.lit(1.0), F.col("chars") / (2.0 * CONTEXT_CHARS))
     chance = F.least(F.lit(1.0), F.col("n") / windows)
@@ -139,9 +140,19 @@ def disclosing_terms(docs: DataFrame) -> DataFrame:
     revealing = staged(
         candidates.join(frequency, "term").join(F.broadcast(totals))    # one row of totals
         .where(information >= DISCLOSURE * F.log2(windows / F.col("contexts"))).select("value", "term"))
-    place = F.col("offset") + F.col("word.start")
-    return words.join(revealing, ["value", "term"], "left_semi").select(
-        "doc_id", "text_hash", place.alias("start"), (F.col("offset") + F.col("word.end")).alias("end")).distinct()
+    # One row per value, so that the join makes no more rows than there are mentions.
+    by_value = revealing.groupBy("value").agg(F.collect_set("term").alias("terms"))
+    return mentions.select("doc_id", "text_hash", "value").distinct().join(by_value, "value").groupBy("doc_id", "text_hash") \
+        .agg(F.array_distinct(F.flatten(F.collect_list("terms"))).alias("terms"))
+
+
+def _places(text: Column, terms: Column) -> Column:
+    """Spans of the whole words of ``text`` that are among ``terms``, outside of found values."""
+    present = F.array_intersect(F.split(F.lower(text), r"[^\p{L}]+"), terms)
+    pattern = F.concat(F.lit(r"(?iu)(?<![\p{L}\p{N}])(?:"), F.array_join(present, "|"), F.lit(r")(?![\p{L}\p{N}])"))
+    values = F.concat(*[F.col(kind) for kind in PATTERNS])
+    return F.when(F.size(present) > 0, F.filter(_located(text, pattern, _matches(text, pattern)), lambda word: ~F.exists(
+        values, lambda value: (value["start"] < word["end"]) & (word["start"] < value["end"]))))
 
 
 def find_personal_data(docs: DataFrame) -> DataFrame:
@@ -151,13 +162,12 @@ def find_personal_data(docs: DataFrame) -> DataFrame:
     Null and empty texts have none. Repeated rows get the same spans, and other
     columns pass through unless they have a kind's name.
     """
-    terms = disclosing_terms(docs).groupBy("doc_id", "text_hash").agg(F.sort_array(F.collect_list(
-        F.struct(F.col("start").cast("int").alias("start"), F.col("end").cast("int").alias("end"), F.lit("").alias("value")))).alias("term"))
+    terms = disclosing_terms(docs)
     found = find_values(docs.drop(*KINDS, "text_hash").withColumn("text_hash", F.xxhash64("text")))
     joined = found.alias("d").join(staged(terms).alias("t"), F.col("d.doc_id").eqNullSafe(F.col("t.doc_id"))
                                    & (F.col("d.text_hash") == F.col("t.text_hash")), "left")
-    return joined.select("d.*", F.coalesce("t.term", F.array().cast("array<struct<start:int,end:int,value:string>>"))
-                         .alias("term")).drop("text_hash")
+    none = F.array().cast("array<struct<start:int,end:int,value:string>>")
+    return joined.select("d.*", F.coalesce(_places(F.col("d.text"), F.col("t.terms")), none).alias("term")).drop("text_hash")
 
 
 def _labelled(kind: str) -> Column:

@@ -172,6 +172,16 @@ def test_words_that_disclose_a_value_are_replaced(texts):
     assert all(clean[i] == t for i, t in rows if i >= 10)
 
 
+def test_disclosing_words_are_replaced_in_the_whole_text(texts):
+    # The name and the address are made up for the test.
+    far = "and so the day went on without any news " * 5
+    rows = [(i, f"(Quillfeather) q{i} wrote from kim@example.org on day{i}. {far}Then QUILLFEATHER, left.") for i in range(4)]
+    rows += [(4, f"Quillfeather: kim@example.org. {far}"), *((10 + i, f"It wrote from there. {far}") for i in range(300))]
+    found = {r.doc_id: r.text for r in pii.sanitise(texts(rows)).collect()}
+    assert found[0] == f"([TERM]) q0 wrote from [EMAIL] on day0. {far}Then [TERM], left."
+    assert found[4] == f"[TERM]: [EMAIL]. {far}"
+
+
 def test_repeated_passages_stay_once(texts):
     passage = ("The river stands high at the old bridge. Nobody in the town has seen such water before. "
                "Boats lie tied to the trees along the lower road.")
