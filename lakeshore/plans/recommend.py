@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from lakeshore.functions import payloads as P
 from lakeshore.operators import recommend as O
+from lakeshore.operators.authority import link_authority
 from lakeshore.session import checkpoint_root
 from lakeshore.sources.tables import read_table
 
@@ -121,6 +122,27 @@ def title_frequency_approx(spark: SparkSession, tables_dir: str, share: float =
     return counts.filter(F.col("est_requests") >= F.lit(share * n))
 
 
+def title_authority(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every title's standing in the whole similarity network.
+
+    A title is worth more the more titles list it as similar, and the more
+    those are worth themselves. Titles without a critic score have one too.
+    """
+    edges = similar_edges(spark, tables_dir)
+    return link_authority(edges.select("seed", "title")).select(F.col("node").alias("title"), "linked_from", "score")
+
+
+def unrated_by_authority(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Recommended titles that have no critic score, ranked within each request by their authority.
+
+    Ranked by critic score alone, these titles tie at the end of the list.
+    """
+    unrated = recommend_titles(spark, tables_dir).where("rating = 0").select("request_id", "title")
+    order = Window.partitionBy("request_id").orderBy(F.desc("score"), F.asc("title"))
+    return (unrated.join(title_authority(spark, tables_dir), "title")
+            .select("request_id", F.row_number().over(order).alias("rank"), "title", "linked_from", "score"))
+
+
 def learned_similarity(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Title-to-title similarity learned from requests and landed lists.
 
