@@ -1,20 +1,22 @@
-"""Hold-and-release as a stream of daily dump files.
+"""Hold-and-release as a stream of dump files.
 
-Each micro-batch holds the dump files that arrived since the last one. Its
-lines are replayed day by day, in date order, starting from the hold
-snapshot left by the previous micro-batch; the micro-batch then writes its
-valid rows and its own hold snapshot, both in folders named by batch id.
+A day's dump may arrive in several files, and each of its lines pairs with the
+hold from before that day. So the latest day stays open: its lines wait until a
+line of a later day arrives, and only then does the day run, once and as a
+whole. Each micro-batch writes one folder named by its batch id: the valid rows
+of the days it closed, the hold that they left, and the lines of the open day.
+``stream_valid`` also shows the open day's valid rows as they stand so far.
 
 * Several days in one micro-batch are applied in date order (``ddMMyyyy``
   labels do not sort as text, so the date is parsed first).
-* A replayed batch id overwrites its own folders, and reads only the
-  snapshot of an earlier batch, so a restart from the checkpoint neither
-  loses nor repeats days.
+* A replayed batch id overwrites its own folder, and reads only the folder of
+  an earlier batch, so a restart from the checkpoint neither loses nor
+  repeats days.
 * There is no watermark: a correction is accepted however late it comes,
   so held rows never expire.
 
-Precondition: dump files arrive in day order (a day's file never lands
-after a later day's).
+Precondition: dump files arrive in day order (no file of a day lands after
+one of a later day).
 """
 
 from __future__ import annotations
@@ -26,47 +28,40 @@ from pyspark.sql import functions as F
 
 from lakeshore.operators import hold as H
 from lakeshore.sources import delimited
+from lakeshore.sources.buckets import numbered_folders
 
+# The lines of the open day, beside the record kinds of a replay.
+WAITING = "waiting"
 
-def _batch_ids(spark: SparkSession, root: str) -> list[int]:
-    jvm = spark.sparkContext._jvm
-    conf = spark.sparkContext._jsc.hadoopConfiguration()
-    path = jvm.org.apache.hadoop.fs.Path(root)
-    fs = path.getFileSystem(conf)
-    if not fs.exists(path):
-        return []
-    ids = []
-    for status in fs.listStatus(path):
-        name = status.getPath().getName()
-        if name.startswith("batch=") and fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
-            ids.append(int(name.split("=", 1)[1]))
-    return sorted(ids)
-
-
-def previous_hold(spark: SparkSession, out_root: str, batch_id: int) -> DataFrame:
-    """The hold snapshot of the latest completed batch before ``batch_id``:
-    its held rows that had not left the hold when the batch ended."""
-    earlier = [b for b in _batch_ids(spark, os.path.join(out_root, "records")) if b < batch_id]
-    if not earlier:
-        return spark.createDataFrame([], H.HOLD_DDL)
-    records = spark.read.schema(H.RECORD_SCHEMA).parquet(
-        os.path.join(out_root, "records", f"batch={earlier[-1]}", "Record=held"))
-    return (records.filter(F.col("Left_On").isNull())
-            .select(*H.SALE_COLUMNS, "Hold_Reason", F.col("Batch_Date").alias("Held_Date")))
 
+def _records(spark: SparkSession, out_root: str, kind: str, batch_ids: list[int]) -> DataFrame:
+    """Records of one kind that the given micro-batches wrote."""
+    found = spark.createDataFrame([], H.RECORD_SCHEMA)
+    if batch_ids:
+        root = os.path.join(out_root, "records")
+        found = spark.read.schema(H.RECORD_SCHEMA).option("basePath", root).parquet(
+            *[os.path.join(root, f"batch={b}") for b in batch_ids])
+    return found.where(F.col("Record") == kind)
 
-def process_batch(batch: DataFrame, batch_id: int, out_root: str, null_aware: bool = False) -> None:
-    """Replays one micro-batch of dump lines from the previous hold.
 
-    One write per batch: the replay's records, partitioned by kind, under
-    ``records/batch=<id>``. Its valid rows are the batch's output and its
-    still-held rows the hold snapshot the next batch starts from.
-    """
-    spark = batch.sparkSession
-    lines = H.with_batch_date(batch)
-    records = H.replay_holds(lines, null_aware=null_aware,
-                             initial_hold=previous_hold(spark, out_root, batch_id))
-    (records.write.mode("overwrite").partitionBy("Record")
+def left_by(spark: SparkSession, out_root: str, before_batch: int | None = None) -> tuple[DataFrame, DataFrame]:
+    """The hold before the open day, and that day's lines so far, as the latest
+    finished micro-batch (before ``before_batch``) left them."""
+    done = [b for b in numbered_folders(spark, os.path.join(out_root, "records"), "batch")
+            if before_batch is None or b < before_batch][-1:]
+    hold = _records(spark, out_root, "held", done).where("Left_On IS NULL")
+    return (hold.select(*H.SALE_COLUMNS, "Hold_Reason", F.col("Batch_Date").alias("Held_Date")),
+            _records(spark, out_root, WAITING, done).select("Batch_Date", *H.SALE_COLUMNS))
+
+
+def process_batch(batch: DataFrame, batch_id: int, out_root: str, null_aware: bool = False) -> None:
+    """Runs the days that one micro-batch of dump lines closes, and keeps the rest waiting."""
+    hold, waiting = left_by(batch.sparkSession, out_root, batch_id)
+    arrived = waiting.unionByName(H.with_batch_date(batch).select("Batch_Date", *H.SALE_COLUMNS))
+    open_day = F.lit(arrived.agg(F.max("Batch_Date")).first()[0]).cast("date")
+    records = H.replay_holds(arrived.where(F.col("Batch_Date") < open_day), null_aware=null_aware, initial_hold=hold)
+    still_open = arrived.where(F.col("Batch_Date") == open_day).withColumn("Record", F.lit(WAITING))
+    (records.unionByName(still_open, allowMissingColumns=True).write.mode("overwrite").partitionBy("Record")
      .parquet(os.path.join(out_root, "records", f"batch={batch_id}")))
 
 
@@ -99,21 +94,11 @@ def run_hold_stream(spark: SparkSession, dumps_root: str, out_root: str, checkpo
 
 
 def stream_valid(spark: SparkSession, out_root: str) -> DataFrame:
-    """Every valid row written by the stream so far, with its batch day."""
-    ids = _batch_ids(spark, os.path.join(out_root, "records"))
-    if not ids:
-        return spark.createDataFrame([], f"Batch_Date DATE, {H.LANDING_DDL}")
-    paths = [os.path.join(out_root, "records", f"batch={b}", "Record=valid") for b in ids]
-    existing = [p for p in paths if _exists(spark, p)]
-    if not existing:
-        return spark.createDataFrame([], f"Batch_Date DATE, {H.LANDING_DDL}")
-    return spark.read.schema(H.RECORD_SCHEMA).parquet(*existing).select("Batch_Date", *H.SALE_COLUMNS)
-
-
-def _exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
+    """Every valid row of the stream so far, with its batch day."""
+    done = numbered_folders(spark, os.path.join(out_root, "records"), "batch")
+    hold, waiting = left_by(spark, out_root)
+    closed = _records(spark, out_root, "valid", done).select("Batch_Date", *H.SALE_COLUMNS)
+    return closed.unionByName(H.valid_by_day(H.replay_holds(waiting, initial_hold=hold)))
 
 
 # The hold-and-release stream under the name used for it elsewhere in the library.

@@ -1,3 +1,4 @@
+import datetime as dt
 import os
 from collections import Counter
 
@@ -5,6 +6,7 @@ from pyspark.sql import functions as F
 
 from lakeshore.operators import scd2 as S
 from lakeshore.plans import retail, scd2
+from lakeshore.sources import buckets
 from lakeshore.sources.delimited import write_dumps_by_day
 from lakeshore.streaming import hold_stream, member_stream
 from oracle import rows_of
@@ -39,6 +41,52 @@ def test_hold_stream_restarts_without_losing_or_repeating_days(spark, sf0001, wo
     assert got == want
 
 
+def test_a_day_in_several_files_is_one_day(spark, workdir):
+    # Made-up lines: the second file completes a sale that the first file of the same day sent, so nothing was held yet.
+    row = "{}|P1|{}|{}|2026-01-01T00:00:00.000000Z|1.0|usd"
+    files = [("01012026", row.format("a", "", "V1")), ("01012026", row.format("a", "5", "")),
+             ("02012026", row.format("a", "", "V2")), ("02012026", row.format("b", "1", "V1")), ("03012026", row.format("a", "7", ""))]
+    dumps = os.path.join(workdir, "dumps")
+    for i, (day, line) in enumerate(files):
+        folder = os.path.join(dumps, f"SalesDump_{day}")
+        os.makedirs(folder, exist_ok=True)
+        path = os.path.join(folder, f"part{i}.csv")
+        with open(path, "w") as out:
+            out.write(line + "\n")
+        os.utime(path, (1_700_000_000 + i * 60,) * 2)
+    lines = hold_stream.H.with_batch_date(spark.createDataFrame(
+        [(day, *line.split("|")) for day, line in files], "day string, Sale_ID string, Product_ID string, q string, v string, "
+        "s string, a string, Sale_Currency string").selectExpr(
+            "concat('SalesDump_', day) Source_File", "Sale_ID", "Product_ID", "cast(nullif(q, '') as int) Quantity_Sold",
+            "nullif(v, '') Vendor_ID", "cast(s as timestamp) Sale_Date", "cast(a as double) Sale_Amount", "Sale_Currency"))
+    want = Counter(rows_of(hold_stream.H.valid_by_day(hold_stream.H.replay_holds(lines))))
+    assert want and not any(row[0].day == 1 for row in want)
+    for files_per_trigger in (1, None):
+        out = os.path.join(workdir, f"out{files_per_trigger}")
+        hold_stream.run_hold_stream(spark, dumps, out, out + "-ckpt", max_files_per_trigger=files_per_trigger).awaitTermination()
+        assert Counter(rows_of(hold_stream.stream_valid(spark, out))) == want
+
+
+def test_an_extract_in_several_files_is_merged_once(spark, workdir):
+    # Made-up members; member 2 has differing rows in one extract, so that extract can't say what 2 is.
+    row = lambda i, job, day: (i, job, "a", dt.date(2026, 1, day), dt.date(2026, 1, day))
+    files = [[row(1, "x", 5), row(2, "x", 5)], [row(2, "y", 5), row(3, "x", 5)], [row(1, "z", 12)], [row(3, "x", 12)]]
+    initial = spark.createDataFrame([(i, "old", "a", "N", 1, None, dt.date(2025, 1, 1), S.OPEN_END_DATE) for i in range(1, 200)],
+                                    member_stream.HISTORY_DDL)
+    feed, out = os.path.join(workdir, "feed"), os.path.join(workdir, "out")
+    for i, rows in enumerate(files):
+        spark.createDataFrame(rows, member_stream.FEED_DDL).coalesce(1).write.parquet(os.path.join(feed, f"f{i}"))
+        member_stream.run_member_stream(spark, os.path.join(feed, "*"), initial, out, out + "-ckpt", buckets=16).awaitTermination()
+        so_far = spark.createDataFrame([r for rows in files[:i + 1] for r in rows], member_stream.FEED_DDL)
+        got = member_stream.current_history(spark, out, initial).select(*S.MEMBER_SPEC.columns)
+        assert Counter(rows_of(got)) == Counter(rows_of(S.merge_replay(so_far, initial)))
+    # Only the first extract is complete. It was merged once, into the buckets of its members.
+    versions = buckets.numbered_folders(spark, os.path.join(out, "history"), "version")
+    assert len(versions) == 2
+    written = buckets.numbered_folders(spark, os.path.join(out, "history", f"version={versions[1]}"), "bucket", finished=False)
+    assert set(written) == set(buckets.touched_buckets(spark.range(1, 4), ("id",), 16))
+
+
 def test_member_stream_merges_each_extract_once(spark, sf0001, workdir):
     feed = spark.read.parquet(os.path.join(sf0001, "member_feed.parquet"))
     extracts = sorted(r[0] for r in feed.select("extract_date").distinct().collect())
