@@ -29,13 +29,14 @@ from __future__ import annotations
 import datetime as dt
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import (BooleanType, DateType, DoubleType, IntegerType,
                                StringType, StructField, StructType, TimestampType)
 
-from lakeshore.session import checkpoint_root
+from lakeshore.session import checkpoint_root, shared_work_dir
 from lakeshore.sources.delimited import label_to_date
+from lakeshore.sources.staging import stage_parquet
 
 KEY = "Sale_ID"
 QTY = "Quantity_Sold"
@@ -210,6 +211,8 @@ RECORD_SCHEMA = StructType([
 _RECORD_COLUMNS = [f.name for f in RECORD_SCHEMA.fields]
 # The day given to the rows of a starting hold: before every batch.
 _START = dt.date(1600, 1, 1)
+# Bits that mark the ids of incomplete lines: 64 in each of up to a million broadcast rows.
+HELD_ID_BITS = 1 << 26
 
 
 def _records(df: DataFrame, **cols) -> DataFrame:
@@ -309,6 +312,22 @@ def _holds_met(keyed: DataFrame, null_days: list[dt.date]) -> DataFrame:
             .where("_rows is null or _rows > 0"))
 
 
+def _with_may_meet(rows: DataFrame, incomplete: Column) -> DataFrame:
+    """``rows`` with ``_may_meet``: false where no row of the id is incomplete.
+
+    The ids of incomplete rows are marked in a bit field by their hashes. Its size
+    has a bound whatever the number of rows, so every task can hold it; the more
+    ids are marked, the more complete rows pass that needn't.
+    """
+    place = F.pmod(F.xxhash64(KEY), F.lit(HELD_ID_BITS))
+    word, bit = F.shiftright(place, 6), (place % 64).cast("int")
+    marked = (rows.where(F.col(KEY).isNotNull() & incomplete).select(word.alias("_word"), bit.alias("_bit"))
+              .groupBy("_word").agg(F.expr("bit_or(shiftleft(1L, _bit))").alias("_bits")))
+    return (rows.join(F.broadcast(marked), word == F.col("_word"), "left")
+            .withColumn("_may_meet", F.col(KEY).isNotNull() & F.coalesce(F.getbit("_bits", bit) == 1, F.lit(False)))
+            .drop("_word", "_bits"))
+
+
 def replay_holds(lines: DataFrame, null_aware: bool = False,
                  initial_hold: DataFrame | None = None) -> DataFrame:
     """Replays every batch day of ``lines`` in date order.
@@ -331,7 +350,7 @@ def replay_holds(lines: DataFrame, null_aware: bool = False,
     rows = lines
     if initial_hold is not None:
         rows = rows.unionByName(_ensure_hold_columns(initial_hold).withColumn("Batch_Date", F.lit(_START)))
-    started = F.col("Batch_Date") == F.lit(_START)
+    started = F.lit(False) if initial_hold is None else F.col("Batch_Date") == F.lit(_START)
     complete = F.col(QTY).isNotNull() & F.col(VENDOR).isNotNull() & ~started
     written_on = F.when(started, F.col("Held_Date")).otherwise(F.col("Batch_Date"))
 
@@ -342,26 +361,27 @@ def replay_holds(lines: DataFrame, null_aware: bool = False,
         all_days = sorted(day for day, _ in seen)
         null_days = sorted(day for day, has_null in seen if has_null)
 
-    # Rows without an id never pair: complete ones are valid on their day,
-    # incomplete ones are held (for good, or until the next day under NOT IN).
+    # Most lines are complete and their ids never were otherwise: they are valid
+    # where they are read. Rows without an id never pair either: complete ones are
+    # valid, incomplete ones held (for good, or until the next day under NOT IN).
     next_day = none_date
     if all_days:
         next_day = F.array_min(F.filter(F.lit(all_days), lambda d: d > F.col("Batch_Date")))
-    unkeyed = _records(
-        rows.where(F.col(KEY).isNull()),
+    rows = _with_may_meet(rows, ~complete)
+    alone = _records(
+        rows.where(~F.col("_may_meet")),
         Record=F.when(complete, "valid").otherwise("held"), Batch_Date=written_on,
         Hold_Reason=F.coalesce("Hold_Reason", hold_reason()),
         Left_On=F.when(~complete, next_day), Released=F.when(complete, False))
 
-    # What lines meet in the hold is small beside the lines. It is written once
-    # to the shared checkpoint folder, so reports that read the records twice
-    # don't work it out again.
-    keyed = rows.where(F.col(KEY).isNotNull())
-    met = _holds_met(keyed, null_days).checkpoint()
+    # The others, and what they meet in the hold, are written once to the shared
+    # checkpoint folder, so reports that read the records twice don't work them out again.
+    keyed = stage_parquet(rows.where("_may_meet").drop("_may_meet"), shared_work_dir(spark))
+    met = stage_parquet(_holds_met(keyed, null_days), shared_work_dir(spark))
     paired = (keyed.join(met, (F.col(KEY) == F.col("_id")) & (F.col("Batch_Date") == F.col("_day")), "left")
               .withColumn("_copy", F.explode(F.sequence(F.lit(1), F.coalesce("_rows", F.lit(1)))))
               .withColumn(QTY, F.coalesce(QTY, "_held_qty")).withColumn(VENDOR, F.coalesce(VENDOR, "_held_vendor")))
-    return unkeyed.unionByName(_records(
+    return alone.unionByName(_records(
         paired, Record=F.when(complete, "valid").otherwise("held"), Batch_Date=written_on,
         Hold_Reason=F.coalesce("Hold_Reason", hold_reason()), Left_On=F.when(~complete, F.col("_left_on")),
         Released=F.when(complete, F.col("_rows").isNotNull())))
