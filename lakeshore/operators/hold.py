@@ -392,6 +392,36 @@ def valid_by_day(records: DataFrame) -> DataFrame:
     return records.filter(F.col("Record") == "valid").select("Batch_Date", *SALE_COLUMNS)
 
 
+def late_dump_restatement(lines: DataFrame, late_day: dt.date) -> DataFrame:
+    """What a dump that lands after later days have run changes in their valid rows.
+
+    ``lines`` holds the landing columns and ``Batch_Date``, those of ``late_day``
+    included. Returns one row per copy to change: the columns of
+    ``valid_by_day`` and ``change``, 'added' or 'withdrawn'. No lines on that day, no rows.
+
+    Only sales of the late dump can change, so no others are replayed. Each runs
+    twice in one replay, with and without the late lines, as two sales whose ids
+    differ in their first letter. Late lines without an id never pair and are just added.
+    """
+    late = F.col("Batch_Date") == F.lit(late_day)
+    lines = lines.select(*SALE_COLUMNS, "Batch_Date")
+    sales = lines.where(late & F.col(KEY).isNotNull()).select(KEY).distinct()
+    runs = F.when(late, F.array(F.lit("+"))).otherwise(F.array(F.lit("+"), F.lit("-")))
+    twice = (lines.join(sales, KEY, "left_semi").unionByName(lines.where(late & F.col(KEY).isNull()))
+             .withColumn("_run", F.explode(runs)).withColumn(KEY, F.concat("_run", KEY)).drop("_run"))
+    # Before the late day nothing differs. Without an id, only the late lines are there.
+    valid = valid_by_day(replay_holds(twice)).where(F.col("Batch_Date") >= F.lit(late_day))
+    more = F.when(F.startswith(F.col(KEY), F.lit("-")), -1).otherwise(1)
+    # Amounts are compared as text, since grouping would take -0.0 for 0.0.
+    net = (valid.withColumn("_more", more).withColumn(KEY, F.substr(KEY, F.lit(2)))
+           .withColumn("Sale_Amount", F.col("Sale_Amount").cast("string"))
+           .groupBy("Batch_Date", *SALE_COLUMNS).agg(F.sum("_more").alias("_more")).where("_more != 0")
+           .withColumn("Sale_Amount", F.col("Sale_Amount").cast("double")))
+    return (net.withColumn("change", F.when(F.col("_more") > 0, "added").otherwise("withdrawn"))
+            .withColumn("_copy", F.explode(F.sequence(F.lit(1).cast("long"), F.abs("_more"))))
+            .select("Batch_Date", *SALE_COLUMNS, "change"))
+
+
 def hold_backlog(records: DataFrame) -> DataFrame:
     """The hold left after the last day, with the day each row was written."""
     return (records.filter((F.col("Record") == "held") & F.col("Left_On").isNull())

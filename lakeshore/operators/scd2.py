@@ -277,6 +277,21 @@ def merge_replay(feed: DataFrame, target: DataFrame, extract_col: str = "extract
     return updated.select(*spec.columns).unionByName(inserted.select(*spec.columns))
 
 
+def as_of_each(history: DataFrame, days: list[dt.date], spec: Scd2Spec) -> DataFrame:
+    """Each key's version at the start (UTC) of each of ``days``, with that day as ``as_of``.
+
+    A version covers the instants from its start up to, not including, its end. It is
+    repeated only for the days it covers; of several versions of a key that cover
+    one, the highest stands for it.
+    """
+    instant = lambda day: F.timestamp_seconds(F.unix_date(day).cast("long") * 86_400)
+    covers = lambda day: (F.col(spec.start) <= instant(day)) & (F.col(spec.end).isNull() | (F.col(spec.end) > instant(day)))
+    covered = history.withColumn("as_of", F.explode(F.filter(F.array(*[F.lit(day) for day in days]), covers)))
+    rest = [c for c in spec.columns if c not in spec.keys]
+    return (covered.groupBy("as_of", *spec.keys).agg(F.max_by(F.struct(*rest), spec.version).alias("_version"))
+            .select("as_of", *spec.keys, "_version.*"))
+
+
 def hash_audit(history: DataFrame, spec: Scd2Spec, ident: tuple[str, ...]) -> DataFrame:
     """History rows whose stored fingerprint is missing or stale."""
     computed = row_hash(spec.tracked)

@@ -119,6 +119,28 @@ def target_session_date(as_of: Column) -> Column:
     return F.date_add(as_of, 1)
 
 
+def session_lookup_key(district_id: Column, day: Column) -> Column:
+    """The request key that asks for a district's sessions on ``day``."""
+    return F.concat(F.lit("district_id="), district_id.cast("string"), F.lit("&date="), F.date_format(day, "dd-MM-yy"))
+
+
+def lookup_plan(accepted: DataFrame, responses: DataFrame) -> DataFrame:
+    """The session lookups that ``accepted`` subscriptions need, each once, with
+    the number of subscriptions that share it and how it was answered so far.
+
+    Only answers to these lookups are checked for a usable body.
+    """
+    needed = (accepted.groupBy("district_id", target_session_date(F.col("as_of")).alias("session_date"))
+              .agg(F.count("*").alias("subscriptions"))
+              .withColumn("request_key", session_lookup_key(F.col("district_id"), F.col("session_date"))))
+    asked = responses.where("api = 'sessions'").join(needed.select("request_key"), "request_key", "left_semi")
+    answered = P.usable_responses(asked).groupBy("request_key").agg(
+        F.count("*").alias("usable_polls"), F.max("fetched_at").alias("last_polled_at"))
+    return needed.join(answered, "request_key", "left").select(
+        "district_id", "session_date", "request_key", "subscriptions",
+        F.coalesce("usable_polls", F.lit(0)).alias("usable_polls"), "last_polled_at")
+
+
 def day_start(day: Column) -> Column:
     """Midnight UTC at the start of ``day``, independent of the session zone."""
     return F.timestamp_micros(F.unix_date(day).cast("long") * F.lit(86_400_000_000))
@@ -158,14 +180,19 @@ def match_sessions(accepted: DataFrame, sessions: DataFrame) -> DataFrame:
             .withColumn("dose_capacity", dose_capacity(F.col("dose"))))
 
 
-def availability_summary(accepted: DataFrame, matches: DataFrame) -> DataFrame:
-    """Matching sessions (not seats) per subscription; zero counts kept."""
-    counts = matches.groupBy("subscription_id").agg(F.count(F.lit(1)).alias("matching_sessions"))
-    return (accepted.select("subscription_id", target_session_date(F.col("as_of")).alias("target_date"))
-            .join(counts, "subscription_id", "left")
-            .select("subscription_id", "target_date",
-                    F.coalesce(F.col("matching_sessions"), F.lit(0)).alias("matching_sessions"),
-                    (F.coalesce(F.col("matching_sessions"), F.lit(0)) > 0).alias("available")))
+def availability_summary(accepted: DataFrame, sessions: DataFrame) -> DataFrame:
+    """Matching sessions (not seats) per subscription; zero counts kept.
+
+    Subscriptions that ask for the same see the same, so sessions are counted once
+    for each district, date, age and dose.
+    """
+    profile = ["district_id", "session_date", "age", "dose"]
+    counts = (profiles(accepted).join(sessions, ["district_id", "session_date"])
+              .where(eligible(F.col("age"), F.col("dose"))).groupBy(*profile).agg(F.count("*").alias("found")))
+    found = F.coalesce("found", F.lit(0))
+    return (accepted.withColumn("session_date", target_session_date(F.col("as_of"))).join(counts, profile, "left")
+            .select("subscription_id", F.col("session_date").alias("target_date"), found.alias("matching_sessions"),
+                    (found > 0).alias("available")))
 
 
 def profile_poll_matches(polls: DataFrame, sessions: DataFrame, prof: DataFrame) -> DataFrame:

@@ -10,6 +10,8 @@ that replay.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -19,6 +21,10 @@ from lakeshore.session import shared_work_dir
 from lakeshore.sources import delimited
 from lakeshore.sources.tables import read_table
 
+# The day whose dump is taken to land last, after all others have run.
+LATE_DAY = dt.date(2026, 2, 15)
+
+
 def landing_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The landing lines with their batch day."""
     return H.with_batch_date(read_table(spark, tables_dir, "sales_landing"))
@@ -33,6 +39,12 @@ def valid_by_day(spark: SparkSession, tables_dir: str) -> DataFrame:
     return H.valid_by_day(replay(spark, tables_dir))
 
 
+def late_dump_restatement(spark: SparkSession, tables_dir: str, late_day: dt.date = LATE_DAY) -> DataFrame:
+    """Valid sales to add to or withdraw from what was published, once the dump
+    of ``late_day`` has landed after all other days."""
+    return H.late_dump_restatement(landing_lines(spark, tables_dir), late_day)
+
+
 def hold_backlog(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Sales still held after the last dump, with reason and the day written."""
     return H.hold_backlog(replay(spark, tables_dir))
@@ -423,7 +435,7 @@ JOIN vendor_directory d ON d.Vendor_ID = v.Vendor_ID
 """
 
 
-def _hold_replay_cte(null_aware: bool = False) -> str:
+def _hold_replay_cte(null_aware: bool = False, lines_where: str = "true") -> str:
     """A recursive CTE ``state`` replaying the dumps day by day in DuckDB.
 
     Iteration ``i`` handles the ``i``-th batch day: it pairs that day's lines
@@ -444,7 +456,7 @@ WITH RECURSIVE
 lines AS (
   SELECT {sale},
          CAST(try_strptime(regexp_extract(Source_File, 'SalesDump_(\d{{8}})', 1), '%d%m%Y') AS DATE) AS Batch_Date
-  FROM sales_landing),
+  FROM sales_landing WHERE {lines_where}),
 days AS (
   SELECT Batch_Date, CAST(row_number() OVER (ORDER BY Batch_Date) AS BIGINT) AS i
   FROM (SELECT DISTINCT Batch_Date FROM lines)),
@@ -508,6 +520,18 @@ VALID_BY_DAY_SQL = _hold_replay_cte() + f"""
 SELECT Batch_Date, {_SALE} FROM valid_rows
 """
 
+_VALID_WITHOUT_LATE_DUMP_SQL = _hold_replay_cte(lines_where="Source_File <> 'SalesDump_15022026'") + f"""
+SELECT Batch_Date, {_SALE} FROM valid_rows
+"""
+
+LATE_DUMP_RESTATEMENT_SQL = f"""
+WITH after_it AS MATERIALIZED ({VALID_BY_DAY_SQL}),
+     before_it AS MATERIALIZED ({_VALID_WITHOUT_LATE_DUMP_SQL})
+SELECT *, 'added' AS change FROM (FROM after_it EXCEPT ALL FROM before_it)
+UNION ALL
+SELECT *, 'withdrawn' FROM (FROM before_it EXCEPT ALL FROM after_it)
+"""
+
 HOLD_BACKLOG_SQL = _hold_replay_cte() + f"""
 SELECT {_SALE}, Hold_Reason, Held_Date FROM final_hold
 """

@@ -25,6 +25,8 @@ from lakeshore.sources.tables import read_table
 SNAPSHOT_RUN_TS = dt.datetime(2026, 4, 1, tzinfo=dt.timezone.utc)
 # Date at which member_as_of reads the replayed history.
 AS_OF_DATE = dt.date(2026, 2, 15)
+# Month starts at which the value of opportunities is looked up in the history.
+TREND_MONTHS = [dt.date(2025, month, 1) for month in range(1, 13)] + [dt.date(2026, 1, 1)]
 # Every action a snapshot run can take, for run monitoring.
 SNAPSHOT_ACTIONS = ["history", "unchanged", "absent", "closed", "inserted_new",
                     "inserted_changed", "reinserted", "ignored"]
@@ -162,6 +164,15 @@ def oppty_open_value_by_quarter(spark: SparkSession, tables_dir: str) -> DataFra
                  F.sum("TOV_USD_AM").cast("decimal(28,2)").alias("tov_usd")))
 
 
+def oppty_value_trend(spark: SparkSession, tables_dir: str, months: list[dt.date] = TREND_MONTHS) -> DataFrame:
+    """Opportunities and their value at the start of each month, by geography and
+    forecast category, as the history tells it. Excluded pipeline doesn't count."""
+    stood = S.as_of_each(read_table(spark, tables_dir, "oppty_history"), months, S.OPPTY_SPEC)
+    included = stood.where(~F.coalesce(F.col("SLS_OPPTY_PIPELN_XCLSN_IND") == "Y", F.lit(False)))
+    return (included.groupBy(F.col("as_of").alias("month_start"), "GEO_NM", "SLS_OPPTY_FCST_CATG_NM")
+            .agg(F.count("*").alias("opportunities"), F.sum("TOV_USD_AM").cast("decimal(28,2)").alias("tov_usd")))
+
+
 def oppty_status_transitions(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Status moves between consecutive versions, counted per (from, to).
 
@@ -408,6 +419,21 @@ WHERE FLAG = 'N' AND SLS_OPPTY_PIPELN_XCLSN_IND IS DISTINCT FROM 'Y'
 GROUP BY GEO_NM, OPPTY_CLOSE_FISC_YR_QTR_DSPLY_CD, SLS_OPPTY_FCST_CATG_NM
 """
 
+VALUE_BY_MONTH_START_SQL = f"""
+WITH months AS (
+  SELECT CAST(unnest(generate_series(DATE '2025-01-01', DATE '2026-01-01', INTERVAL 1 MONTH)) AS DATE) AS month_start),
+stood AS (
+  SELECT m.month_start, h.*,
+         row_number() OVER (PARTITION BY m.month_start, {", ".join(S.OPPTY_KEYS)} ORDER BY h.VERSION DESC) AS rn
+  FROM months m JOIN oppty_history h
+    ON epoch_us(h.INSERTED_TIMESTAMP) <= epoch_us(m.month_start)
+   AND (h.UPDATED_TIMESTAMP IS NULL OR epoch_us(h.UPDATED_TIMESTAMP) > epoch_us(m.month_start)))
+SELECT month_start, GEO_NM, SLS_OPPTY_FCST_CATG_NM, count(*) AS opportunities,
+       CAST(sum(TOV_USD_AM) AS DECIMAL(28,2)) AS tov_usd
+FROM stood WHERE rn = 1 AND SLS_OPPTY_PIPELN_XCLSN_IND IS DISTINCT FROM 'Y'
+GROUP BY month_start, GEO_NM, SLS_OPPTY_FCST_CATG_NM
+"""
+
 STATUS_TRANSITION_COUNTS_SQL = f"""
 SELECT a.SLS_OPPTY_STAT_NM AS from_status, b.SLS_OPPTY_STAT_NM AS to_status, count(*) AS transitions
 FROM oppty_history a JOIN oppty_history b

@@ -61,22 +61,27 @@ def polls(spark: SparkSession, tables_dir: str) -> DataFrame:
     return O.poll_index(_usable_sessions(spark, tables_dir))
 
 
+def _sessions_before_their_day(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Sessions of each district and day, from its latest poll before the day began."""
+    chosen = O.latest_poll_before_day(polls(spark, tables_dir)).select("response_id")
+    return sessions_flat(spark, tables_dir).join(chosen, "response_id", "left_semi")
+
+
 def find_slots(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Open sessions for every accepted subscription on the day after it was
     made, from the latest poll of that day fetched before the day began."""
-    accepted = accepted_subscriptions(spark, tables_dir)
-    sessions = sessions_flat(spark, tables_dir)
-    chosen = O.latest_poll_before_day(polls(spark, tables_dir)).select("response_id")
-    chosen_sessions = sessions.join(chosen, "response_id", "left_semi")
-    return O.match_sessions(accepted, chosen_sessions).select(
-        "subscription_id", "response_id", "session_pos", "name", "address", "pincode",
-        "dose_capacity")
+    found = O.match_sessions(accepted_subscriptions(spark, tables_dir), _sessions_before_their_day(spark, tables_dir))
+    return found.select("subscription_id", "response_id", "session_pos", "name", "address", "pincode", "dose_capacity")
 
 
 def availability_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per accepted subscription: matching sessions and whether any is open."""
-    return O.availability_summary(accepted_subscriptions(spark, tables_dir),
-                                  find_slots(spark, tables_dir))
+    return O.availability_summary(accepted_subscriptions(spark, tables_dir), _sessions_before_their_day(spark, tables_dir))
+
+
+def lookup_plan(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The session lookups that accepted subscriptions need, with their answers so far."""
+    return O.lookup_plan(accepted_subscriptions(spark, tables_dir), _responses(spark, tables_dir))
 
 
 def alerts(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -319,6 +324,17 @@ FROM accepted a LEFT JOIN found f USING (subscription_id)
 GROUP BY a.subscription_id, a.session_date
 """
 
+SESSION_LOOKUPS_SQL = "WITH " + CHECKED_SUBSCRIPTIONS_CTE + """,
+needed AS (
+  SELECT district_id, session_date, count(*) AS subscriptions,
+         'district_id=' || district_id || '&date=' || strftime(session_date, '%d-%m-%y') AS request_key
+  FROM accepted GROUP BY district_id, session_date)
+SELECT n.district_id, n.session_date, n.request_key, n.subscriptions, count(u.response_id) AS usable_polls,
+       max(u.fetched_at) AS last_polled_at
+FROM needed n LEFT JOIN usable u ON u.api = 'sessions' AND u.request_key = n.request_key
+GROUP BY ALL
+"""
+
 ALERTS_SQL = "WITH " + CHECKED_SUBSCRIPTIONS_CTE + SESSIONS_CTE + f"""
 SELECT s.response_id, a.subscription_id, s.session_pos, s.fetched_at, s.session_id,
        {_DOSE_CAPACITY} AS dose_capacity

@@ -1,5 +1,6 @@
 import datetime as dt
 import os
+import random
 from collections import Counter
 
 import pytest
@@ -147,6 +148,7 @@ CASES = [
     (retail.duplicate_lines, retail.DUPLICATE_DUMP_LINES_SQL),
     (retail.rate_conflicts, retail.RATE_CONFLICTS_SQL),
     (retail.late_arrivals, retail.LATE_ARRIVAL_BUCKETS_SQL),
+    (retail.late_dump_restatement, retail.LATE_DUMP_RESTATEMENT_SQL),
 ]
 
 
@@ -299,3 +301,20 @@ def test_late_dump_runs_later_days_again(spark, sf0001, workdir):
         assert [r["day"].day for r in ran] == days
     valid = retail.read_daily_outputs(spark, out, retail.VALID_PREFIX, H.LANDING_DDL).collect()
     assert [(r.Sale_ID, r.Quantity_Sold, r.Vendor_ID, r.Batch_Date.day) for r in valid] == [("S1", 4, "V1", 2)]
+
+
+def test_restatement_of_a_late_dump_against_the_loop(spark):
+    # Made-up lines of three sales over four days; the second day's dump lands last.
+    pick, days = random.Random(4), [dt.date(2026, 1, d) for d in range(1, 5)]
+    rows = [{"Sale_ID": pick.choice(["a", "b", "+a", None]), "Product_ID": "p", "Quantity_Sold": pick.choice([None, 1]),
+             "Vendor_ID": pick.choice([None, "v"]), "Sale_Date": None, "Sale_Amount": pick.choice([1.5, None]), "Sale_Currency": "usd",
+             "Batch_Date": day} for day in days for _ in range(6)]
+    lines = spark.createDataFrame([tuple(r[c] for c in (*H.SALE_COLUMNS, "Batch_Date")) for r in rows], H.LANDING_DDL + ", Batch_Date date")
+    exact = lambda rows: Counter({tuple(map(repr, row)): n for row, n in rows.items()})
+    after, before = (exact(brute_hold.replay([r for r in rows if keep(r)])[0])
+                     for keep in (lambda r: True, lambda r: r["Batch_Date"] != days[1]))
+    found = Counter((*map(repr, row[:-1]), row[-1]) for row in H.late_dump_restatement(lines, days[1]).collect())
+    expected = Counter({(*row, "added"): n for row, n in (after - before).items()})
+    expected.update({(*row, "withdrawn"): n for row, n in (before - after).items()})
+    assert expected and found == expected
+    assert H.late_dump_restatement(lines, dt.date(2026, 2, 1)).count() == 0

@@ -19,6 +19,7 @@ CASES = [
     (scd2.member_history_audit, scd2.MEMBER_HISTORY_PROBLEMS_SQL),
     (scd2.oppty_open_value_by_quarter, scd2.OPEN_VALUE_BY_QUARTER_SQL),
     (scd2.oppty_status_transitions, scd2.STATUS_TRANSITION_COUNTS_SQL),
+    (scd2.oppty_value_trend, scd2.VALUE_BY_MONTH_START_SQL),
 ]
 
 

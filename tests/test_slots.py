@@ -10,6 +10,7 @@ CASES = [
     (slots.sessions_flat, slots.FLAT_SESSIONS_SQL),
     (slots.find_slots, slots.OPEN_SLOTS_SQL),
     (slots.availability_summary, slots.AVAILABILITY_SUMMARY_SQL),
+    (slots.lookup_plan, slots.SESSION_LOOKUPS_SQL),
     (slots.alerts, slots.ALERTS_SQL),
     (slots.new_openings, slots.NEW_OPENINGS_SQL),
     (slots.first_alert, slots.FIRST_ALERT_SQL),
