@@ -39,9 +39,25 @@ def _snapshot_result(spark: SparkSession, tables_dir: str, compare: str = "hash"
 
 
 def snapshot_history(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The new opportunity history after today's extract (fingerprint compare)."""
-    result, _ = _snapshot_result(spark, tables_dir)
-    return S.history_only(result, S.OPPTY_SPEC)
+    """The new opportunity history after today's extract (fingerprint compare), as
+    the job published it over a copy of the stored one."""
+    work = shared_work_dir(spark)
+    snapshot_table(read_table(spark, tables_dir, "oppty_history"), work + "/history")
+    history, _ = run_snapshot_job(spark, read_table(spark, tables_dir, "oppty_snapshot"), work + "/history",
+                                  work + "/staged", SNAPSHOT_RUN_TS)
+    return history.select(*S.OPPTY_SPEC.columns)
+
+
+def snapshot_replay(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The opportunity history after a catch-up over today's and all later extracts."""
+    work = shared_work_dir(spark)
+    snapshot_table(read_table(spark, tables_dir, "oppty_history"), work + "/history")
+    later = read_table(spark, tables_dir, "oppty_later_extracts")
+    days = sorted(row[0] for row in later.select("extract_date").distinct().collect())
+    extracts = [(SNAPSHOT_RUN_TS, read_table(spark, tables_dir, "oppty_snapshot"))] + [
+        (dt.datetime(day.year, day.month, day.day, tzinfo=dt.timezone.utc), later.where(F.col("extract_date") == F.lit(day)).drop("extract_date"))
+        for day in days]
+    return run_catch_up(spark, extracts, work + "/history", work + "/staged", work + "/ignored")
 
 
 def snapshot_value_compare(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -73,11 +89,11 @@ def _first_extract(feed: DataFrame, extract_col: str = "extract_date") -> DataFr
 
 
 def merge_history(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The member history after merging the first weekly extract."""
-    feed = read_table(spark, tables_dir, "member_feed")
-    target = read_table(spark, tables_dir, "member_history")
-    result, _ = S.merge_extract(_first_extract(feed), target, S.MEMBER_SPEC)
-    return S.history_only(result, S.MEMBER_SPEC)
+    """The member history after merging the first weekly extract, as the job published it."""
+    work = shared_work_dir(spark)
+    history, _ = run_merge_job(spark, _first_extract(read_table(spark, tables_dir, "member_feed")),
+                               read_table(spark, tables_dir, "member_history"), work + "/lake", work + "/published")
+    return history.select(*S.MEMBER_SPEC.columns)
 
 
 def merge_replay(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -205,13 +221,33 @@ def run_snapshot_job(spark: SparkSession, source: DataFrame, target_path: str, s
     return spark.read.parquet(target_path), rejected
 
 
+def run_catch_up(spark: SparkSession, extracts: list[tuple[dt.datetime, DataFrame]], target_path: str,
+                 staging_path: str, ignored_path: str) -> DataFrame:
+    """Applies full extracts, given with their run times, one after another to the
+    Parquet target; returns the history after the last one.
+
+    Closed versions are passed on as they are, without a join: a long history
+    has many more of them than current ones. Each new history is staged before it
+    replaces the target. Rows that an extract could not apply are written to
+    ``ignored_path``, in a folder for each run time.
+    """
+    for run_ts, extract in extracts:
+        payload = tuple(c for c in extract.columns if c not in S.OPPTY_KEYS)
+        usable, ignored = S.split_source(extract, S.OPPTY_KEYS, payload)
+        ignored.write.mode("overwrite").parquet(f"{ignored_path}/run={run_ts:%Y-%m-%d}")
+        start = F.timestamp_micros(F.lit(int(run_ts.timestamp() * 1_000_000)))
+        result = S.scd2_composed(usable, spark.read.parquet(target_path), S.OPPTY_SPEC, start)
+        stage_parquet(result, staging_path).write.mode("overwrite").parquet(target_path)
+    return spark.read.parquet(target_path)
+
+
 def run_merge_job(spark: SparkSession, extract: DataFrame, target: DataFrame, lake_path: str,
                   publish_path: str):
     """Copies the target to a lake table, merges the extract against that
     copy and publishes the merged table. Returns ``(history, ignored)``."""
     lake = snapshot_table(target, lake_path)
-    result, rejected = S.merge_extract(extract, lake, S.MEMBER_SPEC)
-    merged = stage_parquet(S.history_only(result, S.MEMBER_SPEC), lake_path + "_merged")
+    result, rejected = S.scd2_merge(extract, lake, S.MEMBER_SPEC)
+    merged = stage_parquet(result, lake_path + "_merged")
     merged.write.mode("overwrite").parquet(publish_path)
     return spark.read.parquet(publish_path), rejected
 

@@ -32,6 +32,8 @@ _TEXT_OPTIONS = {
     "emptyValue": '""',
     "quote": '"',
     "escape": '"',
+    # Otherwise a carriage return in text would end a line, or be read as a line feed.
+    "lineSep": "\n",
 }
 # How the reader hands over quoted empty text, which it would take for NULL otherwise.
 _EMPTY_TEXT = "\x01empty\x01"

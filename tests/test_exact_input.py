@@ -24,7 +24,7 @@ def test_staged_csv_keeps_quotes_separators_and_line_breaks(spark, workdir):
 
 
 def test_dumps_keep_awkward_text_and_are_replaced(spark, workdir):
-    texts = ["", None, " ", '"', '""', "a|b", "two\nlines", "back\\slash", 'say "hi"|then\ngo', "\\", "#", "\ttab"]
+    texts = ["", None, " ", '"', '""', "a|b", "two\nlines", "back\\slash", 'say "hi"|then\ngo', "\\", "#", "\ttab", "a\rb", "a\r\nb", "\r", "end\r"]
     rows = [("Dump_01012026" if i % 2 else "Dump_02012026", i, text, text) for i, text in enumerate(texts)]
     lines = spark.createDataFrame(rows, "name string, place int, first string, last string")
     for _ in range(2):

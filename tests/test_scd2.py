@@ -1,4 +1,5 @@
 import datetime as dt
+from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
@@ -143,3 +144,18 @@ def test_as_of_reads_the_highest_covering_version(spark, request, which):
                 best[r["id"]] = (r["job"], r["address"], r["version"])
     got = {r["id"]: (r["job"], r["address"], r["version"]) for r in scd2.member_as_of(spark, tables).collect()}
     assert got == best
+
+
+@pytest.mark.parametrize("which", ["sf0001", "odd"])
+def test_catch_up_equals_one_planned_run_per_extract(spark, request, which, workdir):
+    tables = request.getfixturevalue(which)
+    history = spark.read.parquet(f"{tables}/oppty_history.parquet")
+    later = spark.read.parquet(f"{tables}/oppty_later_extracts.parquet")
+    days = sorted(r[0] for r in later.select("extract_date").distinct().collect())
+    runs = [(scd2.SNAPSHOT_RUN_TS, spark.read.parquet(f"{tables}/oppty_snapshot.parquet"))]
+    runs += [(dt.datetime.combine(day, dt.time(), dt.timezone.utc), later.where(F.col("extract_date") == day).drop("extract_date")) for day in days]
+    for i, (run_ts, extract) in enumerate([*runs, runs[-1]]):   # the last one twice: it changes nothing more
+        result, _ = S.snapshot_history(extract, history, run_ts)
+        S.history_only(result, S.OPPTY_SPEC).write.parquet(f"{workdir}/{i}")
+        history = spark.read.parquet(f"{workdir}/{i}")
+    assert Counter(rows_of(scd2.snapshot_replay(spark, tables))) == Counter(rows_of(history))
