@@ -246,11 +246,14 @@ def near_duplicates(docs: DataFrame, width: int = SHINGLE_WORDS, percent: int =
     # A family is what shares its most common rare shingle; groups are slices of it.
     # Its leaders have the largest share of matches, as the text that others were copied from has.
     central = Window.partitionBy("shingle").orderBy(F.desc("share"), F.xxhash64("doc_id"))
+    # A family of one slice is compared as a whole, and its members don't ask each other again.
     family = staged(enough.select("doc_id", "f.shingle", (F.col("matches") / F.col("n")).alias("share"),
+                                  (F.col("f.df") <= GROUP).alias("whole"),
                                   F.pmod(F.xxhash64("doc_id"), F.ceil(F.col("f.df") / GROUP)).alias("slice")))
-    leaders = family.withColumn("place", F.row_number().over(central)).where(F.col("place") <= LEADERS).select("doc_id")
-    members = staged(_sets_of(docs, family.drop("share"), width))
-    led = (family.select("shingle", "slice").distinct().join(
+    sliced = family.where("not whole")
+    leaders = sliced.withColumn("place", F.row_number().over(central)).where(F.col("place") <= LEADERS).select("doc_id")
+    members = staged(_sets_of(docs, family.drop("share", "whole"), width))
+    led = (sliced.select("shingle", "slice").distinct().join(
         members.select("doc_id", "shingle", "shingles").join(leaders, "doc_id"), "shingle")
         .select("doc_id", "shingles", "shingle", "slice", F.lit(True).alias("leads")))
     grouped = members.select("doc_id", "shingles", "shingle", "slice", F.lit(False).alias("leads")).unionByName(led)
@@ -260,18 +263,21 @@ def near_duplicates(docs: DataFrame, width: int = SHINGLE_WORDS, percent: int =
 
     # Token-group matrix. The parts connected so far that are large are groups by
     # themselves, in slices; what else there is of a family is grouped together.
-    placed = staged(family.select("doc_id", "shingle").join(parts.withColumnRenamed("node", "doc_id"), "doc_id", "left")
+    placed = staged(family.select("doc_id", "shingle", "whole").join(parts.withColumnRenamed("node", "doc_id"), "doc_id", "left")
                     .withColumn("component", F.coalesce("component", "doc_id")))
     large = placed.groupBy("component").agg((F.count("*") >= GROUP).alias("large"))
     homes = staged(placed.join(large, "component").withColumn("home", F.when(F.col("large"), F.col("component"))
                                                               .otherwise(F.col("shingle"))).drop("shingle"))
     slices = homes.groupBy("large", "home").agg(F.ceil(F.count("*") / GROUP).alias("slices"))
-    places = staged(homes.join(slices, ["large", "home"]).select("doc_id", "component", F.struct(
+    places = staged(homes.join(slices, ["large", "home"]).select("doc_id", "component", "whole", F.struct(
         "large", "home", F.pmod(F.xxhash64("doc_id"), F.col("slices")).alias("slice")).alias("group")))
-    entries = shared.join(places, "doc_id").select("shingle", "doc_id", "n", "component", "group")
+    entries = shared.join(places, "doc_id").select("shingle", "doc_id", "n", "component", "whole", "group")
     matrix = entries.groupBy("shingle", "group").agg(F.min("n").alias("least"), F.max("n").alias("most"))
-    # Each pair of groups once, the smaller parts asking; a large part has no links within left to find.
-    fits = ((F.col("q.group") <= F.col("g.group")) & ~(F.col("q.group.large") & (F.col("q.group.home") == F.col("g.group.home")))
+    # Each pair of groups once, the smaller parts asking; a large part has no links within
+    # left to find, nor has a family that was compared as a whole.
+    settled = (F.col("q.group.large") | F.col("q.whole")) & (F.col("q.group.large") == F.col("g.group.large")) & (
+        F.col("q.group.home") == F.col("g.group.home"))
+    fits = ((F.col("q.group") <= F.col("g.group")) & ~settled
             & (100 * F.col("q.n") >= percent * F.col("g.least")) & (100 * F.col("g.most") >= percent * F.col("q.n")))
     candidates = staged(entries.alias("q").join(matrix.alias("g"), (F.col("q.shingle") == F.col("g.shingle")) & fits)
                         .groupBy("q.doc_id", "q.n", "q.component", F.col("q.group").alias("asking"), "g.group")
