@@ -182,8 +182,8 @@ def _with_copies(rows: DataFrame, cut: DataFrame, targets: DataFrame) -> DataFra
     copies = F.col("passes") + F.col("extra")
     chosen = settled.unionByName(ranked).select("doc_id", "source", "size", copies.alias("copies"))
     return (chosen.alias("d").join(targets.alias("t"), F.col("d.source").eqNullSafe(F.col("t.source")))
-            .select("doc_id", "d.source", "size", "source_size", "target", "copies",
-                    (F.col("copies") * F.col("size")).alias("taken")))
+            .select("doc_id", "size", "source_size", "target", (F.col("copies") * F.col("size")).alias("taken"),
+                    "d.source", "copies"))
 
 
 def source_mix(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -211,6 +211,7 @@ def personal_data_spans(spark: SparkSession, tables_dir: str) -> DataFrame:
     """
     found = find_personal_data(read_table(spark, tables_dir, "documents").select("doc_id", "text"))
     base = F.array_join(F.concat(*map(_listed, PATTERNS)), ",")
-    return found.select("doc_id", *[F.size(kind).cast("long").alias(f"n_{kind}") for kind in KINDS],
-                        F.sha2(base.cast("binary"), 256).alias("base_sha256"),
-                        F.array_join(F.concat(*map(_listed, KINDS)), ",").alias("spans"))
+    count = lambda kind: F.size(kind).cast("long").alias(f"n_{kind}")
+    return found.select("doc_id", *map(count, PATTERNS), F.sha2(base.cast("binary"), 256).alias("base_sha256"),
+                        F.array_join(F.concat(*map(_listed, KINDS)), ",").alias("spans"),
+                        *[count(kind) for kind in KINDS if kind not in PATTERNS])

@@ -95,7 +95,7 @@ def word_runs(found: Sentences) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     of one repeated word is no passage.
     """
     words, places = found.words, PASSAGE_WORDS - RUN_WORDS + 1
-    if len(words) < PASSAGE_WORDS:
+    if len(words) < RUN_WORDS:
         none = np.empty(0, np.int64)
         return none, none, np.empty(0, np.uint64)
     chance = window_hashes(words, START_WORDS)

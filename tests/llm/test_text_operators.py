@@ -8,6 +8,7 @@ from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from lakeshore.llm import (
     compression_quality,
@@ -128,8 +129,26 @@ def test_packing_restores_every_document(texts):
 
 
 def test_best_two_fit_replaces_the_smallest_piece():
-    bins = packing.best_two_fit(np.array([60, 30, 20, 19]), 100)
-    assert sorted(map(sorted, bins)) == [[0, 2, 3], [1]]    # 60 + 30 leaves 10; 60 + 20 + 19 leaves 1
+    bins = packing.best_two_fit({60: 1, 30: 1, 20: 1, 19: 1}, 100)
+    assert bins == [({60: 1, 20: 1, 19: 1}, 1), ({30: 1}, 1)]    # 60 + 30 leaves 10; 60 + 20 + 19 leaves 1
+    many = packing.best_two_fit({60: 1000, 40: 700, 30: 5}, 100)
+    assert sum(times for _, times in many) == 1000 and len(many) < 5
+
+
+def test_packing_does_not_depend_on_files(spark, data_root):
+    docs = spark.read.parquet(f"{data_root}/sf0.01/documents.parquet").select("doc_id", "text")
+    packed = [packing.pack_documents(layout, packing.default_ranks()).agg(
+        F.countDistinct("sequence_id").alias("n"), F.sum("length").alias("tokens")).first()
+        for layout in (docs.coalesce(1), docs.repartition(50), docs.repartitionByRange(20, F.length("text")))]
+    assert len(set(packed)) == 1 and packed[0]["n"] <= packed[0]["tokens"] / 2048 + 1.5
+
+
+def test_spans_do_not_depend_on_batches(texts):
+    # Made-up texts; each pair shares 44 words, which is one run but fewer words than a passage.
+    shared = [" ".join(f"w{pair}x{i}" for i in range(44)) for pair in range(12)]
+    docs = texts([(2 * pair + copy, text) for pair, text in enumerate(shared) for copy in (0, 1)])
+    removed = [{r.doc_id for r in repeated_spans.remove_repeated_spans(docs.repartition(n)).where("n_removed > 0").collect()} for n in (1, 24)]
+    assert removed[0] == removed[1]
 
 
 def brute_values(text):
