@@ -372,7 +372,8 @@ def replay_holds(lines: DataFrame, null_aware: bool = False,
         rows.where(~F.col("_may_meet")),
         Record=F.when(complete, "valid").otherwise("held"), Batch_Date=written_on,
         Hold_Reason=F.coalesce("Hold_Reason", hold_reason()),
-        Left_On=F.when(~complete, next_day), Released=F.when(complete, False))
+        # Asked of the id too, so that Spark works out the next day for these few rows only.
+        Left_On=F.when(F.col(KEY).isNull() & ~complete, next_day), Released=F.when(complete, False))
 
     # The others, and what they meet in the hold, are written once to the shared
     # checkpoint folder, so reports that read the records twice don't work them out again.

@@ -27,8 +27,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakeshore.operators import hold as H
+from lakeshore.session import shared_work_dir
 from lakeshore.sources import delimited
 from lakeshore.sources.buckets import numbered_folders
+from lakeshore.sources.staging import stage_parquet
 
 # The lines of the open day, beside the record kinds of a replay.
 WAITING = "waiting"
@@ -56,8 +58,10 @@ def left_by(spark: SparkSession, out_root: str, before_batch: int | None = None)
 
 def process_batch(batch: DataFrame, batch_id: int, out_root: str, null_aware: bool = False) -> None:
     """Runs the days that one micro-batch of dump lines closes, and keeps the rest waiting."""
-    hold, waiting = left_by(batch.sparkSession, out_root, batch_id)
-    arrived = waiting.unionByName(H.with_batch_date(batch).select("Batch_Date", *H.SALE_COLUMNS))
+    spark = batch.sparkSession
+    hold, waiting = left_by(spark, out_root, batch_id)
+    # The replay reads the lines several times; the text files are read once.
+    arrived = stage_parquet(waiting.unionByName(H.with_batch_date(batch).select("Batch_Date", *H.SALE_COLUMNS)), shared_work_dir(spark))
     open_day = F.lit(arrived.agg(F.max("Batch_Date")).first()[0]).cast("date")
     records = H.replay_holds(arrived.where(F.col("Batch_Date") < open_day), null_aware=null_aware, initial_hold=hold)
     still_open = arrived.where(F.col("Batch_Date") == open_day).withColumn("Record", F.lit(WAITING))
