@@ -1,17 +1,20 @@
-"""Language-model scores from a hierarchical Pitman-Yor model.
-
-The next word depends on the latest short word before it (short words are
-mostly function words, so they tell the language and the kind of phrase).
-Each class of short words is a context restaurant; all of them share one
-parent restaurant over words, whose base is uniform over the vocabulary and
-one unknown word. A customer of the parent is a table of a context
-restaurant. Given everything else, the number of tables at which a word's n
-customers sit has the weights S(n, t) * a**t, with S the generalised Stirling
-numbers of the discount; Gibbs sweeps draw it word by word from these, and the
-predictive probabilities of several draws are averaged.
-
-Words are Spark's unit of work: each sweep is one pass over the table of word
-counts, and only one total per restaurant returns to the driver.
+"""Language-model scores from a hierarchical Pitman-Yor model of word triples.
+
+Each pair of preceding words is a restaurant that serves next words. Its parent
+is the restaurant of the last word alone, whose parent is the one restaurant
+over all words, with a base uniform over the vocabulary and one unknown word.
+Every table of a restaurant is a customer of its parent. Given the rest, the
+number of tables at which a word's n customers sit has the weights
+S(n, t) * a**t, with S the generalised Stirling numbers of the discount; Gibbs
+sweeps draw it from these, and the predictive probabilities of several draws
+are averaged. While tables are drawn, the smoothed frequency of the word stands
+for the parent's probability of it.
+
+Texts are gathered in blocks. A block sends each distinct word, pair or triple
+once, with its count, to the bucket of its restaurant; the bucket seats the
+customers of all blocks and answers each block in the order asked, so that no
+keys travel back. A restaurant with very many customers is split over several
+buckets by word, and its totals are summed where they are used.
 """
 
 from __future__ import annotations
@@ -23,109 +26,172 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakeshore.llm.common import bound_batches, held_out, staged
-from lakeshore.llm.words import laid_out, span_hashes, word_spans
+from lakeshore.llm.words import laid_out, mix, span_hashes, word_spans
 from lakeshore.sources.tables import read_table
 
-#: Classes of short words; class 0 is "no short word yet".
-CONTEXTS = 16
-SHORT_BYTES = 3
-DISCOUNT, STRENGTH = 0.8, 10.0
-#: Gibbs sweeps that only settle the totals, and draws that are averaged.
+#: Preceding words that the longest contexts have.
+DEPTH = 2
+DISCOUNT, STRENGTH = 0.8, 1.0
+#: Gibbs sweeps that only settle the tables, and draws that are averaged.
 SETTLING_SWEEPS, DRAWS = 2, 4
 #: Counts up to here are drawn exactly; larger ones are seated in growing groups.
 EXACT_COUNT = 32
-#: Tokens that share one list of distinct words while they travel.
-BLOCK_TOKENS = 2_000_000
+#: Tokens of a block, and about as many seats of a bucket.
+BLOCK_TOKENS = 1_000_000
 FOLDS = 10
 BASE_WEIGHT = 0.1
 END = np.uint64(0)
-#: A word's probability in one context, as packed for its way to the texts.
-KNOWN = np.dtype([("context", "u1"), ("chance", "<f4")])
+#: Stands for no word; asks for the totals of a restaurant's part.
+NO_WORD = np.uint64(2**64 - 1)
 SCORE_SCHEMA = ("doc_id long, held_out boolean, n_tokens long, n_known long, train_tokens long, "
                 "base_score double, score double")
+BLOCK_SCHEMA = "block long, doc_id array<long>, held_out array<boolean>, n_tokens array<long>, tokens binary, words binary"
+REQUEST_SCHEMA = "bucket long, block long, places binary, sizes binary, words binary, n binary, chance binary"
+ANSWER_SCHEMA = "depth int, block long, bucket long, own binary, tables binary, totals binary, customers long, seated double"
+
+
+def _packed(values: np.ndarray) -> bytes:
+    import zstandard
+
+    return zstandard.ZstdCompressor(level=1).compress(values.tobytes())
+
+
+def _unpacked(columns, kind: str) -> np.ndarray:
+    """The arrays of all rows of a binary column, one after another."""
+    import zstandard
+
+    unpack = zstandard.ZstdDecompressor().decompress
+    return np.frombuffer(b"".join(unpack(value) for value in columns.to_pylist()), kind)
+
+
+def _table(schema: str, rows: list[tuple]):
+    import pyarrow as pa
+
+    kinds = {"int": pa.int32(), "long": pa.int64(), "double": pa.float64(), "boolean": pa.bool_(), "binary": pa.binary(),
+             "array<long>": pa.list_(pa.int64()), "array<boolean>": pa.list_(pa.bool_())}
+    fields = [field.split(" ") for field in schema.split(", ")]
+    columns = list(zip(*rows)) if rows else [()] * len(fields)
+    return pa.table({name: pa.array(column, kinds[kind]) for (name, kind), column in zip(fields, columns)})
 
 
 def _blocks(docs: DataFrame) -> DataFrame:
-    """Documents as numbers into a block's list of distinct words."""
+    """Documents as numbers into a block's sorted list of distinct words."""
 
     def number(batches: Iterator) -> Iterator:
-        import pyarrow as pa
-        import zstandard
         from pyspark import TaskContext
 
         block = TaskContext.get().partitionId() << 32
         held: list[tuple] = []
 
-        def flush() -> pa.RecordBatch:
+        def flush() -> Iterator:
             nonlocal block, held
-            tokens, short = (np.concatenate([part[i] for part in held]) for i in (2, 3))
-            words, first, where = np.unique(tokens, return_index=True, return_inverse=True)
-            row = [block, [x for part in held for x in part[0]], [x for part in held for x in part[1]],
-                   np.concatenate([part[4] for part in held]).tolist(),
-                   zstandard.ZstdCompressor(level=1).compress(where.astype("<u4").tobytes()), words.tobytes(),
-                   short[first].tobytes()]
+            words, where = np.unique(np.concatenate([part[2] for part in held]), return_inverse=True)
+            lengths = np.concatenate([part[3] for part in held]).tolist()
+            yield from _table(BLOCK_SCHEMA, [(block, [x for part in held for x in part[0]], [x for part in held for x in part[1]],
+                                              lengths, _packed(where.astype("<u4")), words.tobytes())]).to_batches()
             block, held = block + 1, []
-            return pa.RecordBatch.from_arrays([pa.array([value], kind) for value, kind in zip(row, types)], names)
 
-        types = [pa.int64(), pa.list_(pa.int64()), pa.list_(pa.bool_()), pa.list_(pa.int64()), *[pa.binary()] * 3]
-        names = ["block", "doc_id", "held_out", "n_tokens", "tokens", "words", "classes"]
         for batch in batches:
             if len(batch):
                 held.append((batch.column(0).to_pylist(), batch.column(1).to_pylist(), *_tokens(batch.column(2))))
             if sum(len(part[2]) for part in held) >= BLOCK_TOKENS:
-                yield flush()
+                yield from flush()
         if held:
-            yield flush()
+            yield from flush()
 
-    return staged(docs.mapInArrow(number, "block long, doc_id array<long>, held_out array<boolean>, n_tokens array<long>, "
-                                          "tokens binary, words binary, classes binary"))
+    return staged(docs.mapInArrow(number, BLOCK_SCHEMA))
 
 
-def _tokens(column) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Word hashes with an END after each text, each word's class if it is short, tokens per text."""
+def _tokens(column) -> tuple[np.ndarray, np.ndarray]:
+    """Word hashes with an END after each text, and tokens per text."""
     data, at = laid_out(column)
     starts, ends = word_spans(data)
-    words = np.maximum(span_hashes(data, starts, ends, fold_case=True), np.uint64(1))
-    classes = np.where(ends - starts <= SHORT_BYTES, words % np.uint64(CONTEXTS - 1) + np.uint64(1), 0).astype(np.uint8)
+    words = np.clip(span_hashes(data, starts, ends, fold_case=True), np.uint64(1), NO_WORD - np.uint64(1))
     bounds = np.searchsorted(starts, at)
-    return np.insert(words, bounds[1:], END), np.insert(classes, bounds[1:], 0), np.diff(bounds) + 1
+    return np.insert(words, bounds[1:], END), np.diff(bounds) + 1
 
 
-def _unpack(tokens: bytes, classes: bytes, lengths: list[int]) -> tuple[np.ndarray, np.ndarray]:
-    """Word numbers of a block's tokens, and the context class of each token."""
-    import zstandard
+class Block:
+    """The texts of one block as numbers into ``words``."""
 
-    where = np.frombuffer(zstandard.ZstdDecompressor().decompress(tokens), "<u4")
-    own = np.frombuffer(classes, np.uint8)[where]
-    # The latest short word before a token, not looking past the start of its text.
-    at = np.arange(len(where))
-    latest = np.maximum.accumulate(np.where(own > 0, at, -1))
-    before = np.concatenate(([-1], latest[:-1]))
-    start = np.repeat(np.cumsum(lengths) - lengths, lengths)
-    return where, np.where(before >= start, own[before], 0)
+    def __init__(self, table):
+        row = {name: table[name][0] for name in table.column_names}
+        self.id, self.doc_id, self.held_out = row["block"].as_py(), row["doc_id"].values, row["held_out"].values
+        self.lengths = row["n_tokens"].values.to_numpy()
+        self.words = np.frombuffer(row["words"].as_py(), np.uint64)
+        self.tokens = _unpacked(table["tokens"], "<u4").astype(np.int64)
+        self.starts = np.cumsum(self.lengths) - self.lengths
+        self.training = np.repeat(~self.held_out.to_numpy(zero_copy_only=False), self.lengths)
 
+    def before(self, tokens: np.ndarray) -> np.ndarray:
+        """What precedes each of ``tokens``; before a text stands END, which is word 0."""
+        shifted = np.concatenate(([0], tokens[:-1]))
+        shifted[self.starts] = 0
+        return shifted
 
-def _word_counts(blocks: DataFrame) -> DataFrame:
-    """word and its ``seats``: how often the training texts have it in each context."""
 
-    def count(batches: Iterator) -> Iterator:
-        import pyarrow as pa
+class Seats:
+    """The distinct (context, word) pairs of a block, and how they are spread over buckets.
 
-        for batch in batches:
-            for row in batch.to_pylist():
-                lengths = np.array(row["n_tokens"])
-                where, context = _unpack(row["tokens"], row["classes"], lengths)
-                training = np.repeat(~np.array(row["held_out"], bool), lengths)
-                pairs, n = np.unique(where[training].astype(np.int64) * CONTEXTS + context[training], return_counts=True)
-                words = np.frombuffer(row["words"], np.int64)
-                yield pa.RecordBatch.from_arrays([pa.array(words[pairs // CONTEXTS]),
-                                                  pa.array((pairs % CONTEXTS).astype(np.int32)), pa.array(n.astype(np.int64))],
-                                                 ["word", "context", "n"])
-
-    pairs = blocks.select("held_out", "n_tokens", "tokens", "words", "classes").mapInArrow(
-        count, "word long, context int, n long")
-    return staged(pairs.groupBy("word", "context").agg(F.sum("n").alias("n"))
-                  .groupBy("word").agg(F.sum("n").alias("n"), F.collect_list(F.struct("context", "n")).alias("seats")))
+    ``counts`` has how often each word of the block occurs in all training texts.
+    """
+
+    def __init__(self, block: Block, depth: int, counts: np.ndarray | None, buckets: int):
+        words = len(block.words)
+        if depth == 0:      # one restaurant, split over all buckets
+            self.of_token, self.word, self.first = block.tokens, np.arange(words), None
+            self.context, names, parts = np.zeros(words, np.int64), np.zeros(1, np.uint64), np.array([buckets])
+        else:
+            context = last = block.before(block.tokens)
+            names, most = mix(block.words + np.uint64(1)), counts
+            if depth == 2:
+                pairs, context = np.unique(block.before(last) * words + last, return_inverse=True)
+                names = mix(names[pairs // words] * np.uint64(3) + names[pairs % words])
+                most = np.minimum(counts[pairs // words], counts[pairs % words])
+            parts = 1 + (most // BLOCK_TOKENS).astype(np.int64)
+            keys, self.first, self.of_token = np.unique(context * words + block.tokens, return_index=True, return_inverse=True)
+            self.context, self.word = keys // words, keys % words
+        self.parts, self.contexts = parts, len(names)
+        dishes = block.words[self.word]
+        part = mix(dishes) % parts[self.context].astype(np.uint64)
+        # Every part of a split context is asked for its totals, whether or not the block has words there.
+        split = np.flatnonzero(parts > 1) if depth else np.empty(0, np.int64)
+        asked = np.repeat(split, parts[split])
+        nth = np.arange(len(asked)) - np.repeat(np.cumsum(parts[split]) - parts[split], parts[split])
+        self.owner = np.concatenate((self.context, asked))
+        self.dishes = np.concatenate((dishes, np.full(len(asked), NO_WORD)))
+        place = mix(names[self.owner] + np.concatenate((part, nth.astype(np.uint64))) * np.uint64(0x9E3779B97F4A7C15))
+        bucket = (place % np.uint64(buckets)).astype(np.int64)
+        self.order = np.lexsort((place, bucket))
+        self.place, self.bucket = place[self.order], bucket[self.order]
+        self.runs = np.flatnonzero(np.concatenate(([True], self.place[1:] != self.place[:-1])))
+
+    def requests(self, block: int, n: np.ndarray, chance: np.ndarray) -> list[tuple]:
+        """Rows of REQUEST_SCHEMA for seats with ``n`` customers; ``chance`` is that of each word of the block."""
+        extra = len(self.order) - len(n)
+        n = np.concatenate((n, np.zeros(extra, np.int64)))[self.order].astype("<u8")
+        scaled = np.concatenate((chance[self.word] * self.parts[self.context], np.ones(extra)))[self.order]
+        steps = np.clip(np.round(-4 * np.log2(scaled)), 0, 255).astype(np.uint8)
+        dishes, sizes = self.dishes[self.order], np.diff(np.append(self.runs, len(self.order))).astype("<u4")
+        edges = np.flatnonzero(np.concatenate(([True], self.bucket[1:] != self.bucket[:-1], [True])))
+        rows = []
+        for a, b in zip(edges, edges[1:]):
+            i, j = np.searchsorted(self.runs, (a, b))
+            rows.append((int(self.bucket[a]), block, _packed(self.place[self.runs[i:j]]), _packed(sizes[i:j]),
+                         _packed(dishes[a:b]), _packed(n[a:b]), _packed(steps[a:b])))
+        return rows
+
+    def read(self, answers, column: str, kind: str) -> np.ndarray:
+        """An answered column per seat."""
+        values = np.empty(len(self.order), kind)
+        values[self.order] = _unpacked(answers[column], kind)
+        return values[:len(self.word)]
+
+    def totals(self, answers) -> tuple[np.ndarray, np.ndarray]:
+        """Customers and tables of each context."""
+        found = _unpacked(answers["totals"], "<f8").reshape(-1, 2)
+        owner = self.owner[self.order[self.runs]]
+        return np.bincount(owner, found[:, 0], self.contexts), np.bincount(owner, found[:, 1], self.contexts)
 
 
 def log_stirling(most: int, discount: float) -> np.ndarray:
@@ -157,96 +223,63 @@ def draw_tables(n: np.ndarray, mass: np.ndarray, stirling: np.ndarray, rng: np.r
     return tables
 
 
-class Restaurants:
-    """Customers and tables of every context restaurant, and of their parent (last entry)."""
+def _seated(requests: DataFrame, depth: int, sweeps: bool = True) -> DataFrame:
+    """Answers to ``requests``: per seat what its own customers weigh and the tables it sends to the parent.
 
-    def __init__(self, customers: np.ndarray, tables: np.ndarray, vocabulary: int):
-        self.customers, self.tables, self.vocabulary = customers.astype(float), tables.astype(float), vocabulary
-        #: Chance that the next customer gets a dish from the level above.
-        self.above = (STRENGTH + DISCOUNT * self.tables) / (STRENGTH + self.customers)
-        self.unknown = self.above[-1] / (vocabulary + 1)
-
-    def sweep(self, word: np.ndarray, context: np.ndarray, n: np.ndarray, words: int, stirling: np.ndarray,
-              rng: np.random.Generator, rounds: int) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
-        """Draws of (tables per seat, tables per word at the parent, parent's probability per word)."""
-        chance = np.full(words, self.unknown) + 1 / (STRENGTH + self.customers[-1])
-        for _ in range(rounds):
-            tables = draw_tables(n, (STRENGTH + DISCOUNT * self.tables[context]) * chance[word], stirling, rng)
-            sent = np.bincount(word, tables, words).astype(np.int64)
-            parent = draw_tables(sent, np.full(words, self.above[-1] * (STRENGTH + self.customers[-1]) / (self.vocabulary + 1)),
-                                 stirling, rng)
-            chance = (sent - DISCOUNT * parent) / (STRENGTH + self.customers[-1]) + self.unknown
-            yield tables, parent, chance
-
-
-def _flat(batch, words: int, seats: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.random.Generator]:
-    lists = batch.column(seats)
-    context, n = (part.to_numpy(zero_copy_only=False) for part in lists.flatten().flatten())
-    owner = np.repeat(np.arange(len(batch)), lists.value_lengths().to_numpy(zero_copy_only=False))
-    seed = int(batch.column(words)[0].as_py()) & 0xFFFFFFFF if len(batch) else 0
-    return owner, context, n, np.random.default_rng(seed)
-
-
-def _settle(counts: DataFrame) -> tuple[Restaurants, int]:
-    """Totals of all restaurants after the settling sweeps, and the number of training tokens."""
-    stirling = log_stirling(EXACT_COUNT, DISCOUNT)
-    sizes = counts.select(F.explode("seats").alias("s")).groupBy("s.context").agg(F.sum("s.n").alias("n"), F.count("*").alias("t"))
-    customers, tables = np.zeros(CONTEXTS + 1), np.zeros(CONTEXTS + 1)
-    for row in sizes.collect():     # one row per context
-        customers[row["context"]], tables[row["context"]] = row["n"], row["t"]
-    tokens, vocabulary = int(customers.sum()), counts.count()
-    customers[-1], tables[-1] = tables.sum(), vocabulary
-    for _ in range(SETTLING_SWEEPS if vocabulary else 0):
-        state = Restaurants(customers, tables, vocabulary)
-
-        def sweep(batches: Iterator, state=state) -> Iterator:
-            import pyarrow as pa
-
-            total = np.zeros(CONTEXTS + 1, np.int64)
-            for batch in batches:
-                if len(batch):
-                    word, context, n, rng = _flat(batch, 0, 1)
-                    for seats, parent, _ in state.sweep(word, context, n, len(batch), stirling, rng, 2):
-                        pass
-                    total[:-1] += np.bincount(context, seats, CONTEXTS).astype(np.int64)
-                    total[-1] += parent.sum()
-            yield pa.RecordBatch.from_arrays([pa.array(np.arange(CONTEXTS + 1, dtype=np.int32)), pa.array(total)],
-                                             ["context", "tables"])
-
-        drawn = counts.select("word", "seats").mapInArrow(sweep, "context int, tables long")
-        for row in drawn.groupBy("context").agg(F.sum("tables").alias("tables")).collect():
-            tables[row["context"]] = row["tables"]
-        customers[-1] = tables[:-1].sum()
-    return Restaurants(customers, tables, vocabulary), tokens
-
-
-def _word_model(counts: DataFrame, state: Restaurants) -> DataFrame:
-    """word, n, the parent's probability of it, and ``known``: its probability in each context that has it."""
+    Of the blocks that ask for a seat, the first with customers there gets the
+    tables. Without ``sweeps`` a seat has one table and weighs its customers.
+    """
     stirling = log_stirling(EXACT_COUNT, DISCOUNT)
 
-    def predict(batches: Iterator) -> Iterator:
-        import pyarrow as pa
-
-        for batch in batches:
-            if not len(batch):
-                continue
-            word, context, n, rng = _flat(batch, 0, 2)
-            parent_chance, chance = np.zeros(len(batch)), np.zeros(len(word))
-            for i, (tables, _, above) in enumerate(state.sweep(word, context, n, len(batch), stirling, rng, DRAWS + 1)):
-                if i:       # the first draw only leaves the starting point
-                    parent_chance += above / DRAWS
-                    own = (n - DISCOUNT * tables) / (STRENGTH + state.customers[context])
-                    chance += (own + state.above[context] * above[word]) / DRAWS
-            seats = np.empty(len(word), KNOWN)
-            seats["context"], seats["chance"] = context, chance
-            ends = np.concatenate(([0], np.cumsum(np.bincount(word, minlength=len(batch))))) * KNOWN.itemsize
-            known = pa.BinaryArray.from_buffers(pa.binary(), len(batch), [
-                None, pa.py_buffer(ends.astype(np.int32).tobytes()), pa.py_buffer(seats.tobytes())])
-            yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), pa.array(parent_chance.astype(np.float32)), known],
-                                             ["word", "n", "above", "known"])
-
-    return counts.select("word", "n", "seats").mapInArrow(
-        predict, "word long, n long, above float, known binary")
+    def seat(table):
+        table = table.sort_by("block")
+        names, sizes = _unpacked(table["places"], np.uint64), _unpacked(table["sizes"], "<u4")
+        run_names, run_of = np.unique(names, return_inverse=True)
+        dishes, n = _unpacked(table["words"], np.uint64), _unpacked(table["n"], "<u8").astype(np.int64)
+        keys = mix(np.repeat(names, sizes) + mix(dishes) * np.uint64(5))
+        _, first, seats = np.unique(keys, return_index=True, return_inverse=True)
+        place = np.repeat(run_of, sizes)[first]
+        chance = 2.0 ** (_unpacked(table["chance"], np.uint8)[first] / -4.0)
+        customers = np.bincount(seats, n, len(first)).astype(np.int64)
+        tables = np.minimum(customers, 1)
+        weight, mean = customers.astype(float), tables.astype(float)
+        if sweeps:
+            rng = np.random.default_rng(table["bucket"][0].as_py())
+            mean = np.zeros(len(first))
+            for i in range(SETTLING_SWEEPS + DRAWS):
+                taken = np.bincount(place, tables, len(run_names))[place]
+                tables = draw_tables(customers, (STRENGTH + DISCOUNT * taken) * chance, stirling, rng)
+                mean += tables * (i >= SETTLING_SWEEPS) / DRAWS
+            weight = customers - DISCOUNT * mean
+        with_customers = np.flatnonzero(n)
+        _, at = np.unique(seats[with_customers], return_index=True)
+        takes = with_customers[at]
+        sent, averaged = np.zeros(len(n), "<u4"), np.zeros(len(n))
+        sent[takes], averaged[takes] = tables[seats[takes]], mean[seats[takes]]
+        totals = np.stack([np.bincount(place, customers, len(run_names)), np.bincount(place, mean, len(run_names))], 1)[run_of]
+        rows, a, i = [], 0, 0
+        own = weight.astype("<f4" if sweeps else "<f8")[seats]
+        for block, bucket, run in zip(table["block"].to_pylist(), table["bucket"].to_pylist(), table["sizes"]):
+            asked = _unpacked(_column(run), "<u4")
+            b, j = a + int(asked.sum()), i + len(asked)
+            rows.append((depth, block, bucket, _packed(own[a:b]), _packed(sent[a:b]), _packed(totals[i:j]),
+                         int(n[a:b].sum()), float(averaged[a:b].sum())))
+            a, i = b, j
+        return _table(ANSWER_SCHEMA, rows)
+
+    return staged(requests.groupBy("bucket").applyInArrow(seat, ANSWER_SCHEMA))
+
+
+def _column(value):
+    import pyarrow as pa
+
+    return pa.array([value.as_py()], pa.binary())
+
+
+def _sums(answers: DataFrame) -> tuple[int, float]:
+    """Customers and tables of all restaurants of a depth together."""
+    row = answers.agg(F.sum("customers").alias("customers"), F.sum("seated").alias("tables")).first()
+    return row["customers"] or 0, row["tables"] or 0.0
 
 
 def score_documents(docs: DataFrame, folds: int = FOLDS) -> DataFrame:
@@ -255,62 +288,95 @@ def score_documents(docs: DataFrame, folds: int = FOLDS) -> DataFrame:
     Scores are log10 probabilities of the whole text, its end counted as a
     token; ``base_score`` is that of smoothed word counts. Documents whose id
     is held out are scored but not learned from. Null texts are empty texts;
-    repeated rows count as often as they occur; other columns are ignored.
+    repeated rows count as often as they occur; other columns are ignored. An
+    empty table gives no rows.
     """
     bound_batches(docs.sparkSession)
     blocks = _blocks(docs.select(F.col("doc_id").cast("long").alias("doc_id"),
                                  F.coalesce(held_out("doc_id", folds), F.lit(False)).alias("held_out"), "text"))
-    counts = _word_counts(blocks)
-    state, train_tokens = _settle(counts)
+    total = blocks.select(F.explode("n_tokens").alias("n")).agg(F.sum("n")).first()[0] or 0
+    buckets = 1 + total // BLOCK_TOKENS
+
+    def of_depth(answers, depth: int):
+        import pyarrow.compute as pc
+
+        return answers.filter(pc.equal(answers["depth"], depth)).sort_by("bucket")
 
-    def ask(batches: Iterator) -> Iterator:
+    def count(batches: Iterator) -> Iterator:
         import pyarrow as pa
 
         for batch in batches:
-            for block, words in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
-                words = np.frombuffer(words, np.int64)
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(words), pa.array(np.full(len(words), block)), pa.array(np.arange(len(words), dtype=np.int32))],
-                    ["word", "block", "place"])
-
-    asked = blocks.select("block", "words").mapInArrow(ask, "word long, block long, place int")
-    answers = asked.join(_word_model(counts, state), "word").select("block", "place", "n", "above", "known")
+            for i in range(len(batch)):
+                block = Block(pa.Table.from_batches([batch.slice(i, 1)]))
+                words = len(block.words)
+                n = np.bincount(block.tokens[block.training], minlength=words)
+                rows = Seats(block, 0, None, buckets).requests(block.id, n, np.ones(words))
+                yield from _table(REQUEST_SCHEMA, rows).to_batches()
+
+    # Depth -1 holds the plain counts of words.
+    counted = _seated(blocks.mapInArrow(count, REQUEST_SCHEMA), -1, sweeps=False)
+    train_tokens, vocabulary = _sums(counted)
+
+    def frequency(counts: np.ndarray) -> np.ndarray:
+        return (counts + BASE_WEIGHT) / (train_tokens + BASE_WEIGHT * (vocabulary + 1))
+
+    def ask(depth: int):
+        """Sends a depth's customers: the training tokens, or the tables of the next longer contexts."""
+        def requests(block, answers):
+            block = Block(block)
+            counts = Seats(block, 0, None, buckets).read(of_depth(answers, -1), "own", "<f8")
+            seats = Seats(block, depth, counts, buckets)
+            if depth == DEPTH:
+                n = np.bincount(seats.of_token[block.training], minlength=len(seats.word))
+            else:
+                longer = Seats(block, depth + 1, counts, buckets)
+                tables = longer.read(of_depth(answers, depth + 1), "tables", "<u4")
+                n = np.bincount(seats.of_token[longer.first], tables, len(seats.word)).astype(np.int64)
+            chance = frequency(counts) if depth else np.full(len(counts), 1 / (vocabulary + 1))
+            return _table(REQUEST_SCHEMA, seats.requests(block.id, n, chance))
+
+        return requests
+
+    def with_answers(answers: DataFrame, function, schema: str) -> DataFrame:
+        return blocks.groupBy("block").cogroup(answers.groupBy("block")).applyInArrow(function, schema)
+
+    needed = ["depth", "block", "bucket", "own", "tables"]
+    counts = counted.select("depth", "block", "bucket", "own", F.lit(None).cast("binary").alias("tables"))
+    levels = [counted]
+    for depth in range(DEPTH, -1, -1):
+        tables = levels[-1].withColumn("own", F.lit(None).cast("binary")).select(needed)
+        known = counts if depth == DEPTH else counts.unionByName(tables)
+        levels.append(_seated(with_answers(known, ask(depth), REQUEST_SCHEMA), depth))
+    customers, seated = _sums(levels[-1])
 
     def score(block, answers):
-        """Scores of one block's documents, from what is known of its words."""
         import pyarrow as pa
-        import pyarrow.compute as pc
 
-        row = {name: block[name][0] for name in block.column_names}
-        lengths = np.array(row["n_tokens"].as_py())
-        where, context = _unpack(row["tokens"].as_py(), row["classes"].as_py(), lengths)
-        words = len(row["classes"].as_py())
-        n, above = np.zeros(words), np.full(words, state.unknown)
-        table = None
-        if answers.num_rows:
-            place, found, chance, known = (answers[name].combine_chunks() for name in ("place", "n", "above", "known"))
-            place = place.to_numpy()
-            n[place], above[place] = found.to_numpy(), chance.to_numpy()
-            seats = np.frombuffer(b"".join(known.to_pylist()), KNOWN)
-            owned = pc.binary_length(known).to_numpy() // KNOWN.itemsize
-            keys = np.repeat(place, owned).astype(np.int64) * CONTEXTS + seats["context"]
-            order = np.argsort(keys)
-            table = keys[order], seats["chance"][order].astype(float)
-        chance = state.above[context] * above[where]
-        if table is not None and len(table[0]):
-            wanted = where.astype(np.int64) * CONTEXTS + context
-            at = np.minimum(np.searchsorted(table[0], wanted), len(table[0]) - 1)
-            chance = np.where(table[0][at] == wanted, table[1][at], chance)
-        base = np.log10((n + BASE_WEIGHT) / (train_tokens + BASE_WEIGHT * (state.vocabulary + 1)))[where]
-        start = np.cumsum(lengths) - lengths
-        total = lambda values: np.add.reduceat(values, start)
+        block = Block(block)
+        words = Seats(block, 0, None, buckets)
+        counts = words.read(of_depth(answers, -1), "own", "<f8")
+        chance = words.read(of_depth(answers, 0), "own", "<f4") + (STRENGTH + DISCOUNT * seated) / (vocabulary + 1)
+        chance, shorter = chance / (STRENGTH + customers), words
+        for depth in range(1, DEPTH + 1):
+            found, seats = of_depth(answers, depth), Seats(block, depth, counts, buckets)
+            guests, tables = (total[seats.context] for total in seats.totals(found))
+            above = chance[shorter.of_token[seats.first]]
+            chance = (seats.read(found, "own", "<f4") + (STRENGTH + DISCOUNT * tables) * above) / (STRENGTH + guests)
+            shorter = seats
+
+        def per_text(values: np.ndarray):
+            return pa.array(np.add.reduceat(values, block.starts))
+
         return pa.Table.from_arrays(
-            [row["doc_id"].values, row["held_out"].values, pa.array(lengths), pa.array(total((n[where] > 0).astype(np.int64))),
-             pa.array(np.full(len(lengths), train_tokens)), pa.array(total(base)), pa.array(total(np.log10(chance)))],
+            [block.doc_id, block.held_out, pa.array(block.lengths), per_text((counts > 0).astype(np.int64)[block.tokens]),
+             pa.array(np.full(len(block.lengths), train_tokens)), per_text(np.log10(frequency(counts))[block.tokens]),
+             per_text(np.log10(chance)[shorter.of_token])],
             ["doc_id", "held_out", "n_tokens", "n_known", "train_tokens", "base_score", "score"])
 
-    numbered = blocks.select("block", "doc_id", "held_out", "n_tokens", "tokens", "classes")
-    return numbered.groupBy("block").cogroup(answers.groupBy("block")).applyInArrow(score, SCORE_SCHEMA)
+    answers = levels[0].select(*needed[:-1], "totals")
+    for level in levels[1:]:
+        answers = answers.unionByName(level.select(*needed[:-1], "totals"))
+    return with_answers(answers, score, SCORE_SCHEMA)
 
 
 def document_perplexity(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -1,6 +1,7 @@
 """Text operators against brute-force versions over small rows made up for the tests."""
 
 import hashlib
+import itertools
 import random
 import re
 import zlib
@@ -240,6 +241,39 @@ def test_language_model_counts_and_perplexity(texts):
         assert r.base_score == pytest.approx(base) and r.score < 0
 
 
+def held_out_ids(count):
+    return list(itertools.islice((i for i in itertools.count(10_000) if zlib.crc32(str(i).encode()) % 10 == 0), count))
+
+
+def test_language_model_probabilities_sum_to_one(texts, monkeypatch):
+    monkeypatch.setattr(pitman_yor, "BLOCK_TOKENS", 700)    # several blocks, and contexts split over buckets
+    rng = random.Random(3)
+    learned = [(i, " ".join(rng.choices("ab", k=rng.choice([0, 1, 1, 2])))) for i in range(3000)]
+    every = [" ".join(words) for k in range(8) for words in itertools.product("abz", repeat=k)]    # z is never learned
+    ids = held_out_ids(len(every))
+    found = pitman_yor.score_documents(texts([*learned, *zip(ids, every)]).repartition(3)).where("doc_id >= 10000").collect()
+    # Longer texts than these have hardly any probability left.
+    assert sum(10 ** r.score for r in found) == pytest.approx(1, abs=1e-3)
+
+
+def test_language_model_knows_word_order(texts):
+    rng = random.Random(4)
+    after = {f"w{i}": rng.sample(range(60), 3) for i in range(60)}
+
+    def text():
+        words = ["w0"]
+        while len(words) < 60:
+            words.append(f"w{rng.choice(after[words[-1]])}")
+        return words
+
+    tried = [text() for _ in range(10)]
+    shuffled = [rng.sample(words, len(words)) for words in tried]
+    ids = held_out_ids(20)
+    rows = [(i, " ".join(text())) for i in range(300)] + list(zip(ids, map(" ".join, tried + shuffled)))
+    score = {r.doc_id: r.score for r in pitman_yor.score_documents(texts(rows)).collect()}
+    assert all(score[a] > score[b] + 20 for a, b in zip(ids[:10], ids[10:]))
+
+
 def test_stirling_numbers_count_seatings():
     table = np.exp(pitman_yor.log_stirling(3, 0.5))
     assert table[3, 1:4] == pytest.approx([0.5 * 1.5, 0.5 + 1.0, 1.0])
