@@ -43,25 +43,36 @@ BASE_WEIGHT = 0.1
 END = np.uint64(0)
 #: Stands for no word; asks for the totals of a restaurant's part.
 NO_WORD = np.uint64(2**64 - 1)
+#: Bits left out of hashes on their way: 48 tell the restaurants of a bucket apart, 40 the words of a restaurant.
+PLACE_SHIFT, DISH_SHIFT = np.uint64(16), np.uint64(24)
 SCORE_SCHEMA = ("doc_id long, held_out boolean, n_tokens long, n_known long, train_tokens long, "
                 "base_score double, score double")
 BLOCK_SCHEMA = "block long, doc_id array<long>, held_out array<boolean>, n_tokens array<long>, tokens binary, words binary"
+TOTALS = np.dtype([("customers", "<f4"), ("tables", "<f4")])
 REQUEST_SCHEMA = "bucket long, block long, places binary, sizes binary, words binary, n binary, chance binary"
 ANSWER_SCHEMA = "depth int, block long, bucket long, own binary, tables binary, totals binary, customers long, seated double"
 
 
-def _packed(values: np.ndarray) -> bytes:
+def _packed(values: np.ndarray, ascending: bool = False) -> bytes:
+    """Compressed values, first bytes first; ascending ones as differences."""
     import zstandard
 
-    return zstandard.ZstdCompressor(level=1).compress(values.tobytes())
+    if ascending:
+        values = np.diff(values, prepend=values.dtype.type(0))
+    planes = np.ascontiguousarray(values).view(np.uint8).reshape(len(values), -1).T
+    return zstandard.ZstdCompressor(level=1).compress(planes.tobytes())
 
 
-def _unpacked(columns, kind: str) -> np.ndarray:
+def _unpacked(columns, kind: str | type, ascending: bool = False) -> np.ndarray:
     """The arrays of all rows of a binary column, one after another."""
     import zstandard
 
-    unpack = zstandard.ZstdDecompressor().decompress
-    return np.frombuffer(b"".join(unpack(value) for value in columns.to_pylist()), kind)
+    unpack, size = zstandard.ZstdDecompressor().decompress, np.dtype(kind).itemsize
+    parts = [np.ascontiguousarray(np.frombuffer(unpack(value), np.uint8).reshape(size, -1).T).view(kind).ravel()
+             for value in columns.to_pylist()]
+    if ascending:
+        parts = [np.cumsum(part, dtype=kind) for part in parts]
+    return np.concatenate(parts) if parts else np.empty(0, kind)
 
 
 def _table(schema: str, rows: list[tuple]):
@@ -88,7 +99,7 @@ def _blocks(docs: DataFrame) -> DataFrame:
             words, where = np.unique(np.concatenate([part[2] for part in held]), return_inverse=True)
             lengths = np.concatenate([part[3] for part in held]).tolist()
             yield from _table(BLOCK_SCHEMA, [(block, [x for part in held for x in part[0]], [x for part in held for x in part[1]],
-                                              lengths, _packed(where.astype("<u4")), words.tobytes())]).to_batches()
+                                              lengths, _packed(where.astype("<u4")), _packed(words, ascending=True))]).to_batches()
             block, held = block + 1, []
 
         for batch in batches:
@@ -118,7 +129,7 @@ class Block:
         row = {name: table[name][0] for name in table.column_names}
         self.id, self.doc_id, self.held_out = row["block"].as_py(), row["doc_id"].values, row["held_out"].values
         self.lengths = row["n_tokens"].values.to_numpy()
-        self.words = np.frombuffer(row["words"].as_py(), np.uint64)
+        self.words = _unpacked(table["words"], np.uint64, ascending=True)
         self.tokens = _unpacked(table["tokens"], "<u4").astype(np.int64)
         self.starts = np.cumsum(self.lengths) - self.lengths
         self.training = np.repeat(~self.held_out.to_numpy(zero_copy_only=False), self.lengths)
@@ -172,12 +183,12 @@ class Seats:
         n = np.concatenate((n, np.zeros(extra, np.int64)))[self.order].astype("<u8")
         scaled = np.concatenate((chance[self.word] * self.parts[self.context], np.ones(extra)))[self.order]
         steps = np.clip(np.round(-4 * np.log2(scaled)), 0, 255).astype(np.uint8)
-        dishes, sizes = self.dishes[self.order], np.diff(np.append(self.runs, len(self.order))).astype("<u4")
+        dishes, sizes = mix(self.dishes[self.order]) >> DISH_SHIFT, np.diff(np.append(self.runs, len(self.order))).astype("<u4")
         edges = np.flatnonzero(np.concatenate(([True], self.bucket[1:] != self.bucket[:-1], [True])))
         rows = []
         for a, b in zip(edges, edges[1:]):
             i, j = np.searchsorted(self.runs, (a, b))
-            rows.append((int(self.bucket[a]), block, _packed(self.place[self.runs[i:j]]), _packed(sizes[i:j]),
+            rows.append((int(self.bucket[a]), block, _packed(self.place[self.runs[i:j]] >> PLACE_SHIFT, ascending=True), _packed(sizes[i:j]),
                          _packed(dishes[a:b]), _packed(n[a:b]), _packed(steps[a:b])))
         return rows
 
@@ -189,9 +200,9 @@ class Seats:
 
     def totals(self, answers) -> tuple[np.ndarray, np.ndarray]:
         """Customers and tables of each context."""
-        found = _unpacked(answers["totals"], "<f8").reshape(-1, 2)
+        found = _unpacked(answers["totals"], TOTALS)
         owner = self.owner[self.order[self.runs]]
-        return np.bincount(owner, found[:, 0], self.contexts), np.bincount(owner, found[:, 1], self.contexts)
+        return tuple(np.bincount(owner, found[name], self.contexts) for name in TOTALS.names)
 
 
 def log_stirling(most: int, discount: float) -> np.ndarray:
@@ -233,7 +244,7 @@ def _seated(requests: DataFrame, depth: int, sweeps: bool = True) -> DataFrame:
 
     def seat(table):
         table = table.sort_by("block")
-        names, sizes = _unpacked(table["places"], np.uint64), _unpacked(table["sizes"], "<u4")
+        names, sizes = _unpacked(table["places"], np.uint64, ascending=True), _unpacked(table["sizes"], "<u4")
         run_names, run_of = np.unique(names, return_inverse=True)
         dishes, n = _unpacked(table["words"], np.uint64), _unpacked(table["n"], "<u8").astype(np.int64)
         keys = mix(np.repeat(names, sizes) + mix(dishes) * np.uint64(5))
@@ -256,7 +267,8 @@ def _seated(requests: DataFrame, depth: int, sweeps: bool = True) -> DataFrame:
         takes = with_customers[at]
         sent, averaged = np.zeros(len(n), "<u4"), np.zeros(len(n))
         sent[takes], averaged[takes] = tables[seats[takes]], mean[seats[takes]]
-        totals = np.stack([np.bincount(place, customers, len(run_names)), np.bincount(place, mean, len(run_names))], 1)[run_of]
+        totals = np.stack([np.bincount(place, customers, len(run_names)), np.bincount(place, mean, len(run_names))], 1)
+        totals = totals.astype("<f4")[run_of]
         rows, a, i = [], 0, 0
         own = weight.astype("<f4" if sweeps else "<f8")[seats]
         for block, bucket, run in zip(table["block"].to_pylist(), table["bucket"].to_pylist(), table["sizes"]):
