@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from lakeshore.functions import payloads as P
 from lakeshore.operators import recommend as O
+from lakeshore.operators import consensus
 from lakeshore.operators.authority import link_authority
 from lakeshore.session import checkpoint_root
 from lakeshore.sources.tables import read_table
@@ -45,6 +46,11 @@ def ratings_by_source(spark: SparkSession, tables_dir: str) -> DataFrame:
     return O.ratings_by_source(P.current_responses(_responses(spark, tables_dir), "movie"))
 
 
+def consensus_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One score per title from all its ratings, corrected for each source's leaning."""
+    return consensus.consensus_scores(ratings_by_source(spark, tables_dir))
+
+
 def recommend_titles(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Ranked recommendations for every request."""
     requests = read_table(spark, tables_dir, "rec_requests")
