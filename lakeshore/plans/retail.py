@@ -11,14 +11,17 @@ that replay.
 from __future__ import annotations
 
 import datetime as dt
+import os
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lakeshore.operators import hold as H
+from lakeshore.operators import ledger as L
 from lakeshore.operators import retail as R
-from lakeshore.session import shared_work_dir
+from lakeshore.session import checkpoint_root, shared_work_dir
 from lakeshore.sources import delimited
+from lakeshore.sources.buckets import numbered_folders, read_buckets, touched_buckets, write_buckets
 from lakeshore.sources.tables import read_table
 
 # The day whose dump is taken to land last, after all others have run.
@@ -122,6 +125,40 @@ def enrich_fill_amount(spark: SparkSession, tables_dir: str) -> DataFrame:
     return daily_report(spark, tables_dir, "fill")
 
 
+LEDGER_COLUMNS = ["Sale_ID", "Batch_Date", "Product_ID", "Product_Name", "Vendor_ID", "Vendor_Name", "Vendor_Add_Country",
+                  "Quantity_Sold", "Sale_Currency", "Sale_Amount_Currency", "Sale_Amount_USD", "Sale_Date"]
+
+
+def update_sales_ledger(valid: DataFrame, products: DataFrame, rates: DataFrame, vendors: DataFrame, root: str) -> DataFrame:
+    """Merges valid sales of one or more days into the ledger at ``root``; returns the ledger.
+
+    A sale's row is replaced by a later day's. Days may come together, in any
+    order, and again, with the same result. A sale whose product, currency or
+    vendor has no row for its day is stored but isn't in the ledger returned. Only
+    buckets with sales of these days are written. Sales without an id are
+    listed in ``<root>/without_id``, by day.
+    """
+    spark = valid.sparkSession
+    checkpoint_root(spark)
+    valid = valid.checkpoint()
+    (valid.where("Sale_ID is null").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy("Batch_Date").parquet(os.path.join(root, "without_id")))
+    incoming = L.priced_sales(L.latest_sales(valid.where("Sale_ID is not null")), products, rates, vendors)
+    sales, keys = os.path.join(root, "sales"), ("Sale_ID",)
+    touched = touched_buckets(valid.where("Sale_ID is not null"), keys)
+    if touched:
+        stored = read_buckets(spark, sales, incoming.schema, touched)
+        write_buckets(L.latest_sales(stored.unionByName(incoming)), sales,
+                      max(numbered_folders(spark, sales, "version"), default=-1) + 1, keys)
+    return read_buckets(spark, sales, incoming.schema).where("complete").select(LEDGER_COLUMNS)
+
+
+def sales_ledger(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ledger after all days' valid sales, kept in a fresh folder."""
+    lookups = [read_table(spark, tables_dir, name) for name in ("products", "usd_rates", "vendor_directory")]
+    return update_sales_ledger(valid_by_day(spark, tables_dir), *lookups, shared_work_dir(spark))
+
+
 def lost_sales(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Valid sales the report drops for an unknown product, currency or vendor."""
     products, rates, vendors = _lookups(spark, tables_dir)
@@ -619,3 +656,26 @@ SELECT Hold_Reason,
 FROM (SELECT *, (SELECT max(Batch_Date) FROM days) - Held_Date AS age FROM final_hold)
 GROUP BY ALL
 """
+
+
+def _as_of_sql(table: str, key: str, sale_key: str, date: str, columns: str) -> str:
+    order = ", ".join(f"t.{c} DESC NULLS LAST" for c in columns.split())
+    return f"""(SELECT Sale_ID AS sale, t.*, row_number() OVER (PARTITION BY Sale_ID ORDER BY t.{date} DESC, {order}) AS nth
+  FROM latest s JOIN {table} t ON t.{key} = s.{sale_key} AND t.{date} < s.Batch_Date + INTERVAL 1 DAY)"""
+
+
+SALES_LEDGER_SQL = f"""
+WITH ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY Sale_ID ORDER BY Batch_Date DESC, {", ".join(f"{c} DESC NULLS LAST" for c in L.SALE_COLUMNS)}) AS nth
+  FROM ({VALID_BY_DAY_SQL}) WHERE Sale_ID IS NOT NULL),
+latest AS MATERIALIZED (SELECT * EXCLUDE (nth) FROM ranked WHERE nth = 1),
+p AS {_as_of_sql("products", "Product_ID", "Product_ID", "Product_updated_date", "Product_Name Product_Price")},
+r AS {_as_of_sql("usd_rates", "Currency_Symbol", "Sale_Currency", "Exchange_Date", "Currency_Type Exchange_Value")},
+v AS {_as_of_sql("vendor_directory", "Vendor_ID", "Vendor_ID", "Vendor_Updated_Date",
+                 "Vendor_Name Vendor_Add_Street Vendor_Add_City Vendor_Add_State Vendor_Add_Country")}
+SELECT s.Sale_ID, s.Batch_Date, s.Product_ID, p.Product_Name, s.Vendor_ID, v.Vendor_Name, v.Vendor_Add_Country, s.Quantity_Sold,
+       s.Sale_Currency, s.Quantity_Sold * p.Product_Price AS Sale_Amount_Currency,
+       s.Quantity_Sold * p.Product_Price / nullif(r.Exchange_Value, 0) AS Sale_Amount_USD, s.Sale_Date
+FROM latest s JOIN p ON p.sale = s.Sale_ID AND p.nth = 1 JOIN r ON r.sale = s.Sale_ID AND r.nth = 1
+JOIN v ON v.sale = s.Sale_ID AND v.nth = 1
+"""
