@@ -33,14 +33,3 @@ def snapshot_table(df: DataFrame, path: str, fmt: str = "parquet") -> DataFrame:
     """Copies a table to a lake location in ``fmt`` and loads it back."""
     df.write.format(fmt).mode("overwrite").save(path)
     return df.sparkSession.read.format(fmt).load(path)
-
-
-def replace_parquet(df: DataFrame, path: str, staging_path: str) -> DataFrame:
-    """Safely replaces the Parquet table at ``path`` with ``df``.
-
-    ``df`` may read ``path`` itself: it is staged first, and the target is
-    then overwritten from the staged copy.
-    """
-    staged = stage_parquet(df, staging_path)
-    staged.write.mode("overwrite").parquet(path)
-    return df.sparkSession.read.parquet(path)

@@ -1,5 +1,7 @@
 """Inputs that must be read exactly; the rows are made up for the tests."""
 
+import datetime as dt
+
 import pytest
 
 from lakeshore.functions import payloads
@@ -31,3 +33,7 @@ def test_dumps_keep_awkward_text_and_are_replaced(spark, workdir):
         delimited.write_dumps_by_day(lines, f"{workdir}/dumps", "name")
         found = delimited.read_dumps(spark, f"{workdir}/dumps", "Dump", "place int, first string, last string", "name")
         assert sorted(map(tuple, found.select("name", "place", "first", "last").collect()), key=lambda r: r[1]) == rows
+
+
+def test_labels_of_a_day_and_the_day_before():
+    assert delimited.batch_labels(dt.date(2026, 1, 1)) == ("01012026", "31122025")
