@@ -54,8 +54,9 @@ def alert_stream_result(spark: SparkSession, tables_dir: str) -> DataFrame:
     work = shared_work_dir(spark)
     sink = os.path.join(work, "alerts")
     accepted = accepted_subscriptions(spark, tables_dir)
-    query = run_alert_stream(spark, tables_dir, accepted, sink, os.path.join(work, "checkpoint"),
-                             glob="api_responses.parquet")
+    # The table is one file or a folder of them. A stream takes a plain path for a folder; a pattern matches both.
+    query = run_alert_stream(spark, os.path.join(tables_dir, "{api_responses.parquet}"), accepted, sink,
+                             os.path.join(work, "checkpoint"))
     query.awaitTermination()
     return spark.read.parquet(sink).select(*ALERT_COLUMNS)
 

@@ -113,3 +113,22 @@ def test_openings_within_and_across_hours(spark, workdir):
     first = {r["subscription_id"]: r for r in slots.first_alert(spark, workdir).collect()}
     assert first[1]["polls"] == len(polls) and first[1]["response_id"] == 10
     assert first[2]["polls"] == len(polls) and first[2]["response_id"] is None
+
+
+def test_alert_stream_reads_a_table_of_several_files(spark, workdir):
+    import datetime as dt
+    import os
+    # Made-up landed responses, one per file: a state, a district and three polls of it, one without free capacity.
+    poll = ('{"sessions": [{"session_id": "s", "min_age_limit": 18, "available_capacity": %d, '
+            '"available_capacity_dose1": %d, "available_capacity_dose2": 0}]}')
+    bodies = [("states", "all", '{"states": [{"state_id": 1, "state_name": "S"}]}'),
+              ("districts", "1", '{"districts": [{"district_id": 7, "district_name": "D"}]}')]
+    bodies += [("sessions", "district_id=7&date=02-01-26", poll % (free, free)) for free in (4, 0, 3)]
+    for i, (api, key, body) in enumerate(bodies):
+        spark.createDataFrame([(i, api, key, dt.datetime(2026, 1, 1, 10, i), 200, body)], slot_alerts.RESPONSES_DDL) \
+            .coalesce(1).write.mode("append").parquet(os.path.join(workdir, "api_responses.parquet"))
+    spark.createDataFrame([(1, "S", "D", 18, 1, dt.date(2026, 1, 1))],
+                          "subscription_id BIGINT, state_name STRING, district_name STRING, age INT, dose INT, as_of DATE") \
+        .write.parquet(os.path.join(workdir, "slot_subscriptions.parquet"))
+    alerts = slot_alerts.alert_stream_result(spark, workdir).collect()
+    assert sorted((r["response_id"], r["subscription_id"], r["dose_capacity"]) for r in alerts) == [(2, 1, 4), (4, 1, 3)]
