@@ -28,6 +28,8 @@ TRAINING_VECTORS = 8192
 ENTRIES_SHARE = 0.65
 #: Vectors, and queries, that one comparison block holds on average.
 BLOCK = 512
+#: Pairs of vectors that are measured exactly at once.
+PAIRS_AT_ONCE = 2048
 QUERY_STEP = 100
 
 
@@ -72,6 +74,27 @@ def nearest_pairs(first: np.ndarray, second: np.ndarray, sizes: np.ndarray, want
     return cells
 
 
+def near_pairs(queries: np.ndarray, entries: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Positions of queries and entries, and their distance: for each query at least its
+    ``k + 1`` nearest entries, with ties.
+
+    One matrix product gives all squared distances, up to rounding. Those within
+    the rounding error of a query's limit are kept and measured exactly.
+    """
+    rough = squared_distances(queries, entries)
+    limit = np.full(len(queries), np.inf)
+    if len(entries) > k:
+        largest = 2 * ((queries ** 2).sum(1) + (entries ** 2).sum(1).max())
+        error = 8 * (queries.shape[1] + 4) * (np.finfo(float).eps * largest + np.finfo(float).tiny)
+        limit = np.partition(rough, k, axis=1)[:, k] + error
+    query, entry = np.nonzero(~(rough > limit[:, None]))    # keeps what overflowed to NaN
+    distance = np.empty(len(query))
+    for start in range(0, len(query), PAIRS_AT_ONCE):
+        part = slice(start, start + PAIRS_AT_ONCE)
+        distance[part] = np.sqrt(((entries[entry[part]] - queries[query[part]]) ** 2).sum(1))
+    return query, entry, distance
+
+
 def _matrix(lists) -> np.ndarray:
     return lists.flatten().to_numpy(zero_copy_only=False).reshape(len(lists), -1) if len(lists) else np.empty((0, 0))
 
@@ -152,22 +175,25 @@ def nearest_neighbours(vectors: DataFrame, queries: Column, k: int = NEIGHBOURS,
         for batch in batches:
             for entries, askers in zip(batch.column(0), batch.column(1)):
                 vectors, ids = entries.values.flatten()
-                query_ids, wanted_vectors = askers.values.flatten()
-                own, owned = _matrix(vectors), np.diff(ids.offsets.to_numpy())
-                flat, entry = ids.flatten().to_numpy(), np.repeat(np.arange(len(own)), owned)
-                found = []
-                for query, vector in zip(query_ids.to_pylist(), _matrix(wanted_vectors)):
-                    distance = np.sqrt(((own - vector) ** 2).sum(1))
-                    # The nearest k + 1 distinct vectors, with ties, hold the nearest k ids.
-                    edge = np.partition(distance, k)[k] if len(distance) > k else np.inf
-                    near = np.flatnonzero((distance[entry] <= edge) & (flat != query))
-                    near = near[np.lexsort((flat[near], distance[entry[near]]))[:k]]
-                    found += [(query, int(flat[i]), float(distance[entry[i]])) for i in near]
+                query_ids, asked = askers.values.flatten()
+                query_ids, asked, own = query_ids.to_numpy(), _matrix(asked), _matrix(vectors)
+                query, entry, distance = near_pairs(asked, own, k)
+                # One row for each id of an entry.
+                flat, offsets = ids.flatten().to_numpy(), ids.offsets.to_numpy()
+                starts, owned = offsets[:-1] - offsets[0], np.diff(offsets)
+                pair = np.repeat(np.arange(len(entry)), owned[entry])
+                nth = np.arange(len(pair)) - np.repeat(np.cumsum(owned[entry]) - owned[entry], owned[entry])
+                vec_id, query, distance = flat[starts[entry[pair]] + nth], query[pair], distance[pair]
+                order = np.lexsort((vec_id, distance, query))
+                order = order[vec_id[order] != query_ids[query[order]]]
+                order = order[np.arange(len(order)) - np.searchsorted(query[order], query[order]) < k]
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array([row[i] for row in found], kind) for i, kind in enumerate((pa.int64(), pa.int64(), pa.float64()))],
+                    [pa.array(query_ids[query[order]]), pa.array(vec_id[order]), pa.array(distance[order])],
                     ["query_id", "vec_id", "score"])
 
-    found = blocks.join(asking, "cell").select("entries", "askers").mapInArrow(
+    # A query's vector stands in each cell it visits, so this side is far larger than the queries
+    # that its size is estimated from: it must not be broadcast.
+    found = blocks.join(asking.hint("merge"), "cell").select("entries", "askers").mapInArrow(
         compare, "query_id long, vec_id long, score double")
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy("score", "vec_id"))
     return found.withColumn("rank", rank).where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")

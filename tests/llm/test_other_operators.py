@@ -53,6 +53,26 @@ def test_neighbours_of_small_and_odd_vectors(spark):
     assert nearest.nearest_neighbours(vectors.limit(0), F.lit(True)).count() == 0
 
 
+def test_visited_cells_are_not_broadcast(spark):
+    # Few queries, but each brings its vector to every cell it visits.
+    vectors = spark.range(300).select(F.col("id").alias("vec_id"), F.array(F.sin("id"), F.cos("id"), F.sin(F.col("id") * 7)).alias("embedding"))
+    found = nearest.nearest_neighbours(vectors, F.col("vec_id") % 100 == 0)
+    assert found.count() == 30
+    assert "BroadcastHashJoin" not in found._jdf.queryExecution().executedPlan().toString()
+
+
+@pytest.mark.parametrize("scale, offset", [(1, 0), (1, 1e7), (1e-170, 0), (1e154, 0), (1e160, 0)])
+def test_near_pairs_hold_the_nearest_whatever_the_rounding(scale, offset):
+    points = (np.random.default_rng(3).integers(-4, 5, (90, 6)) + offset) * scale
+    queries, entries = points[:20], points[20:]
+    with np.errstate(all="ignore"):
+        query, entry, distance = nearest.near_pairs(queries, entries, 4)
+        exact = np.sqrt(((queries[:, None] - entries) ** 2).sum(2))
+    found = {(int(q), int(e)): d for q, e, d in zip(query, entry, distance)}
+    assert all(exact[pair] == d for pair, d in found.items())
+    assert {(int(q), int(e)) for q, e in np.argwhere(exact <= np.sort(exact, 1)[:, 4:5])} <= found.keys()
+
+
 def test_neighbours_recall(spark, data_root):
     table = f"{data_root}/sf0.1"
     rows = spark.read.parquet(f"{table}/embeddings.parquet").collect()
