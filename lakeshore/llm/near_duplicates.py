@@ -13,13 +13,15 @@ What keeps the work in proportion to the corpus:
   either, so only those are matched, and documents without enough matches are
   done (rarity is estimated by a sketch of fixed size; it steers the effort and
   never the result);
+* a text with too many rare shingles of its own links with nothing, however many
+  similar texts there are, and isn't compared with them;
 * inside a family of near copies, links to a few leaders and within groups come
   first, and groups that are then connected are not compared again.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -63,16 +65,40 @@ def rare_first(shingles: np.ndarray, sketch: np.ndarray, percent: int) -> np.nda
     If two sets share m shingles, the k-th of these in order of rarity has
     m - k shared ones after it, so it is among the first n - m + k of either set.
     """
-    rarity = sketch[(shingles >> np.uint64(64 - _SKETCH_BITS)).astype(np.int64)]
-    order = np.lexsort((shingles, rarity))
+    order = np.lexsort((shingles, _rarity(shingles, sketch)))
     return shingles[order[:len(shingles) - _needed(len(shingles), percent) + len(shingles) // SPARE + 1]]
 
 
+def _rarity(shingles: np.ndarray, sketch: np.ndarray) -> np.ndarray:
+    return sketch[(shingles >> np.uint64(64 - _SKETCH_BITS)).astype(np.int64)]
+
+
 def _least_matches(size: Column, percent: int) -> Column:
     """Rare shingles that a set of ``size`` has in common with any set it links to, at least."""
     return F.floor(F.ceil(size * percent / 100) / SPARE) + 1
 
 
+def _telling(size, percent: int):
+    """How many of the rarest shingles tell a set apart: without them it links with no set of about its size."""
+    return size - 2 * percent * size // (100 + percent) + size // 50
+
+
+def _room(size: Column, told: Column, percent: int) -> Column:
+    """Shingles that a set can share, at most, if ``told`` of its telling ones were matched: the others are its own."""
+    return F.floor(2 * percent * size / (100 + percent)) - F.floor(size / 50) + told
+
+
+def rarity_range(shingles: np.ndarray, sketch: np.ndarray, percent: int) -> tuple[int, int]:
+    """Rarity of the last telling shingle, and of the last that ``rare_first`` takes (256: it takes all).
+
+    A set whose rare shingles go beyond the telling ones of another has those
+    that they share among its rare ones, so that they were matched.
+    """
+    rare = rare_first(shingles, sketch, percent)
+    rarity = _rarity(rare, sketch)
+    return int(rarity[:_telling(len(shingles), percent)].max(initial=0)), 256 if len(rare) == len(shingles) else int(rarity[-1])
+
+
 def _summaries(docs: DataFrame, width: int) -> DataFrame:
     """Per document the size and a 128-bit hash of its set; per task, how often
     shingles of each hash bucket occur (rows with ``block``)."""
@@ -127,36 +153,59 @@ def _sketch(summaries: DataFrame) -> np.ndarray:
     return (2 * np.log2(1.0 + out)).astype(np.uint8).ravel()
 
 
-def _sets_of(docs: DataFrame, wanted: DataFrame, width: int) -> DataFrame:
-    """doc_id and the sorted set (``shingles``, binary) of the documents in ``wanted``.
+def _id_slot() -> list[Column]:
+    slot = F.pmod(F.xxhash64(F.col("doc_id").cast("long")), F.lit(1 << _FILTER_BITS))
+    return [F.bitmap_bucket_number(slot).alias("bucket"), F.bitmap_bit_position(slot).alias("bit")]
+
+
+def _id_filter(wanted: DataFrame) -> Callable:
+    """Drops most rows of other documents than ``wanted`` from an Arrow batch, and none of theirs.
 
-    A bitmap of fixed size, built by hashed doc_id, leaves most other texts out
-    before anything is shuffled; the join with ``wanted`` is exact.
+    It is a bitmap of fixed size by hashed doc_id. The last two columns of the
+    batch are those of ``_id_slot`` and are taken off.
     """
-    slot = F.pmod(F.xxhash64(F.col("doc_id").cast("long")), F.lit(1 << _FILTER_BITS))
-    maps = (wanted.groupBy(F.bitmap_bucket_number(slot).alias("bucket"))
-            .agg(F.bitmap_construct_agg(F.bitmap_bit_position(slot)).alias("bits")).collect())
-    width_of_map = len(maps[0]["bits"]) * 8 if maps else 1
-    known = {row["bucket"]: np.unpackbits(np.frombuffer(row["bits"], np.uint8), bitorder="little") for row in maps}
-    chosen = np.zeros((max(known, default=0) + 1, width_of_map), bool)
-    for bucket, bits in known.items():
-        chosen[bucket] = bits
+    bucket, bit = _id_slot()
+    maps = wanted.select(bucket, bit).groupBy("bucket").agg(F.bitmap_construct_agg("bit").alias("bits")).collect()
+    known = np.zeros((max((row["bucket"] for row in maps), default=0) + 1, len(maps[0]["bits"]) if maps else 1), np.uint8)
+    for row in maps:
+        known[row["bucket"]] = np.frombuffer(row["bits"], np.uint8)
+
+    def keep(batch):
+        import pyarrow as pa
+
+        bucket, bit = (column.to_numpy(zero_copy_only=False) for column in batch.columns[-2:])
+        hit = bucket < len(known)
+        hit[hit] = known[bucket[hit], bit[hit] >> 3] >> (bit[hit] & 7) & 1
+        return batch.select(range(batch.num_columns - 2)).filter(pa.array(hit))
+
+    return keep
+
+
+def _among(rows: DataFrame, wanted: DataFrame) -> DataFrame:
+    """``rows`` without most of those that a join with ``wanted`` by doc_id would drop, so that few are shuffled for it."""
+    keep = _id_filter(wanted)
+    return rows.select("*", *_id_slot()).mapInArrow(lambda batches: map(keep, batches), rows.schema)
+
+
+def _sets_of(docs: DataFrame, wanted: DataFrame, width: int, sketch: np.ndarray, percent: int) -> DataFrame:
+    """doc_id, the sorted set (``shingles``, binary) and its ``rarity_range`` of the documents in ``wanted``.
+
+    Most other texts are left out before anything is shuffled; the join with
+    ``wanted`` is exact.
+    """
+    keep = _id_filter(wanted)
 
     def compute(batches: Iterator) -> Iterator:
         import pyarrow as pa
 
-        for batch in batches:
-            bucket, bit = (batch.column(i).to_numpy(zero_copy_only=False) for i in (2, 3))
-            hit = bucket < len(chosen)
-            hit[hit] = chosen[bucket[hit], bit[hit]]
-            batch = batch.filter(pa.array(hit))
-            sets = [shingle_set(words, width).tobytes() for words in text_words(batch.column(1))]
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(sets, pa.binary())], ["doc_id", "shingles"])
+        for batch in map(keep, batches):
+            sets = [shingle_set(words, width) for words in text_words(batch.column(1))]
+            ranges = np.array([rarity_range(s, sketch, percent) for s in sets], np.int32).reshape(-1, 2)
+            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array([s.tobytes() for s in sets], pa.binary()),
+                                              pa.array(ranges[:, 0]), pa.array(ranges[:, 1])], ["doc_id", "shingles", "telling_to", "rare_to"])
 
-    found = docs.where("doc_id is not null").select(
-        F.col("doc_id").cast("long").alias("doc_id"), "text", F.bitmap_bucket_number(slot), F.bitmap_bit_position(slot)
-    ).mapInArrow(compute, "doc_id long, shingles binary")
-    return found.join(wanted, "doc_id")
+    found = docs.where("doc_id is not null").select(F.col("doc_id").cast("long").alias("doc_id"), "text", *_id_slot())
+    return found.mapInArrow(compute, "doc_id long, shingles binary, telling_to int, rare_to int").join(wanted, "doc_id")
 
 
 def _group_links(rows, percent: int):
@@ -231,16 +280,19 @@ def near_duplicates(docs: DataFrame, width: int = SHINGLE_WORDS, percent: int =
             rare = [rare_first(s, sketch, percent) if len(s) else s for s in sets]
             own = np.repeat(np.arange(len(sets)), [len(r) for r in rare])
             if len(own):
+                telling = np.concatenate([np.arange(len(r)) < _telling(len(s), percent) for r, s in zip(rare, sets)])
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(np.concatenate(rare).view(np.int64)), batch.column(0).cast(pa.int64()).take(pa.array(own)),
-                     pa.array(np.array([len(s) for s in sets], np.int64)[own])], ["shingle", "doc_id", "n"])
+                     pa.array(np.array([len(s) for s in sets], np.int64)[own]), pa.array(telling)],
+                    ["shingle", "doc_id", "n", "telling"])
 
     def matched(rows: DataFrame) -> DataFrame:
         return rows.withColumn("df", F.count("*").over(Window.partitionBy("shingle"))).where("df > 1")
 
-    shared = matched(docs.mapInArrow(to_rare, "shingle long, doc_id long, n long")).drop("df")
+    shared = matched(docs.mapInArrow(to_rare, "shingle long, doc_id long, n long, telling boolean")).drop("df")
     shared = staged(matched(shared.join(classes.select("doc_id"), "doc_id", "left_semi")))
-    enough = (shared.groupBy("doc_id", "n").agg(F.count("*").alias("matches"), F.max(F.struct("df", "shingle")).alias("f"))
+    enough = (shared.groupBy("doc_id", "n").agg(F.count("*").alias("matches"), F.max(F.struct("df", "shingle")).alias("f"),
+                                                F.count_if("telling").alias("told"))
               .where(F.col("matches") >= _least_matches(F.col("n"), percent)))
 
     # A family is what shares its most common rare shingle; groups are slices of it.
@@ -248,13 +300,14 @@ def near_duplicates(docs: DataFrame, width: int = SHINGLE_WORDS, percent: int =
     central = Window.partitionBy("shingle").orderBy(F.desc("share"), F.xxhash64("doc_id"))
     # A family of one slice is compared as a whole, and its members don't ask each other again.
     family = staged(enough.select("doc_id", "f.shingle", (F.col("matches") / F.col("n")).alias("share"),
+                                  _room(F.col("n"), F.col("told"), percent).alias("room"),
                                   (F.col("f.df") <= GROUP).alias("whole"),
                                   F.pmod(F.xxhash64("doc_id"), F.ceil(F.col("f.df") / GROUP)).alias("slice")))
     sliced = family.where("not whole")
     leaders = sliced.withColumn("place", F.row_number().over(central)).where(F.col("place") <= LEADERS).select("doc_id")
-    members = staged(_sets_of(docs, family.drop("share", "whole"), width))
+    members = staged(_sets_of(docs, family.drop("share"), width, sketch, percent))
     led = (sliced.select("shingle", "slice").distinct().join(
-        members.select("doc_id", "shingle", "shingles").join(leaders, "doc_id"), "shingle")
+        _among(members.select("doc_id", "shingle", "shingles"), leaders).join(leaders, "doc_id"), "shingle")
         .select("doc_id", "shingles", "shingle", "slice", F.lit(True).alias("leads")))
     grouped = members.select("doc_id", "shingles", "shingle", "slice", F.lit(False).alias("leads")).unionByName(led)
     first_links = staged(grouped.groupBy("shingle", "slice").applyInArrow(
@@ -263,30 +316,43 @@ def near_duplicates(docs: DataFrame, width: int = SHINGLE_WORDS, percent: int =
 
     # Token-group matrix. The parts connected so far that are large are groups by
     # themselves, in slices; what else there is of a family is grouped together.
-    placed = staged(family.select("doc_id", "shingle", "whole").join(parts.withColumnRenamed("node", "doc_id"), "doc_id", "left")
+    limits = F.struct("room", "telling_to", "rare_to").alias("limits")
+    placed = staged(members.select("doc_id", "shingle", "whole", limits).join(parts.withColumnRenamed("node", "doc_id"), "doc_id", "left")
                     .withColumn("component", F.coalesce("component", "doc_id")))
     large = placed.groupBy("component").agg((F.count("*") >= GROUP).alias("large"))
     homes = staged(placed.join(large, "component").withColumn("home", F.when(F.col("large"), F.col("component"))
                                                               .otherwise(F.col("shingle"))).drop("shingle"))
     slices = homes.groupBy("large", "home").agg(F.ceil(F.count("*") / GROUP).alias("slices"))
-    places = staged(homes.join(slices, ["large", "home"]).select("doc_id", "component", "whole", F.struct(
+    places = staged(homes.join(slices, ["large", "home"]).select("doc_id", "component", "whole", "limits", F.struct(
         "large", "home", F.pmod(F.xxhash64("doc_id"), F.col("slices")).alias("slice")).alias("group")))
-    entries = shared.join(places, "doc_id").select("shingle", "doc_id", "n", "component", "whole", "group")
-    matrix = entries.groupBy("shingle", "group").agg(F.min("n").alias("least"), F.max("n").alias("most"))
+    # Linked sets can spare some of their matches, so the most frequent shingles of each, which all similar
+    # texts have, aren't asked for: of the common ones this drops no more than it drops of a set.
+    spared = F.floor(_least_matches(F.col("n"), percent) / 2)
+    frequent = Window.partitionBy("doc_id").orderBy(F.desc("df"), F.desc("shingle"))
+    entries = (shared.join(places, "doc_id").withColumn("place", F.row_number().over(frequent)).where(F.col("place") > spared)
+               .select("shingle", "doc_id", "n", "component", "whole", "limits", "group"))
+    matrix = entries.groupBy("shingle", "group").agg(
+        F.min("n").alias("least"), F.max("n").alias("most"), F.max("limits.room").alias("room"),
+        F.max("limits.telling_to").alias("telling_to"), F.min("limits.rare_to").alias("rare_to"))
     # Each pair of groups once, the smaller parts asking; a large part has no links within
     # left to find, nor has a family that was compared as a whole.
     settled = (F.col("q.group.large") | F.col("q.whole")) & (F.col("q.group.large") == F.col("g.group.large")) & (
         F.col("q.group.home") == F.col("g.group.home"))
+    # Sets with too many shingles of their own link with nothing of their size, however many similar ones there are.
+    common_q = F.when(F.col("q.limits.telling_to") < F.col("g.rare_to"), F.col("q.limits.room")).otherwise(F.col("q.n"))
+    common_g = F.when(F.col("g.telling_to") < F.col("q.limits.rare_to"), F.col("g.room")).otherwise(F.col("g.most"))
     fits = ((F.col("q.group") <= F.col("g.group")) & ~settled
-            & (100 * F.col("q.n") >= percent * F.col("g.least")) & (100 * F.col("g.most") >= percent * F.col("q.n")))
+            & (100 * F.col("q.n") >= percent * F.col("g.least")) & (100 * F.col("g.most") >= percent * F.col("q.n"))
+            & ((100 + percent) * F.least(common_q, common_g) >= percent * (F.col("q.n") + F.col("g.least"))))
     candidates = staged(entries.alias("q").join(matrix.alias("g"), (F.col("q.shingle") == F.col("g.shingle")) & fits)
                         .groupBy("q.doc_id", "q.n", "q.component", F.col("q.group").alias("asking"), "g.group")
                         .agg(F.count("*").alias("matches"))
-                        .where(F.col("matches") >= _least_matches(F.col("n"), percent))
+                        .where(F.col("matches") >= _least_matches(F.col("n"), percent) - spared)
                         .select("doc_id", "component", "asking", "group"))
-    own_sets = members.select("doc_id", "shingles")
+    opened = staged(places.join(candidates.select("group").distinct(), "group").select("doc_id", "component", "group"))
+    own_sets = _among(members.select("doc_id", "shingles"), opened.select("doc_id").union(candidates.select("doc_id")))
     row = F.struct("doc_id", "component", "shingles")
-    contents = (places.join(candidates.select("group").distinct(), "group").join(own_sets, "doc_id")
+    contents = (opened.join(own_sets, "doc_id")
                 .groupBy("group").agg(F.collect_list(row).alias("members")))
     queries = candidates.join(own_sets, "doc_id").groupBy("asking", "group").agg(F.collect_list(row).alias("queries"))
     links = first_links.unionByName(_open_groups(queries.join(contents, "group").select("queries", "members"), percent))

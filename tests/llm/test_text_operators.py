@@ -63,6 +63,27 @@ def test_near_duplicates_equal_brute_force(texts):
     assert {r.doc_id: (r.n_shingles, r.component_id) for r in found} == brute_components(rows)
 
 
+def test_similar_texts_that_cannot_link_are_not_compared(texts, monkeypatch):
+    rng, base, rows = random.Random(3), prose(1, words=152)[0][1].split(), []
+    for i in range(150):    # each has five words, and so 25 of 148 shingles, of its own
+        copy = list(base)
+        for k in range(5):
+            copy[10 + 30 * k + rng.randrange(8)] = f"new{i}x{k}"
+        rows.append((i, " ".join(copy)))
+    compared, staged = [], near_duplicates.staged
+
+    def watched(df):
+        result = staged(df)
+        if "asking" in result.columns:
+            compared.append(result.count())
+        return result
+
+    monkeypatch.setattr(near_duplicates, "staged", watched)
+    found = near_duplicates.near_duplicates(texts(rows)).collect()
+    assert {r.doc_id: (r.n_shingles, r.component_id) for r in found} == brute_components(rows)
+    assert compared == [0]
+
+
 def test_quality_counts_equal_brute_force(texts):
     rows = [*ODD, *prose(5)]
     field = quality_lines.LineField(np.eye(1, 12).ravel(), 0.0)
