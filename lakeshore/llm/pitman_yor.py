@@ -15,11 +15,18 @@ once, with its count, to the bucket of its restaurant; the bucket seats the
 customers of all blocks and answers each block in the order asked, so that no
 keys travel back. A restaurant with very many customers is split over several
 buckets by word, and its totals are summed where they are used.
+
+Most pairs and triples of a large corpus occur once. Their one customer has one
+table whatever is drawn, so that only the number of such customers is sent. To
+find them, blocks first compare short hashes of their pairs: a triple whose
+first or last two words occur together nowhere else occurs nowhere else. Two
+pairs with the same short hash are merely sent in full.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import cached_property
 
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession
@@ -41,25 +48,27 @@ BLOCK_TOKENS = 1_000_000
 FOLDS = 10
 BASE_WEIGHT = 0.1
 END = np.uint64(0)
-#: Stands for no word; asks for the totals of a restaurant's part.
-NO_WORD = np.uint64(2**64 - 1)
-#: Bits left out of hashes on their way: 48 tell the restaurants of a bucket apart, 40 the words of a restaurant.
-PLACE_SHIFT, DISH_SHIFT = np.uint64(16), np.uint64(24)
+#: Bits of hashes on their way that tell the restaurants of a bucket apart, and the words of a restaurant.
+PLACE_BITS, DISH_BITS = 48, 40
+#: Bits by which the pairs of a bucket are compared; about one pair in 200 is taken for another.
+PAIR_BITS = 26
 SCORE_SCHEMA = ("doc_id long, held_out boolean, n_tokens long, n_known long, train_tokens long, "
                 "base_score double, score double")
 BLOCK_SCHEMA = "block long, doc_id array<long>, held_out array<boolean>, n_tokens array<long>, tokens binary, words binary"
-TOTALS = np.dtype([("customers", "<f4"), ("tables", "<f4")])
-REQUEST_SCHEMA = "bucket long, block long, places binary, sizes binary, words binary, n binary, chance binary"
+#: Customers, and their tables in all draws together.
+SEATED = np.dtype([("customers", "<u8"), ("tables", "<u8")])
+PAIR_SCHEMA = "bucket long, block long, pairs binary"
+REQUEST_SCHEMA = "bucket long, block long, places binary, sizes binary, alone binary, words binary, n binary, chance binary"
 ANSWER_SCHEMA = "depth int, block long, bucket long, own binary, tables binary, totals binary, customers long, seated double"
 
 
 def _packed(values: np.ndarray, ascending: bool = False) -> bytes:
-    """Compressed values, first bytes first; ascending ones as differences."""
+    """Compressed values, first bytes first; (mostly) ascending ones as differences."""
     import zstandard
 
     if ascending:
         values = np.diff(values, prepend=values.dtype.type(0))
-    planes = np.ascontiguousarray(values).view(np.uint8).reshape(len(values), -1).T
+    planes = np.ascontiguousarray(values).view(np.uint8).reshape(len(values), values.itemsize).T
     return zstandard.ZstdCompressor(level=1).compress(planes.tobytes())
 
 
@@ -75,6 +84,35 @@ def _unpacked(columns, kind: str | type, ascending: bool = False) -> np.ndarray:
     return np.concatenate(parts) if parts else np.empty(0, kind)
 
 
+def _distinct(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Sorted distinct keys, where each is first, and the number among them of every key."""
+    bits = len(keys).bit_length()
+    if int(keys.max()).bit_length() + bits > 63:
+        return np.unique(keys, return_index=True, return_inverse=True)
+    # Sorting keys together with their positions is much faster than sorting positions by key.
+    keys = np.sort(keys << bits | np.arange(len(keys)))
+    at, keys = keys & ((1 << bits) - 1), keys >> bits
+    new = np.concatenate(([True], keys[1:] != keys[:-1]))
+    number = np.empty(len(keys), np.int64)
+    number[at] = np.cumsum(new) - 1
+    return keys[new], at[new], number
+
+
+def _bucket(hashes: np.ndarray, buckets: int) -> np.ndarray:
+    """The bucket of each hash; ascending hashes have ascending buckets."""
+    return ((hashes >> np.uint64(32)) * np.uint64(buckets) >> np.uint64(32)).astype(np.int64)
+
+
+def _short(hashes: np.ndarray, bits: int, buckets: int = 1) -> np.ndarray:
+    """The first bits of hashes: those that tell their buckets, and ``bits`` more."""
+    return hashes >> np.uint64(max(0, 64 - bits - (buckets - 1).bit_length()))
+
+
+def _edges(values: np.ndarray) -> np.ndarray:
+    """Where runs of equal values start, and the end."""
+    return np.flatnonzero(np.concatenate(([True], values[1:] != values[:-1], [True])))
+
+
 def _table(schema: str, rows: list[tuple]):
     import pyarrow as pa
 
@@ -86,7 +124,7 @@ def _table(schema: str, rows: list[tuple]):
 
 
 def _blocks(docs: DataFrame) -> DataFrame:
-    """Documents as numbers into a block's sorted list of distinct words."""
+    """Documents as numbers into a block's list of distinct words."""
 
     def number(batches: Iterator) -> Iterator:
         from pyspark import TaskContext
@@ -96,7 +134,12 @@ def _blocks(docs: DataFrame) -> DataFrame:
 
         def flush() -> Iterator:
             nonlocal block, held
-            words, where = np.unique(np.concatenate([part[2] for part in held]), return_inverse=True)
+            words, where, count = np.unique(np.concatenate([part[2] for part in held]), return_inverse=True, return_counts=True)
+            # Frequent words get small numbers, which take less room; END, the smallest hash, gets 0.
+            rarity = -np.frexp(count)[1]
+            rarity[0] = -99
+            order = np.argsort(rarity, kind="stable")
+            words, where = words[order], np.argsort(order)[where]
             lengths = np.concatenate([part[3] for part in held]).tolist()
             yield from _table(BLOCK_SCHEMA, [(block, [x for part in held for x in part[0]], [x for part in held for x in part[1]],
                                               lengths, _packed(where.astype("<u4")), _packed(words, ascending=True))]).to_batches()
@@ -117,7 +160,7 @@ def _tokens(column) -> tuple[np.ndarray, np.ndarray]:
     """Word hashes with an END after each text, and tokens per text."""
     data, at = laid_out(column)
     starts, ends = word_spans(data)
-    words = np.clip(span_hashes(data, starts, ends, fold_case=True), np.uint64(1), NO_WORD - np.uint64(1))
+    words = np.maximum(span_hashes(data, starts, ends, fold_case=True), np.uint64(1))
     bounds = np.searchsorted(starts, at)
     return np.insert(words, bounds[1:], END), np.diff(bounds) + 1
 
@@ -134,75 +177,113 @@ class Block:
         self.starts = np.cumsum(self.lengths) - self.lengths
         self.training = np.repeat(~self.held_out.to_numpy(zero_copy_only=False), self.lengths)
 
-    def before(self, tokens: np.ndarray) -> np.ndarray:
-        """What precedes each of ``tokens``; before a text stands END, which is word 0."""
-        shifted = np.concatenate(([0], tokens[:-1]))
-        shifted[self.starts] = 0
+    def before(self, values: np.ndarray, at_start: int = 0) -> np.ndarray:
+        """The value of the token before each token; before a text stands END, which is word 0."""
+        shifted = np.concatenate(([at_start], values[:-1]))
+        shifted[self.starts] = at_start
         return shifted
 
+    @cached_property
+    def pairs(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The distinct pairs of a token and the one before it, as in ``_distinct``."""
+        return _distinct(self.before(self.tokens) * len(self.words) + self.tokens)
+
+    def names(self, pairs: np.ndarray) -> np.ndarray:
+        """A hash of each pair."""
+        words = mix(self.words + np.uint64(1))
+        return mix(words[pairs // len(words)] * np.uint64(3) + words[pairs % len(words)])
+
+    def pair_requests(self, buckets: int) -> list[tuple]:
+        """Rows of PAIR_SCHEMA."""
+        names = np.sort(self.names(self.pairs[0]))
+        bucket, short = _bucket(names, buckets), _short(names, PAIR_BITS, buckets)
+        edges = _edges(bucket)
+        return [(int(bucket[a]), self.id, _packed(short[a:b], ascending=True)) for a, b in zip(edges, edges[1:])]
+
+    def again(self, answers) -> np.ndarray:
+        """Whether each distinct pair may occur more than once in all texts."""
+        pairs, _, of_token = self.pairs
+        found = np.empty(len(pairs), bool)
+        found[np.argsort(self.names(pairs), kind="stable")] = _unpacked(answers["own"], np.bool_)
+        return found | (np.bincount(of_token) > 1)
+
 
 class Seats:
     """The distinct (context, word) pairs of a block, and how they are spread over buckets.
 
-    ``counts`` has how often each word of the block occurs in all training texts.
+    ``counts`` has how often each word of the block occurs in all training
+    texts, ``again`` whether each pair may occur more than once in all texts.
     """
 
-    def __init__(self, block: Block, depth: int, counts: np.ndarray | None, buckets: int):
+    def __init__(self, block: Block, depth: int, buckets: int, counts: np.ndarray | None = None, again: np.ndarray | None = None):
         words = len(block.words)
         if depth == 0:      # one restaurant, split over all buckets
             self.of_token, self.word, self.first = block.tokens, np.arange(words), None
             self.context, names, parts = np.zeros(words, np.int64), np.zeros(1, np.uint64), np.array([buckets])
+            shared, once = np.ones(1, bool), np.zeros(words, bool)
+            self.alone = np.zeros(words, np.int64)
         else:
-            context = last = block.before(block.tokens)
-            names, most = mix(block.words + np.uint64(1)), counts
+            pairs, self.first, self.of_token = block.pairs
+            self.context, self.word, once = pairs // words, pairs % words, ~again
+            names, most, shared = mix(block.words + np.uint64(1)), counts, np.ones(words, bool)
             if depth == 2:
-                pairs, context = np.unique(block.before(last) * words + last, return_inverse=True)
-                names = mix(names[pairs // words] * np.uint64(3) + names[pairs % words])
-                most = np.minimum(counts[pairs // words], counts[pairs % words])
+                contexts, shared = np.append(pairs, 0), np.append(again, True)      # the last one stands before a text
+                names, most = block.names(contexts), np.minimum(counts[contexts // words], counts[contexts % words])
+                ending = self.of_token
+                keys, self.first, self.of_token = _distinct(block.before(ending, len(pairs)) * words + block.tokens)
+                self.context, self.word = keys // words, keys % words
+                once = ~(shared[self.context] & again[ending[self.first]])
             parts = 1 + (most // BLOCK_TOKENS).astype(np.int64)
-            keys, self.first, self.of_token = np.unique(context * words + block.tokens, return_index=True, return_inverse=True)
-            self.context, self.word = keys // words, keys % words
-        self.parts, self.contexts = parts, len(names)
-        dishes = block.words[self.word]
-        part = mix(dishes) % parts[self.context].astype(np.uint64)
+            self.alone = (once & block.training[self.first]).astype(np.int64)
+        self.parts, self.dishes = parts, mix(block.words)
+        # Restaurants that only this block has customers for aren't sent.
+        here = shared[self.context]
+        self.own = np.bincount(self.context[~here], self.alone[~here], len(names))
+        sent = np.flatnonzero(here)
+        part = self.dishes[self.word[sent]] % parts[self.context[sent]].astype(np.uint64)
         # Every part of a split context is asked for its totals, whether or not the block has words there.
-        split = np.flatnonzero(parts > 1) if depth else np.empty(0, np.int64)
+        split = np.flatnonzero((parts > 1) & shared) if depth else np.empty(0, np.int64)
         asked = np.repeat(split, parts[split])
         nth = np.arange(len(asked)) - np.repeat(np.cumsum(parts[split]) - parts[split], parts[split])
-        self.owner = np.concatenate((self.context, asked))
-        self.dishes = np.concatenate((dishes, np.full(len(asked), NO_WORD)))
-        place = mix(names[self.owner] + np.concatenate((part, nth.astype(np.uint64))) * np.uint64(0x9E3779B97F4A7C15))
-        bucket = (place % np.uint64(buckets)).astype(np.int64)
-        self.order = np.lexsort((place, bucket))
-        self.place, self.bucket = place[self.order], bucket[self.order]
-        self.runs = np.flatnonzero(np.concatenate(([True], self.place[1:] != self.place[:-1])))
+        owner = np.concatenate((self.context[sent], asked))
+        place = mix(names[owner] + np.concatenate((part, nth.astype(np.uint64))) * np.uint64(0x9E3779B97F4A7C15))
+        order = np.argsort(place, kind="stable")
+        runs = _edges(place[order])[:-1]
+        place, self.owner = place[order[runs]], owner[order[runs]]
+        self.place, self.bucket = _short(place, PLACE_BITS, buckets), _bucket(place, buckets)
+        in_full = np.concatenate((~once[sent], np.zeros(len(asked), bool)))[order]
+        self.sizes = np.add.reduceat(in_full.astype(np.int64), runs)
+        self.guests = np.add.reduceat(np.concatenate((self.alone[sent], np.zeros(len(asked), np.int64)))[order], runs)
+        self.sent = sent[order[in_full]]
 
     def requests(self, block: int, n: np.ndarray, chance: np.ndarray) -> list[tuple]:
         """Rows of REQUEST_SCHEMA for seats with ``n`` customers; ``chance`` is that of each word of the block."""
-        extra = len(self.order) - len(n)
-        n = np.concatenate((n, np.zeros(extra, np.int64)))[self.order].astype("<u8")
-        scaled = np.concatenate((chance[self.word] * self.parts[self.context], np.ones(extra)))[self.order]
-        steps = np.clip(np.round(-4 * np.log2(scaled)), 0, 255).astype(np.uint8)
-        dishes, sizes = mix(self.dishes[self.order]) >> DISH_SHIFT, np.diff(np.append(self.runs, len(self.order))).astype("<u4")
-        edges = np.flatnonzero(np.concatenate(([True], self.bucket[1:] != self.bucket[:-1], [True])))
-        rows = []
-        for a, b in zip(edges, edges[1:]):
-            i, j = np.searchsorted(self.runs, (a, b))
-            rows.append((int(self.bucket[a]), block, _packed(self.place[self.runs[i:j]] >> PLACE_SHIFT, ascending=True), _packed(sizes[i:j]),
-                         _packed(dishes[a:b]), _packed(n[a:b]), _packed(steps[a:b])))
-        return rows
-
-    def read(self, answers, column: str, kind: str) -> np.ndarray:
-        """An answered column per seat."""
-        values = np.empty(len(self.order), kind)
-        values[self.order] = _unpacked(answers[column], kind)
-        return values[:len(self.word)]
+        n, word = n[self.sent].astype("<u8"), self.word[self.sent]
+        steps = np.clip(np.round(-4 * np.log2(chance[word] * self.parts[self.context[self.sent]])), 0, 255).astype(np.uint8)
+        dishes = _short(self.dishes[word], DISH_BITS)
+        sizes, guests, ends = self.sizes.astype("<u4"), self.guests.astype("<u4"), np.concatenate(([0], np.cumsum(self.sizes)))
+        edges = _edges(self.bucket)
+        return [(int(self.bucket[i]), block, _packed(self.place[i:j], ascending=True), _packed(sizes[i:j]), _packed(guests[i:j]),
+                 *(_packed(values[ends[i]:ends[j]]) for values in (dishes, n, steps))) for i, j in zip(edges, edges[1:])]
+
+    def seated(self, answers) -> tuple[np.ndarray, np.ndarray]:
+        """Customers and tables of each seat."""
+        found = _unpacked(answers["own"], SEATED)
+        customers, tables = self.alone.copy(), self.alone.astype(float)
+        customers[self.sent], tables[self.sent] = found["customers"], found["tables"] / DRAWS
+        return customers, tables
+
+    def sent_up(self, answers) -> np.ndarray:
+        """Tables of each seat that this block sends to the parent."""
+        tables = self.alone.copy()
+        tables[self.sent] = _unpacked(answers["tables"], "<u4")
+        return tables
 
     def totals(self, answers) -> tuple[np.ndarray, np.ndarray]:
         """Customers and tables of each context."""
-        found = _unpacked(answers["totals"], TOTALS)
-        owner = self.owner[self.order[self.runs]]
-        return tuple(np.bincount(owner, found[name], self.contexts) for name in TOTALS.names)
+        found = _unpacked(answers["totals"], SEATED)
+        customers, tables = (np.bincount(self.owner, found[name], len(self.own)) for name in SEATED.names)
+        return self.own + customers, self.own + tables / DRAWS
 
 
 def log_stirling(most: int, discount: float) -> np.ndarray:
@@ -235,10 +316,10 @@ def draw_tables(n: np.ndarray, mass: np.ndarray, stirling: np.ndarray, rng: np.r
 
 
 def _seated(requests: DataFrame, depth: int, sweeps: bool = True) -> DataFrame:
-    """Answers to ``requests``: per seat what its own customers weigh and the tables it sends to the parent.
+    """Answers to ``requests``: per seat its customers and tables, and the tables it sends to the parent.
 
     Of the blocks that ask for a seat, the first with customers there gets the
-    tables. Without ``sweeps`` a seat has one table and weighs its customers.
+    tables. Without ``sweeps`` every seat with customers has one table.
     """
     stirling = log_stirling(EXACT_COUNT, DISCOUNT)
 
@@ -246,6 +327,8 @@ def _seated(requests: DataFrame, depth: int, sweeps: bool = True) -> DataFrame:
         table = table.sort_by("block")
         names, sizes = _unpacked(table["places"], np.uint64, ascending=True), _unpacked(table["sizes"], "<u4")
         run_names, run_of = np.unique(names, return_inverse=True)
+        guests = _unpacked(table["alone"], "<u4").astype(np.int64)
+        alone = np.bincount(run_of, guests, len(run_names))
         dishes, n = _unpacked(table["words"], np.uint64), _unpacked(table["n"], "<u8").astype(np.int64)
         keys = mix(np.repeat(names, sizes) + mix(dishes) * np.uint64(5))
         _, first, seats = np.unique(keys, return_index=True, return_inverse=True)
@@ -253,35 +336,61 @@ def _seated(requests: DataFrame, depth: int, sweeps: bool = True) -> DataFrame:
         chance = 2.0 ** (_unpacked(table["chance"], np.uint8)[first] / -4.0)
         customers = np.bincount(seats, n, len(first)).astype(np.int64)
         tables = np.minimum(customers, 1)
-        weight, mean = customers.astype(float), tables.astype(float)
+        drawn = DRAWS * tables
         if sweeps:
             rng = np.random.default_rng(table["bucket"][0].as_py())
-            mean = np.zeros(len(first))
+            drawn = np.zeros(len(first), np.int64)
             for i in range(SETTLING_SWEEPS + DRAWS):
-                taken = np.bincount(place, tables, len(run_names))[place]
+                taken = (alone + np.bincount(place, tables, len(run_names)))[place]
                 tables = draw_tables(customers, (STRENGTH + DISCOUNT * taken) * chance, stirling, rng)
-                mean += tables * (i >= SETTLING_SWEEPS) / DRAWS
-            weight = customers - DISCOUNT * mean
+                drawn += tables * (i >= SETTLING_SWEEPS)
         with_customers = np.flatnonzero(n)
         _, at = np.unique(seats[with_customers], return_index=True)
         takes = with_customers[at]
         sent, averaged = np.zeros(len(n), "<u4"), np.zeros(len(n))
-        sent[takes], averaged[takes] = tables[seats[takes]], mean[seats[takes]]
-        totals = np.stack([np.bincount(place, customers, len(run_names)), np.bincount(place, mean, len(run_names))], 1)
-        totals = totals.astype("<f4")[run_of]
+        sent[takes], averaged[takes] = tables[seats[takes]], drawn[seats[takes]] / DRAWS
+        totals, own = np.empty(len(run_names), SEATED), np.empty(len(first), SEATED)
+        own["customers"], own["tables"] = customers, drawn
+        totals["customers"] = alone + np.bincount(place, customers, len(run_names))
+        totals["tables"] = DRAWS * alone + np.bincount(place, drawn, len(run_names))
+        totals, own = totals[run_of], own[seats]
         rows, a, i = [], 0, 0
-        own = weight.astype("<f4" if sweeps else "<f8")[seats]
         for block, bucket, run in zip(table["block"].to_pylist(), table["bucket"].to_pylist(), table["sizes"]):
             asked = _unpacked(_column(run), "<u4")
             b, j = a + int(asked.sum()), i + len(asked)
             rows.append((depth, block, bucket, _packed(own[a:b]), _packed(sent[a:b]), _packed(totals[i:j]),
-                         int(n[a:b].sum()), float(averaged[a:b].sum())))
+                         int(n[a:b].sum() + guests[i:j].sum()), float(averaged[a:b].sum() + guests[i:j].sum())))
             a, i = b, j
         return _table(ANSWER_SCHEMA, rows)
 
     return staged(requests.groupBy("bucket").applyInArrow(seat, ANSWER_SCHEMA))
 
 
+def _met_again(blocks: DataFrame, buckets: int) -> DataFrame:
+    """Per block and bucket, whether each pair's short hash is there more than once; at depth -2."""
+
+    def send(batches: Iterator) -> Iterator:
+        for block in _each_block(batches):
+            yield from _table(PAIR_SCHEMA, block.pair_requests(buckets)).to_batches()
+
+    def compare(table):
+        parts = [_unpacked(_column(value), np.uint64, ascending=True) for value in table["pairs"]]
+        _, number, count = np.unique(np.concatenate(parts), return_inverse=True, return_counts=True)
+        found = np.split((count > 1)[number], np.cumsum([len(part) for part in parts])[:-1])
+        return _table(ANSWER_SCHEMA, [(-2, block, bucket, _packed(own), None, None, None, None) for block, bucket, own
+                                      in zip(table["block"].to_pylist(), table["bucket"].to_pylist(), found)])
+
+    return staged(blocks.mapInArrow(send, PAIR_SCHEMA).groupBy("bucket").applyInArrow(compare, ANSWER_SCHEMA))
+
+
+def _each_block(batches: Iterator) -> Iterator[Block]:
+    import pyarrow as pa
+
+    for batch in batches:
+        for i in range(len(batch)):
+            yield Block(pa.Table.from_batches([batch.slice(i, 1)]))
+
+
 def _column(value):
     import pyarrow as pa
 
@@ -315,19 +424,15 @@ def score_documents(docs: DataFrame, folds: int = FOLDS) -> DataFrame:
         return answers.filter(pc.equal(answers["depth"], depth)).sort_by("bucket")
 
     def count(batches: Iterator) -> Iterator:
-        import pyarrow as pa
-
-        for batch in batches:
-            for i in range(len(batch)):
-                block = Block(pa.Table.from_batches([batch.slice(i, 1)]))
-                words = len(block.words)
-                n = np.bincount(block.tokens[block.training], minlength=words)
-                rows = Seats(block, 0, None, buckets).requests(block.id, n, np.ones(words))
-                yield from _table(REQUEST_SCHEMA, rows).to_batches()
+        for block in _each_block(batches):
+            words = len(block.words)
+            n = np.bincount(block.tokens[block.training], minlength=words)
+            yield from _table(REQUEST_SCHEMA, Seats(block, 0, buckets).requests(block.id, n, np.ones(words))).to_batches()
 
     # Depth -1 holds the plain counts of words.
     counted = _seated(blocks.mapInArrow(count, REQUEST_SCHEMA), -1, sweeps=False)
     train_tokens, vocabulary = _sums(counted)
+    again = _met_again(blocks, buckets)
 
     def frequency(counts: np.ndarray) -> np.ndarray:
         return (counts + BASE_WEIGHT) / (train_tokens + BASE_WEIGHT * (vocabulary + 1))
@@ -336,13 +441,14 @@ def score_documents(docs: DataFrame, folds: int = FOLDS) -> DataFrame:
         """Sends a depth's customers: the training tokens, or the tables of the next longer contexts."""
         def requests(block, answers):
             block = Block(block)
-            counts = Seats(block, 0, None, buckets).read(of_depth(answers, -1), "own", "<f8")
-            seats = Seats(block, depth, counts, buckets)
+            counts, _ = Seats(block, 0, buckets).seated(of_depth(answers, -1))
+            known = counts, block.again(of_depth(answers, -2))
+            seats = Seats(block, depth, buckets, *known)
             if depth == DEPTH:
                 n = np.bincount(seats.of_token[block.training], minlength=len(seats.word))
             else:
-                longer = Seats(block, depth + 1, counts, buckets)
-                tables = longer.read(of_depth(answers, depth + 1), "tables", "<u4")
+                longer = Seats(block, depth + 1, buckets, *known)
+                tables = longer.sent_up(of_depth(answers, depth + 1))
                 n = np.bincount(seats.of_token[longer.first], tables, len(seats.word)).astype(np.int64)
             chance = frequency(counts) if depth else np.full(len(counts), 1 / (vocabulary + 1))
             return _table(REQUEST_SCHEMA, seats.requests(block.id, n, chance))
@@ -353,7 +459,7 @@ def score_documents(docs: DataFrame, folds: int = FOLDS) -> DataFrame:
         return blocks.groupBy("block").cogroup(answers.groupBy("block")).applyInArrow(function, schema)
 
     needed = ["depth", "block", "bucket", "own", "tables"]
-    counts = counted.select("depth", "block", "bucket", "own", F.lit(None).cast("binary").alias("tables"))
+    counts = counted.unionByName(again).withColumn("tables", F.lit(None).cast("binary")).select(needed)
     levels = [counted]
     for depth in range(DEPTH, -1, -1):
         tables = levels[-1].withColumn("own", F.lit(None).cast("binary")).select(needed)
@@ -361,19 +467,23 @@ def score_documents(docs: DataFrame, folds: int = FOLDS) -> DataFrame:
         levels.append(_seated(with_answers(known, ask(depth), REQUEST_SCHEMA), depth))
     customers, seated = _sums(levels[-1])
 
+    def discounted(customers: np.ndarray, tables: np.ndarray) -> np.ndarray:
+        return (customers - DISCOUNT * tables).astype(np.float32)
+
     def score(block, answers):
         import pyarrow as pa
 
         block = Block(block)
-        words = Seats(block, 0, None, buckets)
-        counts = words.read(of_depth(answers, -1), "own", "<f8")
-        chance = words.read(of_depth(answers, 0), "own", "<f4") + (STRENGTH + DISCOUNT * seated) / (vocabulary + 1)
+        words = Seats(block, 0, buckets)
+        counts, _ = words.seated(of_depth(answers, -1))
+        chance = discounted(*words.seated(of_depth(answers, 0))) + (STRENGTH + DISCOUNT * seated) / (vocabulary + 1)
         chance, shorter = chance / (STRENGTH + customers), words
+        known = counts, block.again(of_depth(answers, -2))
         for depth in range(1, DEPTH + 1):
-            found, seats = of_depth(answers, depth), Seats(block, depth, counts, buckets)
+            found, seats = of_depth(answers, depth), Seats(block, depth, buckets, *known)
             guests, tables = (total[seats.context] for total in seats.totals(found))
             above = chance[shorter.of_token[seats.first]]
-            chance = (seats.read(found, "own", "<f4") + (STRENGTH + DISCOUNT * tables) * above) / (STRENGTH + guests)
+            chance = (discounted(*seats.seated(found)) + (STRENGTH + DISCOUNT * tables) * above) / (STRENGTH + guests)
             shorter = seats
 
         def per_text(values: np.ndarray):
@@ -385,8 +495,8 @@ def score_documents(docs: DataFrame, folds: int = FOLDS) -> DataFrame:
              per_text(np.log10(chance)[shorter.of_token])],
             ["doc_id", "held_out", "n_tokens", "n_known", "train_tokens", "base_score", "score"])
 
-    answers = levels[0].select(*needed[:-1], "totals")
-    for level in levels[1:]:
+    answers = again.select(*needed[:-1], "totals")
+    for level in levels:
         answers = answers.unionByName(level.select(*needed[:-1], "totals"))
     return with_answers(answers, score, SCORE_SCHEMA)
 

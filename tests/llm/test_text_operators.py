@@ -8,6 +8,7 @@ import zlib
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -295,6 +296,24 @@ def test_language_model_knows_word_order(texts):
     assert all(score[a] > score[b] + 20 for a, b in zip(ids[:10], ids[10:]))
 
 
+def test_language_model_sends_in_full_only_what_occurs_again(texts, monkeypatch):
+    monkeypatch.setattr(pitman_yor, "BLOCK_TOKENS", 700)
+    sent, seated = [], pitman_yor._seated
+
+    def watched(requests, depth, **options):
+        rows = requests.select("words").collect()
+        sent.append((depth, sum(len(pitman_yor._unpacked(pa.array([row.words]), np.uint64)) for row in rows)))
+        return seated(requests, depth, **options)
+
+    monkeypatch.setattr(pitman_yor, "_seated", watched)
+    # Made-up words: every pair occurs once, but for one phrase that all texts share.
+    rows = [(i, " ".join([f"a{i}x{k}" for k in range(40)] + ["the", "same", "old", "end"])) for i in range(100)]
+    found = pitman_yor.score_documents(texts(rows).repartition(4)).collect()
+    assert len(found) == 100 and all(r.n_tokens == 45 for r in found)
+    depths = dict(sent)
+    assert depths[-1] > 4000 and depths[2] < 500 and depths[1] < 500
+
+
 def test_stirling_numbers_count_seatings():
     table = np.exp(pitman_yor.log_stirling(3, 0.5))
     assert table[3, 1:4] == pytest.approx([0.5 * 1.5, 0.5 + 1.0, 1.0])
